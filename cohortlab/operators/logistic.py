@@ -42,6 +42,7 @@ from pyspark.sql import types as T
 from cohortlab.functions.columns import col, is_finite
 from cohortlab.functions.tails import normal_two_sided
 from cohortlab.operators.prepare import all_finite
+from cohortlab.session import materialize
 
 INTERCEPT = "Intercept"
 
@@ -248,10 +249,12 @@ def _prox_newton_direction(theta: np.ndarray, grad: np.ndarray, hess: np.ndarray
 def fit_l1_batch(rows: DataFrame, features: Sequence[str], specs: Sequence[ModelSpec],
                  label: str = "label", fold_col: str | None = None, copy_col: str | None = None,
                  c: float = 1.0, penalize_intercept: bool = True, max_passes: int = 100,
-                 tol: float = 1e-10) -> list[LogisticModel]:
+                 tol: float = 1e-10, scale: bool = True) -> list[LogisticModel]:
     """Fit one L1 logistic model per spec over ``rows`` (all features finite).
 
-    Returns models in spec order, each with the scaling of its training rows.
+    Returns models in spec order, each with the scaling of its training rows
+    (or the identity scaling when ``scale`` is false and the features are
+    already standardized).
     """
     features = list(features)
     specs = list(specs)
@@ -263,7 +266,10 @@ def fit_l1_batch(rows: DataFrame, features: Sequence[str], specs: Sequence[Model
     safe = [f"_x{i}" for i in range(p)]
     data = rows.select(*[col(f).cast("double").alias(s) for f, s in zip(features, safe)],
                        *[col(n) for n in need])
-    means, scales = _training_scaling(data, safe, specs, fold_col, copy_col)
+    if scale:
+        means, scales = _training_scaling(data, safe, specs, fold_col, copy_col)
+    else:
+        means, scales = np.zeros((len(specs), p)), np.ones((len(specs), p))
     penalty = np.ones(q)
     if not penalize_intercept:
         penalty[0] = 0.0
@@ -434,6 +440,12 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
     observed information and the two-sided normal p-value.
     """
     features = list(features)
+    # Every Newton step scans the input again: start each scan from stored
+    # files holding just the label and the features.
+    safe = [f"_x{i}" for i in range(len(features))]
+    df = materialize(df.select(col(label).alias("_y"),
+                               *[col(f).cast("double").alias(s) for f, s in zip(features, safe)]))
+    names, features, label = features, safe, "_y"
     y = col(label).cast("double")
     pre = []
     for i, f in enumerate(features):
@@ -461,22 +473,19 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
     for _ in range(max_iter):
         if not live:
             break
-        aggs = []
-        for i, (b0, b1) in live.items():
-            f = features[i]
-            xs = (col(f) - F.lit(stats[f"m{i}"])) / F.lit(stats[f"s{i}"])
-            ok = is_finite(col(f)) & col(label).isNotNull()
-            m = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(b0) + F.lit(b1) * xs)))
-            w = m * (F.lit(1.0) - m)
-            r = y - m
-            aggs += [F.sum(F.when(ok, r)).alias(f"g0_{i}"), F.sum(F.when(ok, r * xs)).alias(f"g1_{i}"),
-                     F.sum(F.when(ok, w)).alias(f"h0_{i}"), F.sum(F.when(ok, w * xs)).alias(f"h1_{i}"),
-                     F.sum(F.when(ok, w * xs * xs)).alias(f"h2_{i}")]
-        sums = df.agg(*aggs).first()
-        for i in list(live):
+        order = sorted(live)
+        coef = np.array([live[i] for i in order])
+        centre = np.array([stats[f"m{i}"] for i in order])
+        spread = np.array([stats[f"s{i}"] for i in order])
+        run = _univariate_pass([features[i] for i in order], label, coef, centre, spread)
+        sums = (df.mapInArrow(run, _PASS_SCHEMA).groupBy("m", "i")
+                  .agg(F.sum("v").alias("v")).collect())
+        acc = np.zeros((len(order), 5))
+        for r in sums:
+            acc[r["m"], r["i"]] = r["v"]
+        for a, i in enumerate(order):
             b0, b1 = live[i]
-            g0, g1 = sums[f"g0_{i}"], sums[f"g1_{i}"]
-            h0, h1, h2 = sums[f"h0_{i}"], sums[f"h1_{i}"], sums[f"h2_{i}"]
+            g0, g1, h0, h1, h2 = (float(v) for v in acc[a])
             det = h0 * h2 - h1 * h1
             if not det > 0 or not math.isfinite(det):
                 result[features[i]] = (features[i], int(stats[f"n{i}"]), None, None, None, None,
@@ -491,7 +500,34 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
     for i in list(live):
         result[features[i]] = (features[i], int(stats[f"n{i}"]), None, None, None, None, "failed")
     spark = df.sparkSession
-    return spark.createDataFrame([result[f] for f in features], UNIVARIATE_SCHEMA)
+    return spark.createDataFrame([(n,) + result[f][1:] for n, f in zip(names, features)],
+                                 UNIVARIATE_SCHEMA)
+
+
+def _univariate_pass(names: Sequence[str], label: str, coef: np.ndarray, centre: np.ndarray,
+                     spread: np.ndarray):
+    """Arrow pass: the five Newton sums of every feature still iterating."""
+
+    def run(batches):
+        acc = np.zeros((len(names), 5))
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            y = rb.column(label).to_numpy(zero_copy_only=False).astype(float)
+            for a, name in enumerate(names):
+                x = rb.column(name).to_numpy(zero_copy_only=False).astype(float)
+                ok = np.isfinite(x) & np.isfinite(y)
+                xs = (x[ok] - centre[a]) / spread[a]
+                m = 0.5 * (1.0 + np.tanh(0.5 * (coef[a, 0] + coef[a, 1] * xs)))
+                w = m * (1.0 - m)
+                r = y[ok] - m
+                acc[a] += [r.sum(), (r * xs).sum(), w.sum(), (w * xs).sum(), (w * xs * xs).sum()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(np.arange(len(names), dtype=np.int32), 5)),
+             pa.array(np.tile(np.arange(5, dtype=np.int32), len(names))),
+             pa.array(acc.ravel())], names=["m", "i", "v"])
+
+    return run
 
 
 def _finish(result, feature, stats, i, coef, h0, det):

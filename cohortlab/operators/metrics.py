@@ -114,20 +114,45 @@ def poisson_weight(u):
 
 def bootstrap_auc(df: DataFrame, label: str = "label", score: str = "probability",
                   row_key: str = "row_id", by: Sequence[str] = (), resamples: int = 1000,
-                  seed: int = 42) -> DataFrame:
+                  seed: int = 42, bins: int = 2000) -> DataFrame:
     """AUC of each bootstrap replicate: by..., replicate, auc (valid replicates only).
 
     Resampling n rows with replacement is done with independent Poisson(1)
     weights per (replicate, row) (Hanley and MacGibbon), which needs no row
     index and no join; replicates with one class are skipped.
+
+    Distinct scores are cut once into ``bins`` groups of consecutive scores
+    (quantile bins, ties always together).  Each replicate then sweeps at most
+    ``bins`` cells, so its window is bounded; treating two different scores in
+    one bin as a tie moves a replicate AUC by at most the share of pairs inside
+    one bin, about 1/bins.
     """
-    reps = (df.select(*by, row_key, label, score)
-              .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-              .withColumn("_w", poisson_weight(keyed_uniform(seed, "bootstrap", F.col(row_key),
-                                                             F.col("replicate"))))
-              .where(F.col("_w") > 0))
-    per = roc_auc(reps, label, score, [*by, "replicate"], weight="_w")
-    return per.where(F.col("auc").isNotNull()).select(*by, "replicate", "auc")
+    df, groups = _grouped(df, by)
+    scored = df.where(col(score).isNotNull()).select(*groups, row_key, label, score)
+    levels = scored.groupBy(*groups, score).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = rank_within(levels, groups, [score], name="_lvl")
+    count = levels.groupBy(*groups).agg(F.count(F.lit(1)).alias("_L"))
+    binned = (ranked.join(count, groups)
+                    .select(*groups, score,
+                            F.floor((F.col("_lvl") - 1) * F.lit(bins) / F.col("_L"))
+                             .cast("int").alias("_bin")))
+    rows = scored.join(binned, [*groups, score])
+    u = (F.pmod(F.xxhash64(F.lit(seed), F.col(row_key), F.col("replicate")),
+                F.lit(2 ** 52)).cast("double") + 0.5) / F.lit(float(2 ** 52))
+    reps = (rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+                .withColumn("_w", poisson_weight(u)))
+    cells = reps.groupBy(*groups, "replicate", "_bin").agg(
+        F.sum(F.when(col(label) == 1, F.col("_w")).otherwise(0)).cast("double").alias("pos"),
+        F.sum(F.when(col(label) == 0, F.col("_w")).otherwise(0)).cast("double").alias("neg"))
+    w = (Window.partitionBy(*groups, "replicate").orderBy("_bin")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    swept = cells.withColumn("_below", F.coalesce(F.sum("neg").over(w), F.lit(0.0)))
+    per = swept.groupBy(*groups, "replicate").agg(
+        F.sum("pos").alias("_P"), F.sum("neg").alias("_N"),
+        F.sum(F.col("pos") * (F.col("_below") + F.col("neg") / 2.0)).alias("_u"))
+    out = (per.where((F.col("_P") > 0) & (F.col("_N") > 0))
+              .select(*groups, "replicate", (F.col("_u") / (F.col("_P") * F.col("_N"))).alias("auc")))
+    return out if by else out.drop(_ALL)
 
 
 def auc_bootstrap_ci(df: DataFrame, label: str = "label", score: str = "probability",
@@ -142,7 +167,9 @@ def auc_bootstrap_ci(df: DataFrame, label: str = "label", score: str = "probabil
     alpha = 1.0 - level
     df, groups = _grouped(df, by)
     reps = bootstrap_auc(df, label, score, row_key, groups, resamples, seed)
-    ranked = rank_within(reps, groups, ["auc", "replicate"], name="_pos")
+    # One row per replicate: this window is bounded by the number of resamples.
+    ranked = reps.withColumn("_pos", F.row_number().over(
+        Window.partitionBy(*groups).orderBy("auc", "replicate")))
     m = reps.groupBy(*groups).agg(F.count(F.lit(1)).alias("_m"))
     lo_pos = F.floor(F.col("_m") * F.lit(alpha / 2.0)) + 1
     hi_pos = F.least(F.floor(F.col("_m") * F.lit(1.0 - alpha / 2.0)) + 1, F.col("_m"))
@@ -232,3 +259,16 @@ def paired_t_test(pairs: list[tuple[float, float]], alpha: float = 0.05) -> dict
         p = t_two_sided(t, n - 1)
     return {"difference": mean, "t": (None if t is not None and math.isnan(t) else t),
             "p_value": p, "significant": (None if p is None else p < alpha), "n": n}
+
+
+def metrics_long(df: DataFrame, label: str = "label", score: str = "probability",
+                 prediction: str = "prediction") -> DataFrame:
+    """(metric, value): auc, accuracy, precision, recall, f1, npv and specificity."""
+    df, groups = _grouped(df, ())
+    auc = roc_auc(df, label, score, groups).select(*groups, "auc")
+    cls = classification_metrics(df, label, prediction, groups)
+    both = cls.join(auc, groups, "left")
+    names = ["auc", "accuracy", "precision", "recall", "f1", "npv", "specificity"]
+    pairs = [F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value"))
+             for n in names]
+    return both.select(F.explode(F.array(*pairs)).alias("_m")).select("_m.metric", "_m.value")

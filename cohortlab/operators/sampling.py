@@ -146,7 +146,8 @@ def augment_gaussian(df: DataFrame, features: Sequence[str], row_key: str = "row
     from (seed, row, copy, feature); missing values stay as they are.  Keys and
     labels repeat.  The table grows by exactly ``copies`` times its size.
     """
-    exploded = df.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies))).cast("int"))
+    exploded = df.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies))))
+    exploded = exploded.withColumn("copy", F.col("copy").cast("int"))
     noisy = {}
     for f in features:
         noise = keyed_gaussian(seed, "noise", F.col(row_key), F.col("copy"), F.lit(f)) * F.lit(std)

@@ -67,3 +67,13 @@ def result_path(spark: SparkSession, name: str) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the results folder for one run's state."""
     return f"{results_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write a DataFrame to the shared checkpoint folder and cut its lineage.
+
+    Iterative jobs scan their input many times; a reliable checkpoint lets each
+    scan start from stored files, and survives the loss of executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
