@@ -1,13 +1,12 @@
 """Feature screening by correlation, and pairwise correlation matrices.
 
-Correlation with the label is one aggregate pass: for every feature Spark's
-numerically stable ``regr_*`` aggregates run over the rows where both the
-feature and the label are present; partial aggregates merge across the
-cluster, so the pass scales with rows and never shuffles them.
-
-Pairwise matrices (every pair on the rows where both values are finite) use
-masked moment matrices computed per partition by an Arrow pass with NumPy and
-summed per matrix cell on the executors; only p x p sums reach the driver.
+Correlations use masked moments: values are centred by their means (one cheap
+aggregate), then an Arrow pass with NumPy sums, per partition, the counts,
+sums, squares and cross-products of every needed pair over the rows where both
+values are finite.  The partial sums merge per matrix cell on the executors;
+only p (label screens) or p x p (matrices) sums come back, and rows are never
+shuffled.  A single SQL aggregate with hundreds of ``regr_*`` expressions would
+do the same work but outgrows generated code at this width.
 """
 
 from __future__ import annotations
@@ -27,25 +26,39 @@ def label_correlations(df: DataFrame, features: Sequence[str], label: str = "lab
     """(feature, n, r): Pearson r of each feature with the label where both are present.
 
     NaN and infinities count as missing; r is NULL when either side is constant
-    or fewer than two rows remain.  The result has one row per feature and is
-    built from a single aggregate row, without a driver round trip.
+    or fewer than two rows remain.  One cheap aggregate gives the means used to
+    centre the values, then one Arrow pass sums the masked moments of every
+    (feature, label) pair per partition; the sums merge on the executors.
     """
-    y = col(label).cast("double")
-    aggs = []
-    for i, f in enumerate(features):
-        x = finite_or_null(col(f))
-        aggs += [F.regr_count(y, x).alias(f"n{i}"), F.regr_sxx(y, x).alias(f"sxx{i}"),
-                 F.regr_syy(y, x).alias(f"syy{i}"), F.regr_sxy(y, x).alias(f"sxy{i}")]
-    wide = df.agg(*aggs)
-    items = []
-    for i, f in enumerate(features):
-        sxx, syy, sxy = F.col(f"sxx{i}"), F.col(f"syy{i}"), F.col(f"sxy{i}")
-        ok = (F.col(f"n{i}") >= 2) & (sxx > 0) & (syy > 0)
-        r = F.when(ok, sxy / F.sqrt(sxx * syy))
-        r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
-        items.append(F.struct(F.lit(f).alias("feature"), F.col(f"n{i}").cast("long").alias("n"),
-                              r.alias("r")))
-    return wide.select(F.explode(F.array(*items)).alias("_s")).select("_s.*")
+    features = list(features)
+    if not features:
+        return df.sparkSession.createDataFrame([], "feature string, n bigint, r double")
+    safe = [f"_x{i}" for i in range(len(features))]
+    data = df.select(col(label).cast("double").alias("_y"),
+                     *[col(f).cast("double").alias(s) for f, s in zip(features, safe)])
+    means = data.agg(*[F.avg(finite_or_null(F.col(s))).alias(s) for s in ["_y", *safe]]).first()
+    shifts = np.array([means[s] if means[s] is not None else 0.0 for s in ["_y", *safe]])
+    sums = (data.mapInArrow(_moment_partition(["_y", *safe], shifts, against_first=True),
+                            _MOMENT_SCHEMA)
+                .groupBy("i", "j")
+                .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]))
+    names = F.create_map(*[x for k, nm in enumerate(features) for x in (F.lit(k + 1), F.lit(nm))])
+    corr = _correlation_columns(sums)
+    return corr.where(F.col("i") == 0).select(names[F.col("j")].alias("feature"), "n", "r")
+
+
+def _correlation_columns(sums: DataFrame) -> DataFrame:
+    """n and r from summed centred moments; r NULL when n < 2 or a side is constant."""
+    n = F.col("n")
+    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    eps = F.lit(1e-12)
+    ok = (n >= 2) & (cxx > eps * F.greatest(F.col("sxx"), F.lit(1e-300))) \
+        & (cyy > eps * F.greatest(F.col("syy"), F.lit(1e-300)))
+    r = F.when(ok, cxy / F.sqrt(cxx * cyy))
+    r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
+    return sums.select("i", "j", n.cast("long").alias("n"), r.alias("r"))
 
 
 def screen_correlation(df: DataFrame, features: Sequence[str], label: str = "label",
@@ -87,9 +100,10 @@ _MOMENT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("syy", T.DoubleType()), ("sxy", T.DoubleType())]])
 
 
-def _moment_partition(names: Sequence[str], shifts: np.ndarray):
+def _moment_partition(names: Sequence[str], shifts: np.ndarray, against_first: bool = False):
+    """Masked moments of column pairs; all pairs i <= j, or only (0, j) pairs."""
     p = len(names)
-    iu = np.triu_indices(p)
+    iu = (np.zeros(p - 1, dtype=int), np.arange(1, p)) if against_first else np.triu_indices(p)
 
     def run(batches):
         N = np.zeros((p, p))
@@ -106,10 +120,19 @@ def _moment_partition(names: Sequence[str], shifts: np.ndarray):
             M = np.isfinite(X)
             A = M.astype(float)
             Xc = np.where(M, X - shifts, 0.0)
-            N += A.T @ A
-            SX += Xc.T @ A          # SX[i, j] = sum of x_i over rows where i and j are finite
-            SXX += (Xc * Xc).T @ A
-            SXY += Xc.T @ Xc
+            if against_first:
+                a0, x0 = A[:, :1], Xc[:, :1]
+                N[:1] += a0.T @ A
+                SX[:1] += x0.T @ A
+                SX[:, :1] += Xc.T @ a0
+                SXX[:1] += (x0 * x0).T @ A
+                SXX[:, :1] += (Xc * Xc).T @ a0
+                SXY[:1] += x0.T @ Xc
+            else:
+                N += A.T @ A
+                SX += Xc.T @ A          # SX[i, j]: sum of x_i over rows where i and j are finite
+                SXX += (Xc * Xc).T @ A
+                SXY += Xc.T @ Xc
         if not seen:
             return
         ii, jj = iu
@@ -141,16 +164,7 @@ def pairwise_correlations(df: DataFrame, features: Sequence[str],
     sums = (data.mapInArrow(_moment_partition(safe, shifts), _MOMENT_SCHEMA)
                 .groupBy("i", "j")
                 .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]))
-    n = F.col("n")
-    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    eps = F.lit(1e-12)
-    ok = (n >= 2) & (cxx > eps * F.greatest(F.col("sxx"), F.lit(1e-300))) \
-        & (cyy > eps * F.greatest(F.col("syy"), F.lit(1e-300)))
-    r = F.when(ok, cxy / F.sqrt(cxx * cyy))
-    r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
-    upper = sums.select("i", "j", n.cast("long").alias("n"), r.alias("r"))
+    upper = _correlation_columns(sums)
     lower = upper.where(F.col("i") != F.col("j")).select(
         F.col("j").alias("i"), F.col("i").alias("j"), "n", "r")
     label_map = F.create_map(*[x for k, nm in enumerate(names) for x in (F.lit(k), F.lit(nm))])
