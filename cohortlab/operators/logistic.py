@@ -435,9 +435,10 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
 
     status 'degenerate' when no rows remain or the feature is constant there;
     'failed' when the likelihood has no finite maximum (one class only, or the
-    feature separates the classes, completely or quasi-completely); else 'ok'
-    with n, the slope in raw units, its odds ratio, the Wald z from the
-    observed information and the two-sided normal p-value.
+    feature separates the classes, completely or quasi-completely); both leave
+    every statistic NULL.  Else 'ok' with n, the slope in raw units, its odds
+    ratio, the Wald z from the observed information and the two-sided normal
+    p-value.
     """
     features = list(features)
     # Every Newton step scans the input again: start each scan from stored
@@ -461,12 +462,12 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
         n = stats[f"n{i}"]
         sd = stats[f"s{i}"]
         if not n or sd is None or sd == 0.0:
-            result[f] = (f, int(n or 0), None, None, None, None, "degenerate")
+            result[f] = (f, None, None, None, None, None, "degenerate")
             continue
         n1 = stats[f"y{i}"]
         a0, A0, a1, A1 = (stats[f"a0{i}"], stats[f"A0{i}"], stats[f"a1{i}"], stats[f"A1{i}"])
         if n1 in (0, n) or A0 is None or A1 is None or A0 <= a1 or A1 <= a0:
-            result[f] = (f, int(n), None, None, None, None, "failed")
+            result[f] = (f, None, None, None, None, None, "failed")
             continue
         ybar = n1 / n
         live[i] = [math.log(ybar / (1 - ybar)), 0.0]
@@ -488,8 +489,7 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
             g0, g1, h0, h1, h2 = (float(v) for v in acc[a])
             det = h0 * h2 - h1 * h1
             if not det > 0 or not math.isfinite(det):
-                result[features[i]] = (features[i], int(stats[f"n{i}"]), None, None, None, None,
-                                       "failed")
+                result[features[i]] = (features[i], None, None, None, None, None, "failed")
                 del live[i]
                 continue
             d0 = (h2 * g0 - h1 * g1) / det
@@ -498,7 +498,7 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
             if max(abs(d0), abs(d1)) < tol:
                 _finish(result, features[i], stats, i, live.pop(i), h0, det)
     for i in list(live):
-        result[features[i]] = (features[i], int(stats[f"n{i}"]), None, None, None, None, "failed")
+        result[features[i]] = (features[i], None, None, None, None, None, "failed")
     spark = df.sparkSession
     return spark.createDataFrame([(n,) + result[f][1:] for n, f in zip(names, features)],
                                  UNIVARIATE_SCHEMA)
