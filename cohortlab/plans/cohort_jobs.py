@@ -233,3 +233,78 @@ def build_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_form(bagged, ["subject_id", "label", "bag", "rows"], features).select(
         "subject_id", "label", "bag", "rows", "feature", "value")
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, views named as the tables) for the jobs above.
+# ---------------------------------------------------------------------------
+
+ATTACH_LABELS_SQL = """
+WITH obs AS (SELECT DISTINCT ON (row_id) * FROM observations)
+SELECT obs.row_id, obs.subject_id, s.label, s.cohort
+FROM obs JOIN subjects s ON s.subject_id = obs.subject_id
+"""
+
+DISTINCT_SUBJECTS_SQL = """
+SELECT subject_id, count(DISTINCT row_id)::BIGINT AS rows FROM observations GROUP BY subject_id
+"""
+
+SUBJECT_LABELS_SQL = inputs.LABELLED_ROWS_SQL + """
+, entries AS (SELECT subject_id, count(*) AS n FROM subjects GROUP BY subject_id)
+SELECT o.subject_id, l.label, coalesce(e.n, 0)::BIGINT AS entries
+FROM (SELECT DISTINCT subject_id FROM observations) o
+LEFT JOIN labels l USING (subject_id) LEFT JOIN entries e USING (subject_id)
+"""
+
+MATCH_SLIDE_IDS_SQL = """
+SELECT s.subject_id, s.trial_id, k.slide_id
+FROM subjects s LEFT JOIN key_map k ON k.trial_id = s.trial_id
+"""
+
+FILTER_SUBJECTS_SQL = """
+WITH obs AS (SELECT DISTINCT ON (row_id) * FROM observations)
+SELECT row_id, subject_id FROM obs
+WHERE subject_id IN (SELECT s.subject_id FROM subjects s
+                     WHERE s.trial_id IN (SELECT trial_id FROM key_map WHERE trial_id IS NOT NULL))
+"""
+
+KEY_AS_TEXT_SQL = """
+SELECT CAST(row_id AS VARCHAR) AS row_key, subject_id FROM observations
+"""
+
+COERCE_AREA_TEXT_SQL = """
+WITH obs AS (SELECT DISTINCT ON (row_id) * FROM observations)
+SELECT row_id, region_area_raw AS area_text,
+       CASE WHEN regexp_full_match(trim(region_area_raw),
+                                   '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                 AND isfinite(TRY_CAST(trim(region_area_raw) AS DOUBLE))
+            THEN TRY_CAST(trim(region_area_raw) AS DOUBLE) END AS area
+FROM obs
+"""
+
+MISSING_PROFILE_SQL = """
+WITH obs AS (SELECT DISTINCT ON (row_id) * FROM observations),
+sel AS (SELECT row_id, COLUMNS(lambda c: c NOT IN ('row_id', 'subject_id', 'slide_id', 'roi',
+               'source_file', 'captured_at', 'ingested_at', 'region_area_raw')) FROM obs),
+long AS (SELECT * FROM sel UNPIVOT INCLUDE NULLS
+         (value FOR feature IN (COLUMNS(* EXCLUDE (row_id)))))
+SELECT feature, count(*) FILTER (WHERE value IS NULL OR NOT isfinite(value))::BIGINT AS missing,
+       count(*) FILTER (WHERE value IS NULL OR NOT isfinite(value)) / count(*) AS rate
+FROM long GROUP BY feature
+"""
+
+TOP_MISSING_SQL = """
+SELECT feature, rate, rank::INTEGER AS rank FROM (
+  SELECT feature, rate, row_number() OVER (ORDER BY rate DESC, feature) AS rank
+  FROM (""" + MISSING_PROFILE_SQL + """)) WHERE rank <= 10
+"""
+
+DEGENERATE_FEATURES_SQL = inputs.LABELLED_ROWS_SQL + """
+, sel AS (SELECT row_id, COLUMNS(lambda c: c NOT IN (""" + inputs.REGION_KEY_COLUMNS_SQL + """))
+             FROM labelled),
+long AS (SELECT * FROM sel UNPIVOT INCLUDE NULLS
+         (value FOR feature IN (COLUMNS(* EXCLUDE (row_id)))))
+SELECT feature, CASE WHEN count(v) = 0 THEN 'empty' ELSE 'constant' END AS reason
+FROM (SELECT feature, CASE WHEN isfinite(value) THEN value END AS v FROM long)
+GROUP BY feature HAVING count(v) = 0 OR min(v) = max(v)
+"""

@@ -223,3 +223,22 @@ def external_factor_validation(spark: SparkSession, data_dir: str,
     final = fit_one(internal, names)
     return metrics.metrics_long(score(projected, final))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, views named as the tables) for the jobs above.
+# ---------------------------------------------------------------------------
+
+SALIENT_LOADINGS_SQL = """
+WITH long AS (UNPIVOT factor_loadings ON factor_1, factor_2, factor_3, factor_4
+              INTO NAME name VALUE loading)
+SELECT CAST(substr(name, 8) AS INTEGER) AS factor,
+       row_number() OVER (PARTITION BY name ORDER BY feature)::INTEGER AS position,
+       feature, loading
+FROM long WHERE abs(loading) > 0.6
+"""
+
+CROSS_LOADING_FEATURES_SQL = """
+SELECT feature, count(*)::INTEGER AS factors FROM (""" + SALIENT_LOADINGS_SQL + """)
+GROUP BY feature HAVING count(*) >= 2
+"""

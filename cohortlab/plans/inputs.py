@@ -68,3 +68,45 @@ def scored_labelled(spark: SparkSession, data_dir: str, external: bool = False,
 def one_row(df: DataFrame) -> DataFrame:
     """A constant grouping column for single-group operators."""
     return df.withColumn("_all", F.lit(0))
+
+
+# Reference SQL (DuckDB) for the shared inputs, used by the jobs' reference
+# queries: each subject's label and first site, distinct regions, and labelled
+# regions.  Views are named as the tables.
+LABELLED_ROWS_SQL = """
+WITH labels AS (
+  SELECT subject_id, label FROM (
+    SELECT subject_id, label,
+           row_number() OVER (PARTITION BY subject_id ORDER BY enrolled_at, label) AS rn
+    FROM subjects WHERE label IS NOT NULL) WHERE rn = 1),
+sites AS (
+  SELECT subject_id, site FROM (
+    SELECT subject_id, site,
+           row_number() OVER (PARTITION BY subject_id ORDER BY enrolled_at, site) AS rn
+    FROM subjects) WHERE rn = 1),
+obs AS (SELECT DISTINCT ON (row_id) * FROM observations),
+ext AS (SELECT DISTINCT ON (row_id) * FROM external_observations),
+labelled AS (SELECT obs.*, labels.label FROM obs JOIN labels USING (subject_id)),
+ext_labelled AS (SELECT ext.*, labels.label FROM ext JOIN labels USING (subject_id))
+"""
+
+# Columns of the region tables that are not features.
+REGION_KEY_COLUMNS_SQL = ("'row_id', 'subject_id', 'slide_id', 'roi', 'source_file', 'captured_at', "
+                          "'ingested_at', 'region_area_raw', 'stain_batch', 'label'")
+
+
+def scored_sql(table: str) -> str:
+    """SQL of (row_id, subject_id, label, probability): regions of a labelled CTE with
+    every saved-model feature finite, scored with the saved weights."""
+    return f"""
+  SELECT r.row_id, any_value(r.subject_id) AS subject_id, any_value(r.label) AS label,
+         1.0 / (1.0 + exp(-((SELECT coefficient FROM model_weights WHERE feature = 'Intercept')
+                + sum(w.coefficient * (u.value - w.mean) / w.scale)))) AS probability
+  FROM {table} r
+  JOIN (UNPIVOT (SELECT row_id, COLUMNS(lambda c: c NOT IN ({REGION_KEY_COLUMNS_SQL})) FROM {table})
+        ON COLUMNS(* EXCLUDE (row_id)) INTO NAME feature VALUE value) u USING (row_id)
+  JOIN model_weights w ON w.feature = u.feature
+  WHERE isfinite(u.value)
+  GROUP BY r.row_id
+  HAVING count(*) = (SELECT count(*) FROM model_weights WHERE feature <> 'Intercept')
+"""

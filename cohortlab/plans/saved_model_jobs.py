@@ -117,3 +117,89 @@ def validate_external(spark: SparkSession, data_dir: str) -> DataFrame:
     check_features(inputs.external_observations(spark, data_dir), model, "external cohort")
     rows = inputs.scored_labelled(spark, data_dir, external=True, inclusive=True)
     return metrics.metrics_long(rows)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, views named as the tables) for the jobs above.
+# ---------------------------------------------------------------------------
+
+SCORED_SQL = inputs.LABELLED_ROWS_SQL + """
+, scored AS (""" + inputs.scored_sql("labelled") + """),
+ext_scored AS (""" + inputs.scored_sql("ext_labelled") + """),
+sited AS (SELECT scored.*, sites.site, (probability > 0.5)::INTEGER AS prediction
+          FROM scored JOIN sites USING (subject_id))
+"""
+
+CONFUSION_MATRIX_SQL = SCORED_SQL + """
+SELECT cohort,
+       count(*) FILTER (WHERE label = 0 AND p = 0)::BIGINT AS tn,
+       count(*) FILTER (WHERE label = 0 AND p = 1)::BIGINT AS fp,
+       count(*) FILTER (WHERE label = 1 AND p = 0)::BIGINT AS fn,
+       count(*) FILTER (WHERE label = 1 AND p = 1)::BIGINT AS tp
+FROM (SELECT 'internal' AS cohort, label, (probability > 0.5)::INTEGER AS p FROM scored
+      UNION ALL
+      SELECT 'external', label, (probability > 0.5)::INTEGER FROM ext_scored)
+GROUP BY cohort
+"""
+
+CLASSIFICATION_METRICS_SQL = SCORED_SQL + """
+, c AS (SELECT site,
+               count(*) FILTER (WHERE label = 0 AND prediction = 0)::DOUBLE AS tn,
+               count(*) FILTER (WHERE label = 0 AND prediction = 1)::DOUBLE AS fp,
+               count(*) FILTER (WHERE label = 1 AND prediction = 0)::DOUBLE AS fn,
+               count(*) FILTER (WHERE label = 1 AND prediction = 1)::DOUBLE AS tp
+        FROM sited GROUP BY site)
+SELECT site, (tp + tn) / (tp + tn + fp + fn) AS accuracy,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1,
+       CASE WHEN tn + fn > 0 THEN tn / (tn + fn) END AS npv,
+       CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS specificity
+FROM c
+"""
+
+ROC_AUC_SQL = SCORED_SQL + """
+, numbered AS (SELECT site, label, probability,
+                      row_number() OVER (PARTITION BY site ORDER BY probability) AS n_site,
+                      row_number() OVER (ORDER BY probability) AS n_all
+               FROM sited),
+ranked AS (SELECT site, label,
+                  avg(n_site) OVER (PARTITION BY site, probability) AS r_site,
+                  avg(n_all) OVER (PARTITION BY probability) AS r_all
+           FROM numbered),
+per AS (SELECT site, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n,
+               sum(r_site) FILTER (WHERE label = 1) AS rs FROM ranked GROUP BY site
+        UNION ALL
+        SELECT NULL, count(*) FILTER (WHERE label = 1), count(*) FILTER (WHERE label = 0),
+               sum(r_all) FILTER (WHERE label = 1) FROM ranked)
+SELECT site, p::BIGINT AS positives, n::BIGINT AS negatives,
+       CASE WHEN p > 0 AND n > 0 THEN (rs - p * (p + 1) / 2.0) / (p * n) END AS auc
+FROM per
+"""
+
+SCORE_OBSERVATIONS_SQL = """
+WITH obs AS (SELECT DISTINCT ON (row_id) *, NULL::INTEGER AS label FROM observations),
+scored AS (""" + inputs.scored_sql("obs") + """)
+SELECT obs.row_id, obs.subject_id, s.probability, (s.probability > 0.5)::INTEGER AS prediction
+FROM obs LEFT JOIN scored s USING (row_id)
+"""
+
+FEATURE_IMPORTANCE_SQL = """
+WITH w AS (SELECT feature, coefficient FROM model_weights
+           WHERE feature <> 'Intercept' AND coefficient <> 0)
+SELECT feature, coefficient, abs(coefficient) / max(abs(coefficient)) OVER () AS importance,
+       row_number() OVER (ORDER BY abs(coefficient) DESC, feature)::INTEGER AS rank
+FROM w
+"""
+
+BEST_FOLD_SQL = SCORED_SQL + """
+, sizes AS (SELECT subject_id, count(DISTINCT row_id) AS n FROM labelled GROUP BY subject_id),
+ordered AS (SELECT subject_id, row_number() OVER (ORDER BY n DESC, subject_id) - 1 AS i FROM sizes),
+folds AS (SELECT subject_id, CASE WHEN (i // 5) % 2 = 0 THEN i % 5 + 1 ELSE 5 - i % 5 END AS fold
+          FROM ordered),
+per AS (SELECT fold, avg(((probability > 0.5)::INTEGER = label)::INTEGER) AS accuracy,
+               count(*)::BIGINT AS rows
+        FROM scored JOIN folds USING (subject_id) GROUP BY fold)
+SELECT fold::INTEGER AS fold, accuracy, rows FROM per
+ORDER BY accuracy DESC, fold LIMIT 1
+"""

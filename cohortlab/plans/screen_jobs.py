@@ -144,3 +144,43 @@ def tag_feature_themes(spark: SparkSession, data_dir: str) -> DataFrame:
              .union(inputs.read(spark, data_dir, tables.MODEL_WEIGHTS).select("feature"))
              .distinct())
     return names.select("feature", theme_of(col("feature")).alias("theme"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, views named as the tables) for the jobs above.
+# ---------------------------------------------------------------------------
+
+LABEL_CORRELATIONS_SQL = inputs.LABELLED_ROWS_SQL + """
+, sel AS (SELECT row_id, label,
+                    COLUMNS(lambda c: c NOT IN (""" + inputs.REGION_KEY_COLUMNS_SQL + """))
+             FROM labelled),
+long AS (SELECT * FROM sel UNPIVOT INCLUDE NULLS
+         (value FOR feature IN (COLUMNS(* EXCLUDE (row_id, label))))),
+stats AS (
+  SELECT feature, count(x)::BIGINT AS n,
+         CASE WHEN count(x) >= 2 AND var_pop(x) > 0 AND var_pop(CASE WHEN x IS NOT NULL THEN label END) > 0
+              THEN corr(x, label::DOUBLE) END AS r
+  FROM (SELECT feature, label, CASE WHEN isfinite(value) THEN value END AS x FROM long)
+  GROUP BY feature)
+"""
+
+SCREEN_CORRELATION_SQL = LABEL_CORRELATIONS_SQL + """
+SELECT feature, n, r FROM stats WHERE abs(r) > 0.2
+"""
+
+RANK_FEATURES_SQL = LABEL_CORRELATIONS_SQL + """
+SELECT feature, r, row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, feature)::INTEGER AS rank
+FROM stats
+"""
+
+TAG_FEATURE_THEMES_SQL = """
+WITH names AS (SELECT feature FROM factor_loadings UNION SELECT feature FROM model_weights),
+patterns(pattern, ord, theme) AS (VALUES ('epithelial', 0, 'Epithelium'), ('stroma', 1, 'Stroma'),
+                                         ('tils', 2, 'TILs'), ('junk', 3, 'Necrosis'),
+                                         ('ripleysk', 4, 'Interactions')),
+hits AS (SELECT n.feature, p.theme,
+                row_number() OVER (PARTITION BY n.feature ORDER BY instr(n.feature, p.pattern), p.ord) AS k
+         FROM names n JOIN patterns p ON instr(n.feature, p.pattern) > 0)
+SELECT n.feature, coalesce(h.theme, 'Other') AS theme
+FROM names n LEFT JOIN (SELECT * FROM hits WHERE k = 1) h USING (feature)
+"""

@@ -85,3 +85,40 @@ def augment_gaussian(spark: SparkSession, data_dir: str, copies: int = 1, std: f
     features = inputs.features_of(rows)
     out = sampling.augment_gaussian(rows, features, copies=copies, std=std, seed=seed)
     return out.select("row_id", "copy", "subject_id", "label", *[col(f) for f in features])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, views named as the tables) for the jobs above.
+# ---------------------------------------------------------------------------
+
+SNAKE_FOLDS_SQL = inputs.LABELLED_ROWS_SQL + """
+, sizes AS (SELECT subject_id, count(DISTINCT row_id) AS n FROM labelled GROUP BY subject_id),
+ordered AS (SELECT subject_id, n, row_number() OVER (ORDER BY n DESC, subject_id) - 1 AS i FROM sizes),
+folds AS (SELECT subject_id, n,
+                 (CASE WHEN (i // 5) % 2 = 0 THEN i % 5 + 1 ELSE 5 - i % 5 END)::INTEGER AS fold
+          FROM ordered)
+"""
+
+KFOLD_SUBJECTS_SQL = SNAKE_FOLDS_SQL + """
+SELECT l.row_id, l.subject_id, f.fold FROM labelled l JOIN folds f USING (subject_id)
+"""
+
+FOLD_PROFILE_SQL = SNAKE_FOLDS_SQL + """
+, subj AS (SELECT DISTINCT subject_id, label FROM labelled)
+SELECT f.fold, sum(f.n)::BIGINT AS rows, count(*)::BIGINT AS subjects,
+       count(*) FILTER (WHERE s.label = 1)::BIGINT AS positives,
+       count(*) FILTER (WHERE s.label = 0)::BIGINT AS negatives
+FROM folds f JOIN subj s USING (subject_id) GROUP BY f.fold
+"""
+
+LEAVE_ONE_ROW_OUT_SQL = inputs.LABELLED_ROWS_SQL + """
+SELECT row_id, row_id::BIGINT AS fold FROM labelled
+"""
+
+LEAVE_ONE_SUBJECT_OUT_SQL = inputs.LABELLED_ROWS_SQL + """
+, complete AS (""" + inputs.scored_sql("labelled") + """),
+per AS (SELECT subject_id, count(*) AS t FROM complete GROUP BY subject_id)
+SELECT subject_id AS fold, t::BIGINT AS test_rows,
+       ((SELECT count(*) FROM complete) - t)::BIGINT AS train_rows
+FROM per WHERE (SELECT count(*) FROM complete) - t > 0
+"""
