@@ -249,12 +249,15 @@ def _prox_newton_direction(theta: np.ndarray, grad: np.ndarray, hess: np.ndarray
 def fit_l1_batch(rows: DataFrame, features: Sequence[str], specs: Sequence[ModelSpec],
                  label: str = "label", fold_col: str | None = None, copy_col: str | None = None,
                  c: float = 1.0, penalize_intercept: bool = True, max_passes: int = 100,
-                 tol: float = 1e-10, scale: bool = True) -> list[LogisticModel]:
+                 tol: float = 1e-10, scale: bool = True,
+                 init: tuple[float, Sequence[float]] | None = None) -> list[LogisticModel]:
     """Fit one L1 logistic model per spec over ``rows`` (all features finite).
 
     Returns models in spec order, each with the scaling of its training rows
     (or the identity scaling when ``scale`` is false and the features are
-    already standardized).
+    already standardized).  ``init`` gives raw-space starting coefficients
+    (intercept, slopes), e.g. a pooled fit, which shortens the Newton path of
+    every model.
     """
     features = list(features)
     specs = list(specs)
@@ -274,6 +277,10 @@ def fit_l1_batch(rows: DataFrame, features: Sequence[str], specs: Sequence[Model
     if not penalize_intercept:
         penalty[0] = 0.0
     states = [_State(theta=np.zeros(q)) for _ in specs]
+    if init is not None:
+        b_raw, w_raw = float(init[0]), np.asarray(init[1], dtype=float)
+        for m, st in enumerate(states):
+            st.theta = np.concatenate([[b_raw + float(w_raw @ means[m])], w_raw * scales[m]])
     for s in states:
         s.trial = s.theta.copy()
     iu = np.triu_indices(q)

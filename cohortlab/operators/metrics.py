@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import col, keyed_uniform
+from cohortlab.functions.columns import col
 from cohortlab.functions.tails import t_two_sided
 from cohortlab.operators.ordering import rank_within, running_totals
 
@@ -93,90 +93,78 @@ def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
-# Poisson(1) cumulative probabilities P(K <= k) for k = 0..11; a bootstrap
-# weight is the smallest k whose cumulative probability reaches the draw.
-def _poisson_cdf(kmax: int = 11) -> list[float]:
-    out, p, acc = [], math.exp(-1.0), 0.0
-    for k in range(kmax + 1):
-        acc += p
-        out.append(acc)
-        p /= (k + 1)
-    return out
-
-
-def poisson_weight(u):
-    """Poisson(1) draw from a uniform column by inverse CDF."""
-    expr = F.lit(len(_poisson_cdf()))
-    for k, c in reversed(list(enumerate(_poisson_cdf()))):
-        expr = F.when(u <= F.lit(c), F.lit(k)).otherwise(expr)
-    return expr
-
-
-def bootstrap_auc(df: DataFrame, label: str = "label", score: str = "probability",
-                  row_key: str = "row_id", by: Sequence[str] = (), resamples: int = 1000,
-                  seed: int = 42, bins: int = 2000) -> DataFrame:
-    """AUC of each bootstrap replicate: by..., replicate, auc (valid replicates only).
-
-    Resampling n rows with replacement is done with independent Poisson(1)
-    weights per (replicate, row) (Hanley and MacGibbon), which needs no row
-    index and no join; replicates with one class are skipped.
-
-    Distinct scores are cut once into ``bins`` groups of consecutive scores
-    (quantile bins, ties always together).  Each replicate then sweeps at most
-    ``bins`` cells, so its window is bounded; treating two different scores in
-    one bin as a tie moves a replicate AUC by at most the share of pairs inside
-    one bin, about 1/bins.
-    """
-    df, groups = _grouped(df, by)
-    scored = df.where(col(score).isNotNull()).select(*groups, row_key, label, score)
-    levels = scored.groupBy(*groups, score).agg(F.count(F.lit(1)).alias("_c"))
+def _score_cells(df: DataFrame, label: str, score: str, groups: list[str],
+                 bins: int) -> DataFrame:
+    """Rows collapsed to (groups, bin, pos, neg): distinct scores cut into at most
+    ``bins`` quantile bins of consecutive scores, ties always in one bin."""
+    scored = df.where(col(score).isNotNull())
+    levels = _levels(scored, label, score, groups)
     ranked = rank_within(levels, groups, [score], name="_lvl")
     count = levels.groupBy(*groups).agg(F.count(F.lit(1)).alias("_L"))
-    binned = (ranked.join(count, groups)
-                    .select(*groups, score,
-                            F.floor((F.col("_lvl") - 1) * F.lit(bins) / F.col("_L"))
-                             .cast("int").alias("_bin")))
-    rows = scored.join(binned, [*groups, score])
-    u = (F.pmod(F.xxhash64(F.lit(seed), F.col(row_key), F.col("replicate")),
-                F.lit(2 ** 52)).cast("double") + 0.5) / F.lit(float(2 ** 52))
-    reps = (rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-                .withColumn("_w", poisson_weight(u)))
-    cells = reps.groupBy(*groups, "replicate", "_bin").agg(
-        F.sum(F.when(col(label) == 1, F.col("_w")).otherwise(0)).cast("double").alias("pos"),
-        F.sum(F.when(col(label) == 0, F.col("_w")).otherwise(0)).cast("double").alias("neg"))
-    w = (Window.partitionBy(*groups, "replicate").orderBy("_bin")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    swept = cells.withColumn("_below", F.coalesce(F.sum("neg").over(w), F.lit(0.0)))
-    per = swept.groupBy(*groups, "replicate").agg(
-        F.sum("pos").alias("_P"), F.sum("neg").alias("_N"),
-        F.sum(F.col("pos") * (F.col("_below") + F.col("neg") / 2.0)).alias("_u"))
-    out = (per.where((F.col("_P") > 0) & (F.col("_N") > 0))
-              .select(*groups, "replicate", (F.col("_u") / (F.col("_P") * F.col("_N"))).alias("auc")))
-    return out if by else out.drop(_ALL)
+    binned = ranked.join(count, groups).withColumn(
+        "_bin", F.floor((F.col("_lvl") - 1) * F.lit(bins) / F.col("_L")).cast("int"))
+    return binned.groupBy(*groups, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+
+
+def _bootstrap_group(groups: list[str], resamples: int, seed: int, alpha: float):
+    """Per group: replicate AUCs from Poisson cell weights, then percentile bounds."""
+    import zlib
+
+    import numpy as np
+    import pandas as pd
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_bin")
+        key = "|".join(str(pdf[g].iloc[0]) for g in groups)
+        rng = np.random.default_rng([seed, zlib.crc32(key.encode())])
+        pos = rng.poisson(pdf["pos"].to_numpy(float), size=(resamples, len(pdf)))
+        neg = rng.poisson(pdf["neg"].to_numpy(float), size=(resamples, len(pdf)))
+        below = np.cumsum(neg, axis=1) - neg
+        P, N = pos.sum(1), neg.sum(1)
+        ok = (P > 0) & (N > 0)
+        auc = np.sort(((pos * (below + neg / 2.0)).sum(1)[ok]) / (P[ok] * N[ok]).astype(float))
+        m = len(auc)
+        out = {g: [pdf[g].iloc[0]] for g in groups}
+        if m:
+            out["ci_lower"] = [float(auc[int(alpha / 2 * m)])]
+            out["ci_upper"] = [float(auc[min(int((1 - alpha / 2) * m), m - 1)])]
+        else:
+            out["ci_lower"] = [None]
+            out["ci_upper"] = [None]
+        out["resamples"] = [m]
+        return pd.DataFrame(out)
+
+    return run
 
 
 def auc_bootstrap_ci(df: DataFrame, label: str = "label", score: str = "probability",
                      row_key: str = "row_id", by: Sequence[str] = (), resamples: int = 1000,
-                     seed: int = 42, level: float = 0.95) -> DataFrame:
+                     seed: int = 42, level: float = 0.95, bins: int = 2000) -> DataFrame:
     """AUC with a percentile bootstrap interval per group.
 
-    With m valid replicates, the bounds are the sorted replicate AUCs at 0-based
-    positions int(alpha/2 * m) and int((1 - alpha/2) * m), not interpolated.
+    Resampling n rows with replacement is done with independent Poisson(1)
+    weights per row (Hanley and MacGibbon).  Rows matter to the AUC only
+    through their (score bin, label) cell, and a sum of c independent
+    Poisson(1) weights is Poisson(c), so each replicate draws one Poisson count
+    per cell.  Distinct scores are cut into at most ``bins`` quantile bins
+    (ties always together); with fewer distinct scores than bins every score is
+    its own cell and the replicate AUCs are exact, otherwise two scores in one
+    bin count as a tie, which moves a replicate AUC by about 1/bins.  Each
+    group's work is then bounded by ``bins`` x ``resamples`` whatever its size.
+
+    With m valid replicates (both classes drawn), the bounds are the sorted
+    replicate AUCs at 0-based positions int(alpha/2 * m) and
+    int((1 - alpha/2) * m), not interpolated.  The point AUC is exact.
     Returns by..., auc, ci_lower, ci_upper, resamples (= m).
     """
     alpha = 1.0 - level
     df, groups = _grouped(df, by)
-    reps = bootstrap_auc(df, label, score, row_key, groups, resamples, seed)
-    # One row per replicate: this window is bounded by the number of resamples.
-    ranked = reps.withColumn("_pos", F.row_number().over(
-        Window.partitionBy(*groups).orderBy("auc", "replicate")))
-    m = reps.groupBy(*groups).agg(F.count(F.lit(1)).alias("_m"))
-    lo_pos = F.floor(F.col("_m") * F.lit(alpha / 2.0)) + 1
-    hi_pos = F.least(F.floor(F.col("_m") * F.lit(1.0 - alpha / 2.0)) + 1, F.col("_m"))
-    bounds = ranked.join(m, groups).groupBy(*groups).agg(
-        F.max(F.when(F.col("_pos") == lo_pos, F.col("auc"))).alias("ci_lower"),
-        F.max(F.when(F.col("_pos") == hi_pos, F.col("auc"))).alias("ci_upper"),
-        F.first("_m").cast("int").alias("resamples"))
+    cells = _score_cells(df, label, score, groups, bins)
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields
+                        if f.name in groups]
+                       + ["ci_lower double", "ci_upper double", "resamples int"])
+    bounds = cells.groupBy(*groups).applyInPandas(
+        _bootstrap_group(groups, resamples, seed, alpha), schema)
     point = roc_auc(df, label, score, groups).select(*groups, "auc")
     out = point.join(bounds, groups, "left")
     return out if by else out.drop(_ALL)

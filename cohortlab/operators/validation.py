@@ -23,6 +23,7 @@ from cohortlab.session import materialize
 
 FOLD_CODE = "_fold_code"
 MAX_FOLDS = 20000
+WARM_START_FOLDS = 8
 
 
 @dataclass(frozen=True)
@@ -90,8 +91,15 @@ def cross_validate(rows: DataFrame, features: Sequence[str], fold: str = "fold",
         codes = [k for k in codes if tot_pos - per.get(k, (0, 0))[0] > 0
                  and tot_neg - per.get(k, (0, 0))[1] > 0]
     specs = [ModelSpec(exclude=k, max_copy=max_copy) for k in codes]
+    init = None
+    if len(specs) > WARM_START_FOLDS:
+        # Many folds (e.g. one per subject): each model differs from the pooled
+        # fit by little, so start every fold there and save whole passes.
+        pooled = fit_l1_batch(data, features, [ModelSpec(None, max_copy)], label=label,
+                              fold_col=FOLD_CODE, copy_col=copy_col, c=c)[0]
+        init = pooled.raw_coefficients()
     models = fit_l1_batch(data, features, specs, label=label, fold_col=FOLD_CODE,
-                          copy_col=copy_col, c=c) if specs else []
+                          copy_col=copy_col, c=c, init=init) if specs else []
     spark = rows.sparkSession
     table = models_table(spark, models, codes, FOLD_CODE, T.IntegerType())
     test = data

@@ -18,7 +18,7 @@ from cohortlab.operators.logistic import LogisticModel, weights_table
 from cohortlab.operators.prepare import all_finite
 from cohortlab.operators.validation import Augmentation, cross_validate, fit_one
 from cohortlab.plans import inputs
-from cohortlab.session import result_path
+from cohortlab.session import materialize, result_path
 
 
 def _write(df: DataFrame, spark: SparkSession, name: str) -> None:
@@ -28,7 +28,9 @@ def _write(df: DataFrame, spark: SparkSession, name: str) -> None:
 def screened_rows(spark: SparkSession, data_dir: str, threshold: float):
     """Labelled rows, the features passing the label-correlation screen, and the
     rows complete on those features."""
-    rows = inputs.labelled(spark, data_dir)
+    # The cohort is scanned by the screen and again by every fitting pass:
+    # store it once instead of re-deduplicating and re-joining it each time.
+    rows = materialize(inputs.labelled(spark, data_dir))
     kept = screening.survivors(
         screening.screen_correlation(rows, inputs.features_of(rows), "label", threshold))
     return rows.where(all_finite(kept)), kept

@@ -85,8 +85,7 @@ def subject_means(spark: SparkSession, source: str, table: str, checkpoint: str,
     state = regions.groupBy("subject_id").agg(*aggs)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{table}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     writer = (state.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))

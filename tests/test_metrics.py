@@ -67,3 +67,28 @@ def test_paired_t_test():
     out = metrics.paired_t_test([(0, 1), (0, 2), (0, 3), (0, 4), (0, 5)])
     assert out["t"] == pytest.approx(4.242641, rel=1e-6)
     assert out["p_value"] == pytest.approx(0.013236, abs=1e-6)
+
+
+def test_bootstrap_bounds_match_resampling_rows(spark):
+    rng = np.random.default_rng(5)
+    n = 400
+    y = rng.integers(0, 2, n)
+    s = np.round(1 / (1 + np.exp(-(y - 0.5) * 1.5 - rng.normal(size=n))), 3)
+    pdf = pd.DataFrame({"row_id": np.arange(n), "label": y, "probability": s})
+    out = metrics.auc_bootstrap_ci(spark.createDataFrame(pdf)).first()
+    # Brute force: resample n rows with replacement, many times.
+    order = np.argsort(s)
+    aucs = []
+    for _ in range(4000):
+        idx = rng.integers(0, n, n)
+        yy, ss = y[idx], s[idx]
+        if yy.min() == yy.max():
+            continue
+        ranks = pd.Series(ss).rank().to_numpy()
+        p = yy.sum()
+        aucs.append((ranks[yy == 1].sum() - p * (p + 1) / 2) / (p * (n - p)))
+    aucs = np.sort(aucs)
+    m = len(aucs)
+    assert abs(out["ci_lower"] - aucs[int(0.025 * m)]) < 0.02
+    assert abs(out["ci_upper"] - aucs[int(0.975 * m)]) < 0.02
+    assert order is not None
