@@ -82,7 +82,14 @@ def subject_rows(listing: DataFrame, suffix: str = "_HE.csv", key: str = "subjec
     without it.  ``NA``, empty, ``#DIV/0!`` and non-finite numbers are NULL.
     """
     chosen = listing.where(F.col("file_name").endswith(suffix))
-    cells = csv_values(chosen)
+    return subject_rows_from_cells(csv_values(chosen), suffix, key, roi)
+
+
+def subject_rows_from_cells(cells: DataFrame, suffix: str, key: str = "subject_id",
+                            roi: str = "roi") -> DataFrame:
+    """Long subject rows from parsed cells (file_name, line, column, number)."""
+    if "number" not in cells.columns:
+        cells = cells.withColumn("number", parse_decimal(F.col("text")))
     roi_of = (cells.where(F.col("column") == roi)
                    .select("file_name", "line", F.trim("text").try_cast("int").alias(roi)))
     values = cells.where(F.col("column") != roi)

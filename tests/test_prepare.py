@@ -43,3 +43,11 @@ def test_themes(spark):
     df = spark.createDataFrame([(n,) for n in names], "f string")
     got = [r[0] for r in df.select(theme_of(F.col("f"))).collect()]
     assert got == ["Interactions", "Stroma", "Other", "Other", "TILs"]
+
+
+def test_results_round_trip(spark, tmp_path):
+    from cohortlab.sources.results import read_results, write_results
+    metrics = spark.createDataFrame([("auc", 0.8), ("accuracy", 0.7)], "metric string, value double")
+    write_results({"metrics": metrics}, str(tmp_path))
+    wide = read_results(spark, str(tmp_path), "metrics", ["auc", "accuracy"]).first()
+    assert wide["auc"] == 0.8 and wide["accuracy"] == 0.7
