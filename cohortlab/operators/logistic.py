@@ -46,6 +46,9 @@ from cohortlab.session import materialize
 
 INTERCEPT = "Intercept"
 
+# Numbers per fitting pass (models x (1 + q + q(q+1)/2)), about 128 MB of doubles.
+MOMENT_BUDGET = 16_000_000
+
 
 # ---------------------------------------------------------------------------
 # A fitted model and its scoring expressions
@@ -163,51 +166,87 @@ class _State:
 def _moment_pass(features: Sequence[str], label: str, fold_col: str | None,
                  copy_col: str | None, specs: list[ModelSpec], active: list[int],
                  means: np.ndarray, scales: np.ndarray, thetas: np.ndarray):
-    """Arrow pass: per model, loss, gradient and Hessian over its training rows."""
+    """Arrow pass: per model, loss, gradient and Hessian over its training rows.
+
+    All models advance together as matrix products.  A model's coefficients on
+    its own standardized features map to raw-space coefficients, so one product
+    gives every model's linear predictor; rows outside a model's training set
+    get weight 0.  Gradient and Hessian sums are taken on raw features, centred
+    by a common shift for accuracy, and mapped back to each model's
+    standardized space at the end (an affine change of basis per model).
+    """
     q = len(features) + 1
     iu = np.triu_indices(q)
+    n_models = len(active)
+    specs_active = [specs[m] for m in active]
+    exclude = np.array([s.exclude if s.exclude is not None else 0 for s in specs_active],
+                       dtype=np.int64)
+    excludes = np.array([s.exclude is not None for s in specs_active])
+    max_copy = np.array([s.max_copy for s in specs_active], dtype=np.int64)
+    shift = means.mean(axis=0) if n_models else np.zeros(q - 1)
+    w_raw = thetas[:, 1:] / scales
+    b_raw = thetas[:, 0] - np.sum(w_raw * (means - shift), axis=1)
+    # za = basis @ xa maps a shifted raw row [1, x - shift] to a model's [1, (x - mean) / scale].
+    basis = np.zeros((n_models, q, q))
+    basis[:, 0, 0] = 1.0
+    basis[:, 1:, 0] = -(means - shift) / scales
+    idx = np.arange(1, q)
+    basis[:, idx, idx] = 1.0 / scales
+    # Rows per block: keeps the (rows x models) and (rows x q^2) work arrays small.
+    block = int(max(16, min(4096, 4_000_000 // (4 * n_models + len(iu[0]) + 1))))
+    # Few models: one q x q product per model.  Many models: one product of the
+    # rows' outer products with all models' weights, which costs the same for
+    # any number of models.
+    per_model = n_models <= 24
 
     def run(batches):
-        acc_loss = np.zeros(len(active))
-        acc_grad = np.zeros((len(active), q))
-        acc_hess = np.zeros((len(active), q, q))
+        loss = np.zeros(n_models)
+        grad_raw = np.zeros((q, n_models))
+        hess_raw = np.zeros((len(iu[0]), n_models))
+        hess_each = np.zeros((n_models, q, q))
         for rb in batches:
             if rb.num_rows == 0:
                 continue
             X = np.column_stack([rb.column(f).to_numpy(zero_copy_only=False).astype(float)
                                  for f in features]) if features else np.zeros((rb.num_rows, 0))
             y = rb.column(label).to_numpy(zero_copy_only=False).astype(float)
-            fold = (rb.column(fold_col).to_numpy(zero_copy_only=False)
+            fold = (rb.column(fold_col).to_numpy(zero_copy_only=False).astype(np.int64)
                     if fold_col else None)
-            copy = (rb.column(copy_col).to_numpy(zero_copy_only=False)
+            copy = (rb.column(copy_col).to_numpy(zero_copy_only=False).astype(np.int64)
                     if copy_col else None)
-            for a, m in enumerate(active):
-                spec = specs[m]
-                mask = np.ones(rb.num_rows, dtype=bool)
-                if spec.exclude is not None:
-                    mask &= fold != spec.exclude
+            for lo in range(0, rb.num_rows, block):
+                hi = min(lo + block, rb.num_rows)
+                xa = np.hstack([np.ones((hi - lo, 1)), X[lo:hi] - shift])
+                yy = y[lo:hi, None]
+                eta = b_raw[None, :] + xa[:, 1:] @ w_raw.T
+                keep = np.ones((hi - lo, n_models))
+                if fold is not None:
+                    keep *= ~(excludes[None, :] & (fold[lo:hi, None] == exclude[None, :]))
                 if copy is not None:
-                    mask &= copy <= spec.max_copy
-                if not mask.any():
-                    continue
-                Z = (X[mask] - means[a]) / scales[a]
-                Za = np.hstack([np.ones((Z.shape[0], 1)), Z])
-                eta = Za @ thetas[a]
-                yy = y[mask]
-                p = 0.5 * (1.0 + np.tanh(0.5 * eta))
-                acc_loss[a] += float(np.sum(np.logaddexp(0.0, eta) - yy * eta))
-                acc_grad[a] += Za.T @ (p - yy)
-                acc_hess[a] += (Za * (p * (1.0 - p))[:, None]).T @ Za
-        idx, vals, models = [], [], []
-        for a in range(len(active)):
-            flat = np.concatenate([[acc_loss[a]], acc_grad[a], acc_hess[a][iu]])
-            models.append(np.full(flat.size, a, dtype=np.int32))
-            idx.append(np.arange(flat.size, dtype=np.int32))
-            vals.append(flat)
-        if vals:
+                    keep *= copy[lo:hi, None] <= max_copy[None, :]
+                prob = 0.5 * (1.0 + np.tanh(0.5 * eta))
+                loss += ((np.logaddexp(0.0, eta) - yy * eta) * keep).sum(axis=0)
+                grad_raw += xa.T @ ((prob - yy) * keep)
+                weight = prob * (1.0 - prob) * keep
+                if per_model:
+                    for a in range(n_models):
+                        hess_each[a] += xa.T @ (xa * weight[:, a:a + 1])
+                else:
+                    hess_raw += (xa[:, iu[0]] * xa[:, iu[1]]).T @ weight
+        if per_model:
+            full = hess_each
+        else:
+            full = np.zeros((n_models, q, q))
+            full[:, iu[0], iu[1]] = hess_raw.T
+            full = full + np.transpose(np.triu(full, 1), (0, 2, 1))
+        grad = np.einsum("aij,ja->ai", basis, grad_raw)
+        hess = np.einsum("aij,ajk,alk->ail", basis, full, basis)
+        flat = np.concatenate([loss[:, None], grad, hess[:, iu[0], iu[1]]], axis=1)
+        if n_models:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(models)), pa.array(np.concatenate(idx)),
-                 pa.array(np.concatenate(vals))], names=["m", "i", "v"])
+                [pa.array(np.repeat(np.arange(n_models, dtype=np.int32), flat.shape[1])),
+                 pa.array(np.tile(np.arange(flat.shape[1], dtype=np.int32), n_models)),
+                 pa.array(flat.ravel())], names=["m", "i", "v"])
 
     return run
 
@@ -285,10 +324,17 @@ def fit_l1_batch(rows: DataFrame, features: Sequence[str], specs: Sequence[Model
         s.trial = s.theta.copy()
     iu = np.triu_indices(q)
     spark = rows.sparkSession
-    for _ in range(max_passes):
-        active = [m for m, s in enumerate(states) if not s.done]
+    # Models per pass, so that each task's sums and the rows the driver
+    # collects stay within a fixed budget however many folds there are.
+    per_pass = max(1, MOMENT_BUDGET // (1 + q + len(iu[0])))
+    passes = [0] * len(states)
+    while True:
+        active = [m for m, s in enumerate(states) if not s.done and passes[m] < max_passes]
+        active = active[:per_pass]
         if not active:
             break
+        for m in active:
+            passes[m] += 1
         thetas = np.array([states[m].trial for m in active])
         run = _moment_pass(safe, label, fold_col, copy_col, specs, active,
                            means[active], scales[active], thetas)
