@@ -32,6 +32,26 @@ from cohortlab.functions.columns import quote
 PID = "_pid"
 
 
+def _group_starts(columns) -> np.ndarray:
+    """True where a row's key differs from the previous row's (row 0 left False).
+
+    Adjacent rows compare column by column in Arrow; two NULLs count as equal.
+    """
+    import pyarrow.compute as pc
+
+    n = len(columns[0])
+    starts = np.zeros(n, dtype=bool)
+    if n < 2:
+        return starts
+    for c in columns:
+        cur, prev = c.slice(1), c.slice(0, n - 1)
+        differs = pc.not_equal(cur, prev)
+        null_mismatch = pc.xor(pc.is_null(cur), pc.is_null(prev))
+        differs = pc.or_(pc.fill_null(differs, False), null_mismatch)
+        starts[1:] |= differs.to_numpy(zero_copy_only=False)
+    return starts
+
+
 def _local_running(group_cols: Sequence[str], value_cols: Sequence[str], out_cols: Sequence[str]):
     """Per-partition pass: running sums per group, in the partition's order."""
 
@@ -50,13 +70,10 @@ def _local_running(group_cols: Sequence[str], value_cols: Sequence[str], out_col
             ]) if value_cols else np.zeros((n, 0))
             vals = np.nan_to_num(vals, nan=0.0)
             if group_cols:
-                cols = [rb.column(g).to_pylist() for g in group_cols]
-                keys = list(zip(*cols))
-                starts = np.zeros(n, dtype=bool)
-                starts[0] = keys[0] != prev_key
-                for i in range(1, n):
-                    starts[i] = keys[i] != keys[i - 1]
-                prev_key = keys[-1]
+                starts = _group_starts([rb.column(g) for g in group_cols])
+                first = tuple(rb.column(g)[0].as_py() for g in group_cols)
+                starts[0] = first != prev_key
+                prev_key = tuple(rb.column(g)[n - 1].as_py() for g in group_cols)
             else:
                 starts = np.zeros(n, dtype=bool)
             cs = np.cumsum(vals, axis=0)

@@ -60,3 +60,25 @@ def test_separation_and_degenerate_status(spark):
     df = spark.createDataFrame(rows, "sep double, label int, flat double, empty double")
     got = {r["feature"]: r["status"] for r in univariate_logit(df, ["sep", "flat", "empty"]).collect()}
     assert got == {"sep": "failed", "flat": "degenerate", "empty": "degenerate"}
+
+
+def test_many_models_match_single_fits(spark, monkeypatch):
+    """Thirty fold models fitted together (a few per pass) equal the same models fitted alone."""
+    import cohortlab.operators.logistic as logistic
+
+    rng = np.random.default_rng(3)
+    n = 240
+    X = rng.normal(size=(n, 3)) * [1.0, 50.0, 0.01] + [0.0, 1000.0, 3.0]
+    y = (rng.random(n) < 1 / (1 + np.exp(-X[:, 0]))).astype(int)
+    fold = np.arange(n) % 30
+    pdf = pd.DataFrame(X, columns=["a", "b", "c"]).assign(label=y, fold=fold)
+    df = spark.createDataFrame(pdf)
+    q = 4
+    monkeypatch.setattr(logistic, "MOMENT_BUDGET", 7 * (1 + q + q * (q + 1) // 2))
+    specs = [ModelSpec(k) for k in range(30)]
+    together = fit_l1_batch(df, ["a", "b", "c"], specs, fold_col="fold")
+    for k in (0, 13, 29):
+        alone = fit_l1_batch(df, ["a", "b", "c"], [ModelSpec(k)], fold_col="fold")[0]
+        assert together[k].intercept == pytest.approx(alone.intercept, abs=1e-7)
+        assert np.allclose(together[k].coefficients, alone.coefficients, atol=1e-7)
+        assert np.allclose(together[k].means, alone.means)

@@ -42,3 +42,26 @@ def test_global_rank_without_groups(spark):
     got = rank_within(df, [], ["u", "id"]).toPandas().sort_values("rank")
     assert list(got["rank"]) == list(range(1, 501))
     assert list(got["id"]) == list(pdf.sort_values(["u", "id"])["id"])
+
+
+def test_null_keys_and_two_group_columns_across_batches(spark):
+    """NULL group keys form their own group; groups spanning Arrow batches keep counting."""
+    rng = np.random.default_rng(11)
+    n = 2000
+    pdf = pd.DataFrame({"id": np.arange(n),
+                        "g": rng.choice(["x", "y", None], n),
+                        "h": rng.choice([1.0, 2.0, np.nan], n),
+                        "u": rng.random(n)})
+    pdf["h"] = pdf["h"].astype(object).where(pdf["h"].notna(), None)
+    df = spark.createDataFrame(pdf, "id long, g string, h double, u double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        got = rank_within(df.repartition(5), ["g", "h"], ["u", "id"]).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    key = pdf.assign(gk=pdf["g"].fillna("<null>"), hk=pdf["h"].astype(str))
+    key = key.sort_values(["gk", "hk", "u", "id"])
+    key["expected"] = key.groupby(["gk", "hk"]).cumcount() + 1
+    merged = got.merge(key[["id", "expected"]], on="id")
+    assert len(merged) == n
+    assert (merged["rank"] == merged["expected"]).all()
