@@ -55,7 +55,8 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "probability",
     score >= threshold.  With ``drop_intermediate`` an inner point is kept only
     where the second difference of tp or fp is non-zero, i.e. where the counts
     added at this threshold differ from those added at the next one.  A first
-    point (threshold NULL, 0, 0) is prepended.
+    point (threshold NULL, 0, 0) is prepended.  A rate whose class is absent
+    from the group is NULL.
     """
     df, groups = _grouped(df, by)
     levels = _levels(df.where(col(score).isNotNull()), label, score, groups)
@@ -71,8 +72,8 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "probability",
                 | (F.col("pos") != F.col("_npos")) | (F.col("neg") != F.col("_nneg")))
         pts = pts.where(keep)
     pts = pts.select(*groups, F.col(score).alias("threshold"),
-                     (F.col("fp") / F.col("_N")).alias("fpr"),
-                     (F.col("tp") / F.col("_P")).alias("tpr"))
+                     F.when(F.col("_N") > 0, F.col("fp") / F.col("_N")).alias("fpr"),
+                     F.when(F.col("_P") > 0, F.col("tp") / F.col("_P")).alias("tpr"))
     ranked = rank_within(pts, groups, [("threshold", "desc")], name="position")
     origin = totals.select(*groups, F.lit(0).cast("long").alias("position"),
                            F.lit(None).cast("double").alias("threshold"),

@@ -50,9 +50,10 @@ def label_correlations(df: DataFrame, features: Sequence[str], label: str = "lab
 def _correlation_columns(sums: DataFrame) -> DataFrame:
     """n and r from summed centred moments; r NULL when n < 2 or a side is constant."""
     n = F.col("n")
-    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    rows = F.when(n > 0, n)
+    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / rows
+    cyy = F.col("syy") - F.col("sy") * F.col("sy") / rows
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / rows
     eps = F.lit(1e-12)
     ok = (n >= 2) & (cxx > eps * F.greatest(F.col("sxx"), F.lit(1e-300))) \
         & (cyy > eps * F.greatest(F.col("syy"), F.lit(1e-300)))

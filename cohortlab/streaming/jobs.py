@@ -98,7 +98,7 @@ def read_subject_means(spark: SparkSession, table: str, features: Sequence[str])
     newest = log.withColumn("_r", F.row_number().over(
         Window.partitionBy("subject_id").orderBy(F.col("batch").desc()))).where("_r = 1")
     items = [F.struct(F.lit(f).alias("feature"), F.col(f"n{i}").cast("long").alias("rows"),
-                      (F.col(f"s{i}") / F.col(f"n{i}")).alias("mean"))
+                      F.when(F.col(f"n{i}") > 0, F.col(f"s{i}") / F.col(f"n{i}")).alias("mean"))
              for i, f in enumerate(features)]
     return newest.select("subject_id", F.explode(F.array(*items)).alias("_m")).select(
         "subject_id", "_m.feature", "_m.rows",

@@ -92,3 +92,13 @@ def test_bootstrap_bounds_match_resampling_rows(spark):
     assert abs(out["ci_lower"] - aucs[int(0.025 * m)]) < 0.02
     assert abs(out["ci_upper"] - aucs[int(0.975 * m)]) < 0.02
     assert order is not None
+
+
+def test_roc_of_one_class_has_null_rates(spark):
+    """A test side holding only positives has no false-positive rate; nothing fails."""
+    df = spark.createDataFrame([(1, 0.9), (1, 0.4), (1, 0.4)], "label int, probability double")
+    pts = metrics.roc_curve(df).orderBy("position").collect()
+    assert [r["position"] for r in pts] == [0, 1, 2]
+    assert pts[0]["fpr"] == 0.0 and pts[0]["tpr"] == 0.0
+    assert all(r["fpr"] is None for r in pts[1:])
+    assert [r["tpr"] for r in pts[1:]] == pytest.approx([1 / 3, 1.0])
