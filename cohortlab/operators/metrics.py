@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import col
 from cohortlab.functions.tails import t_two_sided
 from cohortlab.operators.ordering import rank_within, running_totals
+from cohortlab.session import materialize
 
 
 def _levels(df: DataFrame, label: str, score: str, by: Sequence[str],
@@ -60,10 +61,13 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "probability",
     """
     df, groups = _grouped(df, by)
     levels = _levels(df.where(col(score).isNotNull()), label, score, groups)
-    swept = running_totals(levels, groups, [(score, "desc")],
-                           {"tp": F.col("pos"), "fp": F.col("neg"), "idx": F.lit(1)}, prefix="")
-    totals = levels.groupBy(*groups).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"),
-                                         F.count(F.lit(1)).alias("_L"))
+    # The sweep feeds the neighbour join, the totals and the final numbering:
+    # store it once (one row per distinct score) instead of sorting three times.
+    swept = materialize(running_totals(
+        levels, groups, [(score, "desc")],
+        {"tp": F.col("pos"), "fp": F.col("neg"), "idx": F.lit(1)}, prefix=""))
+    totals = swept.groupBy(*groups).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"),
+                                        F.count(F.lit(1)).alias("_L"))
     nxt = swept.select(*groups, (F.col("idx") - 1).alias("idx"), F.col("pos").alias("_npos"),
                        F.col("neg").alias("_nneg"))
     pts = swept.join(nxt, [*groups, "idx"], "left").join(totals, groups)
