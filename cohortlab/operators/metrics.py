@@ -37,6 +37,12 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "probability",
     Optional ``weight`` counts each row that many times (used by the bootstrap).
     """
     levels = _levels(df.where(col(score).isNotNull()), label, score, by, weight)
+    return _auc_from_levels(levels, score, by, weight)
+
+
+def _auc_from_levels(levels: DataFrame, score: str, by: Sequence[str],
+                     weight: str | None = None) -> DataFrame:
+    """AUC per group from one row per (group, distinct score) with pos and neg counts."""
     swept = running_totals(levels, list(by), [score], {"neg": F.col("neg")})
     contrib = F.col("pos") * (F.col("cum_neg") - F.col("neg") / 2.0)
     agg = swept.groupBy(*by).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
@@ -98,12 +104,9 @@ def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
-def _score_cells(df: DataFrame, label: str, score: str, groups: list[str],
-                 bins: int) -> DataFrame:
-    """Rows collapsed to (groups, bin, pos, neg): distinct scores cut into at most
-    ``bins`` quantile bins of consecutive scores, ties always in one bin."""
-    scored = df.where(col(score).isNotNull())
-    levels = _levels(scored, label, score, groups)
+def _score_cells(levels: DataFrame, score: str, groups: list[str], bins: int) -> DataFrame:
+    """Score levels collapsed to (groups, bin, pos, neg): distinct scores cut into
+    at most ``bins`` quantile bins of consecutive scores, ties always in one bin."""
     ranked = rank_within(levels, groups, [score], name="_lvl")
     count = levels.groupBy(*groups).agg(F.count(F.lit(1)).alias("_L"))
     binned = ranked.join(count, groups).withColumn(
@@ -164,13 +167,16 @@ def auc_bootstrap_ci(df: DataFrame, label: str = "label", score: str = "probabil
     """
     alpha = 1.0 - level
     df, groups = _grouped(df, by)
-    cells = _score_cells(df, label, score, groups, bins)
+    # One row per (group, distinct score), stored once: the cells and the
+    # point AUC both start from it.
+    levels = materialize(_levels(df.where(col(score).isNotNull()), label, score, groups))
+    cells = _score_cells(levels, score, groups, bins)
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields
                         if f.name in groups]
                        + ["ci_lower double", "ci_upper double", "resamples int"])
     bounds = cells.groupBy(*groups).applyInPandas(
         _bootstrap_group(groups, resamples, seed, alpha), schema)
-    point = roc_auc(df, label, score, groups).select(*groups, "auc")
+    point = _auc_from_levels(levels, score, groups).select(*groups, "auc")
     out = point.join(bounds, groups, "left")
     return out if by else out.drop(_ALL)
 
