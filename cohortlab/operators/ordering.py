@@ -13,6 +13,10 @@ holding a large share of all rows) runs in one task.  Instead:
    and is broadcast with that bound;
 4. each row adds its partition's carry.
 
+The output of step 2 is checkpointed, so steps 3 and 4 read one stored
+partitioning; recomputing the sort for each of them could partition the rows
+differently.
+
 Results do not depend on the partitioning, provided the order columns make a
 total order (callers add a unique key as the last order column).
 """
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.columns import quote
+from cohortlab.session import materialize
 
 PID = "_pid"
 
@@ -124,8 +129,12 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[str
     out_schema = T.StructType(list(ordered.schema.fields)
                               + [T.StructField(PID, T.IntegerType(), False)]
                               + [T.StructField(c, T.DoubleType(), False) for c in local_cols])
-    local = ordered.mapInArrow(_local_running(list(group_cols), value_cols, local_cols),
-                               out_schema)
+    # The pass output is stored once: the per-partition totals and the rows
+    # below must see the same partitioning, and two range exchanges over the
+    # same input may choose different bounds (their samples depend on the
+    # order in which shuffled rows arrive).
+    local = materialize(ordered.mapInArrow(
+        _local_running(list(group_cols), value_cols, local_cols), out_schema))
     # Totals per (partition, group), then what earlier partitions add to each
     # partition's first group.  At most one carried row per partition.
     totals = local.groupBy(PID, *group_cols).agg(
