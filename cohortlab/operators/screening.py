@@ -47,7 +47,7 @@ def label_correlations(df: DataFrame, features: Sequence[str], label: str = "lab
     return corr.where(F.col("i") == 0).select(names[F.col("j")].alias("feature"), "n", "r")
 
 
-def _correlation_columns(sums: DataFrame) -> DataFrame:
+def _correlation_columns(sums: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """n and r from summed centred moments; r NULL when n < 2 or a side is constant."""
     n = F.col("n")
     rows = F.when(n > 0, n)
@@ -59,7 +59,7 @@ def _correlation_columns(sums: DataFrame) -> DataFrame:
         & (cyy > eps * F.greatest(F.col("syy"), F.lit(1e-300)))
     r = F.when(ok, cxy / F.sqrt(cxx * cyy))
     r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
-    return sums.select("i", "j", n.cast("long").alias("n"), r.alias("r"))
+    return sums.select("i", "j", n.cast("long").alias("n"), r.alias("r"), *keep)
 
 
 def screen_correlation(df: DataFrame, features: Sequence[str], label: str = "label",
@@ -158,13 +158,7 @@ def pairwise_correlations(df: DataFrame, features: Sequence[str],
     """
     features = list(features)
     names = list(names or features)
-    safe = [f"_x{i}" for i in range(len(features))]
-    data = df.select(*[col(f).cast("double").alias(s) for f, s in zip(features, safe)])
-    means = data.agg(*[F.avg(finite_or_null(F.col(s))).alias(s) for s in safe]).first()
-    shifts = np.array([means[s] if means[s] is not None else 0.0 for s in safe])
-    sums = (data.mapInArrow(_moment_partition(safe, shifts), _MOMENT_SCHEMA)
-                .groupBy("i", "j")
-                .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]))
+    _, sums = _pair_sums(df, features)
     upper = _correlation_columns(sums)
     lower = upper.where(F.col("i") != F.col("j")).select(
         F.col("j").alias("i"), F.col("i").alias("j"), "n", "r")
@@ -174,6 +168,18 @@ def pairwise_correlations(df: DataFrame, features: Sequence[str],
                        label_map[F.col("j")].alias("feature_b"), "n", "r")
 
 
+def _pair_sums(df: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, DataFrame]:
+    """Shifts (the feature means) and the summed masked moments of every pair i <= j."""
+    safe = [f"_x{i}" for i in range(len(features))]
+    data = df.select(*[col(f).cast("double").alias(s) for f, s in zip(features, safe)])
+    means = data.agg(*[F.avg(finite_or_null(F.col(s))).alias(s) for s in safe]).first()
+    shifts = np.array([means[s] if means[s] is not None else 0.0 for s in safe])
+    sums = (data.mapInArrow(_moment_partition(safe, shifts), _MOMENT_SCHEMA)
+                .groupBy("i", "j")
+                .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]))
+    return shifts, sums
+
+
 def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rows where every listed feature is finite."""
     cond = F.lit(True)
@@ -185,22 +191,25 @@ def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def correlation_summary(df: DataFrame, features: Sequence[str]):
     """n, means, population deviations and the Pearson matrix R of complete rows.
 
-    One aggregate pass for the first two moments and one moment pass for R;
-    the p x p result is returned to the driver as NumPy arrays.
+    One moment pass: its diagonal cells hold each feature's count, shifted sum
+    and shifted sum of squares, from which n, the means and the deviations
+    follow; the p x p result is returned to the driver as NumPy arrays.
     """
     features = list(features)
-    rows = complete_rows(df, features)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, f in enumerate(features):
-        aggs += [F.avg(col(f)).alias(f"m{i}"), F.stddev_pop(col(f)).alias(f"s{i}")]
-    first = rows.agg(*aggs).first()
-    n = int(first["_n"])
-    means = np.array([first[f"m{i}"] or 0.0 for i in range(len(features))], dtype=float)
-    sds = np.array([first[f"s{i}"] or 0.0 for i in range(len(features))], dtype=float)
-    pairs = pairwise_correlations(rows, features, [str(i) for i in range(len(features))]).collect()
     p = len(features)
+    shifts, sums = _pair_sums(complete_rows(df, features), features)
+    cells = _correlation_columns(sums, keep=("sx", "sxx")).collect()
+    n = 0
+    means = np.zeros(p)
+    sds = np.zeros(p)
     R = np.eye(p)
-    for r in pairs:
-        a, b = int(r["feature_a"]), int(r["feature_b"])
-        R[a, b] = r["r"] if r["r"] is not None else (1.0 if a == b else 0.0)
+    for r in cells:
+        a, b = int(r["i"]), int(r["j"])
+        if r["r"] is not None:
+            R[a, b] = R[b, a] = r["r"]
+        if a == b and r["n"]:
+            n = int(r["n"])
+            centred = r["sx"] / r["n"]
+            means[a] = shifts[a] + centred
+            sds[a] = float(np.sqrt(max(r["sxx"] / r["n"] - centred * centred, 0.0)))
     return n, means, sds, R
