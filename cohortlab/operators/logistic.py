@@ -500,21 +500,19 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
     df = materialize(df.select(col(label).alias("_y"),
                                *[col(f).cast("double").alias(s) for f, s in zip(features, safe)]))
     names, features, label = features, safe, "_y"
-    y = col(label).cast("double")
-    pre = []
-    for i, f in enumerate(features):
-        x = F.when(is_finite(col(f)) & col(label).isNotNull(), col(f))
-        pre += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"),
-                F.sum(F.when(x.isNotNull(), y)).alias(f"y{i}"),
-                F.min(F.when(y == 0, x)).alias(f"a0{i}"), F.max(F.when(y == 0, x)).alias(f"A0{i}"),
-                F.min(F.when(y == 1, x)).alias(f"a1{i}"), F.max(F.when(y == 1, x)).alias(f"A1{i}")]
-    stats = df.agg(*pre).first()
+    stats = _univariate_stats(df, features, label)
     result: dict[str, tuple] = {}
     live: dict[int, list[float]] = {}
+    # Each feature is centred by its mean and scaled by its range while
+    # iterating; z and p do not depend on that scale, and the slope is
+    # reported back in raw units.  A zero range means a constant feature.
+    spread: dict[int, float] = {}
     for i, f in enumerate(features):
         n = stats[f"n{i}"]
-        sd = stats[f"s{i}"]
-        if not n or sd is None or sd == 0.0:
+        lows = [v for v in (stats[f"a0{i}"], stats[f"a1{i}"]) if v is not None]
+        highs = [v for v in (stats[f"A0{i}"], stats[f"A1{i}"]) if v is not None]
+        spread[i] = (max(highs) - min(lows)) if n and lows and highs else 0.0
+        if not n or not spread[i] > 0.0:
             result[f] = (f, None, None, None, None, None, "degenerate")
             continue
         n1 = stats[f"y{i}"]
@@ -530,8 +528,8 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
         order = sorted(live)
         coef = np.array([live[i] for i in order])
         centre = np.array([stats[f"m{i}"] for i in order])
-        spread = np.array([stats[f"s{i}"] for i in order])
-        run = _univariate_pass([features[i] for i in order], label, coef, centre, spread)
+        scales = np.array([spread[i] for i in order])
+        run = _univariate_pass([features[i] for i in order], label, coef, centre, scales)
         sums = (df.mapInArrow(run, _PASS_SCHEMA).groupBy("m", "i")
                   .agg(F.sum("v").alias("v")).collect())
         acc = np.zeros((len(order), 5))
@@ -549,7 +547,7 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
             d1 = (h0 * g1 - h1 * g0) / det
             live[i] = [b0 + d0, b1 + d1]
             if max(abs(d0), abs(d1)) < tol:
-                _finish(result, features[i], stats, i, live.pop(i), h0, det)
+                _finish(result, features[i], int(stats[f"n{i}"]), spread[i], live.pop(i), h0, det)
     for i in list(live):
         result[features[i]] = (features[i], None, None, None, None, None, "failed")
     spark = df.sparkSession
@@ -557,6 +555,77 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
                                  UNIVARIATE_SCHEMA)
 
 
+_STATS_SCHEMA = T.StructType([
+    T.StructField("i", T.IntegerType()), T.StructField("n", T.LongType()),
+    T.StructField("sx", T.DoubleType()), T.StructField("sy", T.DoubleType()),
+    T.StructField("lo0", T.DoubleType()), T.StructField("hi0", T.DoubleType()),
+    T.StructField("lo1", T.DoubleType()), T.StructField("hi1", T.DoubleType())])
+
+
+def _univariate_stats(df: DataFrame, features: Sequence[str], label: str) -> dict:
+    """Per feature, over rows where it is finite and the label known: count (n{i}),
+    mean (m{i}), label sum (y{i}) and the minimum and maximum within each class
+    (a0{i}, A0{i}, a1{i}, A1{i}; NULL when the class has no such rows).
+
+    Partitions summarize their rows with NumPy; one small aggregate per feature
+    merges the summaries on the executors.
+    """
+    names = list(features)
+
+    def run(batches):
+        p = len(names)
+        n = np.zeros(p, dtype=np.int64)
+        sx = np.zeros(p)
+        sy = np.zeros(p)
+        lo = np.full((2, p), np.inf)
+        hi = np.full((2, p), -np.inf)
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            y = rb.column(label).to_numpy(zero_copy_only=False).astype(float)
+            for j, name in enumerate(names):
+                x = rb.column(name).to_numpy(zero_copy_only=False).astype(float)
+                ok = np.isfinite(x) & np.isfinite(y)
+                xs, ys = x[ok], y[ok]
+                n[j] += xs.size
+                sx[j] += xs.sum()
+                sy[j] += ys.sum()
+                for c in (0, 1):
+                    part = xs[ys == c]
+                    if part.size:
+                        lo[c, j] = min(lo[c, j], part.min())
+                        hi[c, j] = max(hi[c, j], part.max())
+
+        def bound(v):
+            return pa.array(np.where(np.isfinite(v), v, np.nan), from_pandas=True)
+
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(p, dtype=np.int32)), pa.array(n), pa.array(sx), pa.array(sy),
+             bound(lo[0]), bound(hi[0]), bound(lo[1]), bound(hi[1])],
+            schema=pa.schema([(f.name, pa.int32() if f.name == "i" else
+                               pa.int64() if f.name == "n" else pa.float64())
+                              for f in _STATS_SCHEMA.fields]))
+
+    merged = (df.mapInArrow(run, _STATS_SCHEMA).groupBy("i")
+                .agg(F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
+                     F.min("lo0").alias("lo0"), F.max("hi0").alias("hi0"),
+                     F.min("lo1").alias("lo1"), F.max("hi1").alias("hi1"))
+                .collect())
+    stats = {}
+    for j in range(len(names)):
+        stats.update({f"n{j}": 0, f"m{j}": None, f"y{j}": None,
+                      f"a0{j}": None, f"A0{j}": None, f"a1{j}": None, f"A1{j}": None})
+    for r in merged:
+        j, n = r["i"], int(r["n"] or 0)
+        stats[f"n{j}"] = n
+        if n:
+            stats[f"m{j}"] = r["sx"] / n
+            stats[f"y{j}"] = int(round(r["sy"]))
+        for k, column in (("a0", "lo0"), ("A0", "hi0"), ("a1", "lo1"), ("A1", "hi1")):
+            stats[f"{k}{j}"] = r[column]
+    return stats
+
+
 def _univariate_pass(names: Sequence[str], label: str, coef: np.ndarray, centre: np.ndarray,
                      spread: np.ndarray):
     """Arrow pass: the five Newton sums of every feature still iterating."""
@@ -583,14 +652,14 @@ def _univariate_pass(names: Sequence[str], label: str, coef: np.ndarray, centre:
     return run
 
 
-def _finish(result, feature, stats, i, coef, h0, det):
+def _finish(result, feature, n, scale, coef, h0, det):
     """Record an 'ok' fit: slope in raw units, odds ratio, Wald z and p-value."""
     b1 = coef[1]
     se = math.sqrt(h0 / det)
     z = b1 / se
-    slope = b1 / stats[f"s{i}"]
+    slope = b1 / scale
     try:
         odds = math.exp(slope)
     except OverflowError:
         odds = math.inf
-    result[feature] = (feature, int(stats[f"n{i}"]), slope, odds, z, normal_two_sided(z), "ok")
+    result[feature] = (feature, n, slope, odds, z, normal_two_sided(z), "ok")
