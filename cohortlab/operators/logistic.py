@@ -391,40 +391,68 @@ def _training_scaling(data: DataFrame, features: Sequence[str], specs: Sequence[
                       fold_col: str | None, copy_col: str | None):
     """Per-model means and population deviations of the training rows.
 
-    One aggregate per (fold, copy) cell; cells combine on the driver with the
-    parallel-variance formula.  The number of cells is bounded by folds x copies.
+    One aggregate gives count, mean and variance per (fold, copy) cell; the
+    number of cells is bounded by folds x copies.  On the driver, cells pool
+    into totals per copy limit and per fold (parallel-variance formula), and a
+    model's statistics are the totals minus its own fold, so the work grows
+    with the number of cells, not with models x cells.  A feature whose
+    minimum equals its maximum is constant and gets scale 1.
     """
     keys = [k for k in (fold_col, copy_col) if k]
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, f in enumerate(features):
-        aggs += [F.avg(col(f)).alias(f"a{i}"), F.var_pop(col(f)).alias(f"v{i}")]
+        aggs += [F.avg(col(f)).alias(f"a{i}"), F.var_pop(col(f)).alias(f"v{i}"),
+                 F.min(col(f)).alias(f"l{i}"), F.max(col(f)).alias(f"h{i}")]
     cells = data.groupBy(*keys).agg(*aggs).collect()
     p = len(features)
+    count = np.array([float(r["_n"]) for r in cells])
+    avg = np.array([[r[f"a{i}"] for i in range(p)] for r in cells], dtype=float).reshape(-1, p)
+    var = np.array([[r[f"v{i}"] for i in range(p)] for r in cells], dtype=float).reshape(-1, p)
+    low = np.array([[r[f"l{i}"] for i in range(p)] for r in cells], dtype=float).reshape(-1, p)
+    high = np.array([[r[f"h{i}"] for i in range(p)] for r in cells], dtype=float).reshape(-1, p)
+    fold = np.array([r[fold_col] for r in cells]) if fold_col else np.zeros(len(cells))
+    copy = np.array([r[copy_col] for r in cells]) if copy_col else np.zeros(len(cells))
+    constant = (low.min(axis=0) == high.max(axis=0)) if len(cells) else np.ones(p, dtype=bool)
+
+    def pool(n, mean, m2, groups):
+        """Pool cells per group: (group keys, n, mean, m2)."""
+        keys_, index = np.unique(groups, return_inverse=True)
+        tot = np.zeros(len(keys_))
+        np.add.at(tot, index, n)
+        centre = np.zeros((len(keys_), p))
+        np.add.at(centre, index, n[:, None] * mean)
+        centre = centre / np.where(tot > 0, tot, 1.0)[:, None]
+        spread = np.zeros((len(keys_), p))
+        np.add.at(spread, index, m2 + n[:, None] * (mean - centre[index]) ** 2)
+        return keys_, tot, centre, spread
+
     means = np.zeros((len(specs), p))
     scales = np.ones((len(specs), p))
-    for m, spec in enumerate(specs):
-        n_tot, mean, m2 = 0.0, np.zeros(p), np.zeros(p)
-        for r in cells:
-            if spec.exclude is not None and fold_col and r[fold_col] == spec.exclude:
-                continue
-            if copy_col and r[copy_col] > spec.max_copy:
-                continue
-            n = float(r["_n"])
-            a = np.array([r[f"a{i}"] for i in range(p)], dtype=float)
-            v = np.array([r[f"v{i}"] for i in range(p)], dtype=float)
-            if n_tot == 0:
-                n_tot, mean, m2 = n, a, v * n
+    for limit in sorted({spec.max_copy for spec in specs}):
+        use = copy <= limit if copy_col else np.ones(len(cells), dtype=bool)
+        n_c, a_c, m2_c = count[use], avg[use], var[use] * count[use][:, None]
+        _, n_all, mean_all, m2_all = pool(n_c, a_c, m2_c, np.zeros(len(n_c)))
+        folds, n_f, mean_f, m2_f = pool(n_c, a_c, m2_c, fold[use])
+        row_of = {k: i for i, k in enumerate(folds.tolist())}
+        for m, spec in enumerate(specs):
+            if spec.max_copy != limit:
                 continue
-            delta = a - mean
-            tot = n_tot + n
-            mean = mean + delta * n / tot
-            m2 = m2 + v * n + delta ** 2 * n_tot * n / tot
-            n_tot = tot
-        if n_tot == 0:
-            raise ValueError(f"model {m} has no training rows")
-        means[m] = mean
-        sd = np.sqrt(np.maximum(m2 / n_tot, 0.0))
-        scales[m] = np.where(sd > 0, sd, 1.0)
+            if not len(n_all):
+                raise ValueError(f"model {m} has no training rows")
+            n_tot, mean, m2 = float(n_all[0]), mean_all[0], m2_all[0]
+            j = row_of.get(spec.exclude) if spec.exclude is not None and fold_col else None
+            if j is not None:
+                n_rest = n_tot - n_f[j]
+                if n_rest > 0:
+                    mean_rest = (n_tot * mean - n_f[j] * mean_f[j]) / n_rest
+                    m2 = m2 - m2_f[j] - n_rest * n_f[j] / n_tot * (mean_rest - mean_f[j]) ** 2
+                    mean = mean_rest
+                n_tot = n_rest
+            if n_tot <= 0:
+                raise ValueError(f"model {m} has no training rows")
+            means[m] = mean
+            sd = np.sqrt(np.maximum(m2 / n_tot, 0.0))
+            scales[m] = np.where((sd > 0) & ~constant, sd, 1.0)
     return means, scales
 
 

@@ -82,3 +82,18 @@ def test_many_models_match_single_fits(spark, monkeypatch):
         assert together[k].intercept == pytest.approx(alone.intercept, abs=1e-7)
         assert np.allclose(together[k].coefficients, alone.coefficients, atol=1e-7)
         assert np.allclose(together[k].means, alone.means)
+
+
+def test_constant_column_gets_unit_scale_in_every_fold(spark):
+    """0.1 summed per fold need not average to exactly 0.1; the column is still constant."""
+    rng = np.random.default_rng(5)
+    n = 210
+    x = rng.normal(size=n)
+    y = (rng.random(n) < 1 / (1 + np.exp(-x))).astype(int)
+    pdf = pd.DataFrame({"x": x, "flat": 0.1, "label": y, "fold": np.arange(n) % 7})
+    specs = [ModelSpec(None)] + [ModelSpec(k) for k in range(7)]
+    models = fit_l1_batch(spark.createDataFrame(pdf), ["x", "flat"], specs, fold_col="fold")
+    for m in models:
+        assert m.scales[1] == 1.0
+        assert m.coefficients[1] == 0.0
+        assert m.scales[0] > 0.5
