@@ -27,10 +27,13 @@ def bag_assignments(df: DataFrame, key: str = "subject_id", row_key: str = "row_
     rank within a subject is computed by the distributed ranker, so a subject
     with a huge share of the rows is spread over many tasks.
     """
+    # Only the keys are sorted and stored by the ranker; the rank joins back by
+    # row key (unique per row), which the rows are usually partitioned by already.
     u = keyed_uniform(seed, "bag", row_key)
-    ranked = rank_within(df.withColumn("_u", u), [key], ["_u", row_key], name="_rank")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (ranked.join(counts, key)
+    keys = df.select(key, row_key).withColumn("_u", u)
+    ranked = rank_within(keys, [key], ["_u", row_key], name="_rank").select(row_key, "_rank")
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return (df.withColumn("_u", u).join(ranked, row_key).join(counts, key)
             .withColumn("bag_count", F.least(F.col("_rows"), F.lit(bags)).cast("int"))
             .withColumn("bag", (F.pmod(F.col("_rank") - 1, F.col("bag_count")) + 1).cast("int"))
             .drop("_u", "_rank", "_rows"))
