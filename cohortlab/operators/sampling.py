@@ -27,16 +27,26 @@ def bag_assignments(df: DataFrame, key: str = "subject_id", row_key: str = "row_
     rank within a subject is computed by the distributed ranker, so a subject
     with a huge share of the rows is spread over many tasks.
     """
-    # Only the keys are sorted and stored by the ranker; the rank joins back by
-    # row key (unique per row), which the rows are usually partitioned by already.
-    u = keyed_uniform(seed, "bag", row_key)
-    keys = df.select(key, row_key).withColumn("_u", u)
-    ranked = rank_within(keys, [key], ["_u", row_key], name="_rank").select(row_key, "_rank")
-    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (df.withColumn("_u", u).join(ranked, row_key).join(counts, key)
+    ranked = _random_rank(df, [key], row_key, seed, "bag")
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return (ranked.join(counts, key)
             .withColumn("bag_count", F.least(F.col("_rows"), F.lit(bags)).cast("int"))
             .withColumn("bag", (F.pmod(F.col("_rank") - 1, F.col("bag_count")) + 1).cast("int"))
-            .drop("_u", "_rank", "_rows"))
+            .drop("_rank", "_rows"))
+
+
+def _random_rank(df: DataFrame, groups: Sequence[str], row_key: str, seed: int,
+                 purpose: str) -> DataFrame:
+    """``df`` with ``_rank``: 1-based position within its group in a keyed random order.
+
+    Only the keys are sorted and stored by the ranker; the rank joins back by
+    the row key (unique per row), which the rows are usually partitioned by
+    already, so wide rows are neither sorted nor stored.
+    """
+    u = keyed_uniform(seed, purpose, row_key)
+    keys = df.select(*groups, row_key).withColumn("_u", u)
+    ranked = rank_within(keys, list(groups), ["_u", row_key], name="_rank")
+    return df.join(ranked.select(row_key, "_rank"), row_key)
 
 
 def bag_average(df: DataFrame, features: Sequence[str], key: str = "subject_id",
@@ -71,12 +81,11 @@ def subject_mean(df: DataFrame, features: Sequence[str], key: str = "subject_id"
 def holdout_rows(df: DataFrame, row_key: str = "row_id", test_size: float = 0.2,
                  seed: int = 42) -> DataFrame:
     """Add ``side``: exactly ceil(test_size * n) rows are 'test', chosen at random."""
-    u = keyed_uniform(seed, "holdout", row_key)
-    ranked = rank_within(df.withColumn("_u", u), [], ["_u", row_key], name="_rank")
+    ranked = _random_rank(df, [], row_key, seed, "holdout")
     n = df.count()
     n_test = _ceil_fraction(test_size, n)
     return (ranked.withColumn("side", F.when(F.col("_rank") <= n_test, "test").otherwise("train"))
-                  .drop("_u", "_rank"))
+                  .drop("_rank"))
 
 
 def holdout_subjects(df: DataFrame, key: str = "subject_id", test_size: float = 0.2,
@@ -93,10 +102,9 @@ def holdout_subjects(df: DataFrame, key: str = "subject_id", test_size: float =
 
 def kfold_rows(df: DataFrame, row_key: str = "row_id", k: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold`` 1..k: rows in seeded random order dealt round-robin (sizes differ by <= 1)."""
-    u = keyed_uniform(seed, "kfold", row_key)
-    ranked = rank_within(df.withColumn("_u", u), [], ["_u", row_key], name="_rank")
+    ranked = _random_rank(df, [], row_key, seed, "kfold")
     return (ranked.withColumn("fold", (F.pmod(F.col("_rank") - 1, F.lit(k)) + 1).cast("int"))
-                  .drop("_u", "_rank"))
+                  .drop("_rank"))
 
 
 def stratified_subject_folds(subjects: DataFrame, key: str = "subject_id",
