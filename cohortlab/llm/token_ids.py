@@ -14,19 +14,34 @@ from array import array
 
 # Unicode's White_Space characters.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WORDS = re.compile(f"[^{_SPACE}]+")
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 class _WordIds(dict):
-    """Maps a word to the bytes of its ids, asking the tokenizer for new words."""
+    """Maps a word to the bytes of its ids, asking the tokenizer for new words.
+
+    A stop or comma after letters is a token of its own in byte-pair vocabularies, and
+    some ignore the case of A-Z; such words are looked up in their plain form first.
+    """
 
     def __init__(self, tokenizer, longest: int):
         super().__init__()
         self._encode = tokenizer.encode
         self._longest = longest
+        self._plain_case = self._ids("A") == self._ids("a")
+        self.drops_space = self._ids("\n a ") == self._ids("a")
+
+    def _ids(self, word: str) -> bytes:
+        return array("I", self._encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("I", self._encode(word, add_special_tokens=False).ids).tobytes()
+        if word[-1] in ".," and word[:-1].lstrip(" ").isalnum():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif self._plain_case and word.isalpha() and "A" <= word[0] <= "Z":
+            ids = self[word[0].lower() + word[1:]]
+        else:
+            ids = self._ids(word)
         if len(word) <= self._longest:
             self[word] = ids
         return ids
@@ -47,13 +62,14 @@ class TextEncoder:
         tokenizer.encode_special_tokens = True
         self.vocabulary_size = tokenizer.get_vocab_size()
         self._known = _WordIds(tokenizer, longest=64)
+        self._split = (_WORDS if self._known.drops_space else _PIECES).findall
         self._max_words = max_words
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; null is the empty text."""
         if len(self._known) > self._max_words:
             self._known.clear()
-        return b"".join(map(self._known.__getitem__, _PIECES.findall(text or "")))
+        return b"".join(map(self._known.__getitem__, self._split(text or "")))
 
 
 @functools.lru_cache(maxsize=2)
