@@ -59,14 +59,20 @@ def _digest(shingles: np.ndarray) -> int:
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests, firsts = [], [], []
-        for s in shingle_sets(batch.column("text")):
-            sizes.append(len(s))
-            digests.append(_digest(s))
-            firsts.append(s[:prefix_size(len(s)) + _spare(len(s))].view(np.int64) if len(s) else [])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
-             pa.array(firsts, pa.list_(pa.int64()))], names=["doc_id", "n", "class", "firsts"])
+        sets = [(len(s), _digest(s)) for s in shingle_sets(batch.column("text"))]
+        sizes, digests = zip(*sets) if sets else [[]] * 2
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()),
+                                          pa.array(digests, pa.int64())], names=["doc_id", "n", "class"])
+
+
+def _firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest hashes of each set, some more than could all be unshared."""
+    for batch in batches:
+        found = [s[:prefix_size(len(s)) + _spare(len(s))] if len(s) else s for s in shingle_sets(batch.column("text"))]
+        row = np.repeat(np.arange(len(found)), [len(s) for s in found])
+        shingles = np.concatenate(found) if found else np.zeros(0, np.uint64)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row, pa.int64())),
+                                          pa.array(shingles.view(np.int64))], names=["doc_id", "shingle"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,18 +230,19 @@ def group_similar(documents: DataFrame) -> DataFrame:
     """
     scratch = Scratch(documents.sparkSession, "ngram-join")
     doc_type = documents.schema["doc_id"].dataType.simpleString()
-    summaries = documents.select("doc_id", "text").mapInArrow(
-        _summaries, f"doc_id {doc_type}, n bigint, class bigint, firsts array<bigint>")
-    summaries = scratch.store(summaries, "summaries")
-    classes = summaries.filter("n > 0").groupBy("class").agg(
-        F.min("doc_id").alias("first"), F.count("n").alias("copies"), F.min("n").alias("n"))
-    firsts = summaries.select("class", F.explode("firsts").alias("shingle"))
-    shared = (firsts.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-              .filter("low < high").select("shingle"))
-    hits = firsts.join(shared, "shingle").groupBy("class").agg(F.count("shingle").alias("hits"))
-    # Of the smallest hashes, at most as many are unshared as of the whole set.
-    possible = scratch.store(classes.join(hits, "class").filter(
-        F.col("hits") >= F.col("copies") * (1 + F.floor(F.col("n") / 10))).select("class", "first"), "possible")
+    summaries = scratch.store(documents.select("doc_id", "text").mapInArrow(
+        _summaries, f"doc_id {doc_type}, n bigint, class bigint"), "summaries")
+    classes = summaries.filter("n > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("n").alias("copies"))
+    firsts = documents.select("doc_id", "text").mapInArrow(_firsts, f"doc_id {doc_type}, shingle bigint")
+    repeated = firsts.groupBy("shingle").agg(F.count("shingle").alias("uses")).filter("uses > 1")
+    hits = firsts.join(repeated, "shingle").groupBy(F.col("doc_id").alias("hit_id"), "uses").agg(
+        F.count("shingle").alias("hits"))
+    # A shingle with more uses than its class has copies lies in another class too.  Of
+    # the smallest hashes, at most as many are unshared as of the whole set.
+    possible = scratch.store(
+        hits.join(summaries, F.col("hit_id").eqNullSafe(F.col("doc_id"))).join(classes, "class")
+        .filter("uses > copies").groupBy("class", "first", "n", "doc_id").agg(F.sum("hits").alias("hits"))
+        .filter(F.col("hits") >= 1 + F.floor(F.col("n") / 10)).select("class", "first").distinct(), "possible")
     texts = documents.select("doc_id", "text").join(possible, F.col("doc_id").eqNullSafe(F.col("first")))
     sets = (texts.select("text").mapInArrow(_full_sets, "class bigint, shingles array<bigint>")
             .join(possible.select("class"), "class", "left_semi").dropDuplicates(["class"]))
