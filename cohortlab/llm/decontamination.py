@@ -18,6 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 
 from cohortlab.llm.words import SHINGLE_WORDS, shingle_hashes, text_chunks, word_hashes
 from cohortlab.sources.tables import read_table
@@ -120,7 +121,7 @@ class ItemIndex:
 
 def _find(documents: DataFrame, item_type, index: ItemIndex) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(index)
-    item_arrow = pa.array(index.item_ids).type
+    item_arrow = to_arrow_type(item_type)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value

@@ -105,7 +105,9 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     for row in a:
         own = np.unpackbits(row).astype(np.float32)
         size = own.sum()
+        # Overlap that unrelated filters reach, even the best of several.
         chance = size * size_b / FILTER_BITS
+        chance += 2 * np.sqrt(chance)
         most = np.minimum(size, size_b)
         best = ((other @ own - chance) / np.maximum(most - chance, 1)).max()
         shared += size * min(1.0, max(0.0, float(best)))

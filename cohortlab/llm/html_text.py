@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortlab.sources.tables import read_table
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("head script style template noscript iframe object audio video canvas svg datalist".split())
+_UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg datalist".split())
 _IN_HEAD = frozenset("base link meta title script style template noscript".split())
 # Blocks with an empty line around them, and blocks on lines of their own.
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure ul ol dl table".split())
@@ -210,7 +210,7 @@ class _Page(HTMLParser):
             parent.count += 1
         if text := item.flow.result():
             parent.flow.split(1)
-            parent.flow.put(marker + text.replace("\n", "\n" + " " * len(marker)))
+            parent.flow.put(marker + re.sub(r"\n(?!\n)", "\n" + " " * len(marker), text))
 
     def text(self) -> str:
         self.close()
