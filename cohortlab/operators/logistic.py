@@ -511,7 +511,7 @@ UNIVARIATE_SCHEMA = T.StructType([
 
 
 def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label",
-                     max_iter: int = 50, tol: float = 1e-10) -> DataFrame:
+                     max_iter: int = 100, tol: float = 1e-10) -> DataFrame:
     """One unpenalized logistic fit of ``label`` on each feature, rows where it is finite.
 
     status 'degenerate' when no rows remain or the feature is constant there;
@@ -550,6 +550,7 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
             continue
         ybar = n1 / n
         live[i] = [math.log(ybar / (1 - ybar)), 0.0]
+    taken: dict[int, tuple[float, float, float]] = {}
     for _ in range(max_iter):
         if not live:
             break
@@ -560,12 +561,19 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
         run = _univariate_pass([features[i] for i in order], label, coef, centre, scales)
         sums = (df.mapInArrow(run, _PASS_SCHEMA).groupBy("m", "i")
                   .agg(F.sum("v").alias("v")).collect())
-        acc = np.zeros((len(order), 5))
+        acc = np.zeros((len(order), 6))
         for r in sums:
             acc[r["m"], r["i"]] = r["v"]
         for a, i in enumerate(order):
             b0, b1 = live[i]
-            g0, g1, h0, h1, h2 = (float(v) for v in acc[a])
+            g0, g1, h0, h1, h2, loss = (float(v) for v in acc[a])
+            if i in taken:
+                # A step that made the fit worse was too long: go back half of it.
+                best, s0, s1 = taken[i]
+                if not loss <= best + 1e-10 * abs(best):
+                    live[i] = [b0 - s0 / 2, b1 - s1 / 2]
+                    taken[i] = (best, s0 / 2, s1 / 2)
+                    continue
             det = h0 * h2 - h1 * h1
             if not det > 0 or not math.isfinite(det):
                 result[features[i]] = (features[i], None, None, None, None, None, "failed")
@@ -573,8 +581,12 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
                 continue
             d0 = (h2 * g0 - h1 * g1) / det
             d1 = (h0 * g1 - h1 * g0) / det
-            live[i] = [b0 + d0, b1 + d1]
-            if max(abs(d0), abs(d1)) < tol:
+            # Centre by the weighted mean: few far values would cancel the determinant.
+            shift = h1 / h0
+            stats[f"m{i}"] += shift * spread[i]
+            live[i] = [b0 + d0 + (b1 + d1) * shift, b1 + d1]
+            taken[i] = (loss, d0 + d1 * shift, d1)
+            if max(abs(d0), abs(d1)) < tol * max(1.0, abs(b0), abs(b1)):
                 _finish(result, features[i], int(stats[f"n{i}"]), spread[i], live.pop(i), h0, det)
     for i in list(live):
         result[features[i]] = (features[i], None, None, None, None, None, "failed")
@@ -656,10 +668,10 @@ def _univariate_stats(df: DataFrame, features: Sequence[str], label: str) -> dic
 
 def _univariate_pass(names: Sequence[str], label: str, coef: np.ndarray, centre: np.ndarray,
                      spread: np.ndarray):
-    """Arrow pass: the five Newton sums of every feature still iterating."""
+    """Arrow pass: the five Newton sums and the loss of every feature still iterating."""
 
     def run(batches):
-        acc = np.zeros((len(names), 5))
+        acc = np.zeros((len(names), 6))
         for rb in batches:
             if rb.num_rows == 0:
                 continue
@@ -668,13 +680,15 @@ def _univariate_pass(names: Sequence[str], label: str, coef: np.ndarray, centre:
                 x = rb.column(name).to_numpy(zero_copy_only=False).astype(float)
                 ok = np.isfinite(x) & np.isfinite(y)
                 xs = (x[ok] - centre[a]) / spread[a]
-                m = 0.5 * (1.0 + np.tanh(0.5 * (coef[a, 0] + coef[a, 1] * xs)))
+                eta = coef[a, 0] + coef[a, 1] * xs
+                m = 0.5 * (1.0 + np.tanh(0.5 * eta))
                 w = m * (1.0 - m)
                 r = y[ok] - m
-                acc[a] += [r.sum(), (r * xs).sum(), w.sum(), (w * xs).sum(), (w * xs * xs).sum()]
+                loss = np.logaddexp(0.0, eta) - y[ok] * eta
+                acc[a] += [r.sum(), (r * xs).sum(), w.sum(), (w * xs).sum(), (w * xs * xs).sum(), loss.sum()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(np.arange(len(names), dtype=np.int32), 5)),
-             pa.array(np.tile(np.arange(5, dtype=np.int32), len(names))),
+            [pa.array(np.repeat(np.arange(len(names), dtype=np.int32), 6)),
+             pa.array(np.tile(np.arange(6, dtype=np.int32), len(names))),
              pa.array(acc.ravel())], names=["m", "i", "v"])
 
     return run

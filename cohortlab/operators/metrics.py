@@ -219,15 +219,17 @@ def classification_metrics(df: DataFrame, label: str = "label", prediction: str
 
 
 def metric_summary(metrics: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Mean, population deviation and count of each metric over rows where it is defined."""
+    """Mean, population deviation and count of each metric over rows where it is defined.
+
+    A metric that no row defines has a count of 0 and no mean.
+    """
     pairs = [F.struct(F.lit(n).alias("metric"), col(n).cast("double").alias("value"))
              for n in names]
     long = metrics.select(*by, F.explode(F.array(*pairs)).alias("_m")).select(
-        *by, "_m.metric", "_m.value")
-    return (long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-                .groupBy(*by, "metric")
+        *by, "_m.metric", F.when(~F.isnan("_m.value"), F.col("_m.value")).alias("value"))
+    return (long.groupBy(*by, "metric")
                 .agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"),
-                     F.count(F.lit(1)).alias("count")))
+                     F.count("value").alias("count")))
 
 
 def best_by(metrics: DataFrame, by: str, key: str = "fold") -> DataFrame:

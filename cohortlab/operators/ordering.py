@@ -146,7 +146,11 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[str
                      *[F.sum(c).over(w).alias(f"_o_{c}") for c in value_cols])
              .where(F.col("_earlier") > 0)
              .drop("_earlier"))
-    joined = local.join(F.broadcast(carry), [PID, *group_cols], "left")
+    # NULL is a group like any other.
+    keys = [PID, *group_cols]
+    carry = carry.withColumnsRenamed({k: f"_c_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys]
+    joined = local.join(F.broadcast(carry), same, "left")
     result = joined.withColumns({
         f"{prefix}{k}": F.col(lc) + F.coalesce(F.col(f"_o_{vc}"), F.lit(0.0))
         for k, lc, vc in zip(values, local_cols, value_cols)})

@@ -78,18 +78,22 @@ class Scaling:
 def fit_scaling(df: DataFrame, features: Sequence[str]) -> Scaling:
     """Means and population deviations over finite values, one aggregate pass.
 
-    A zero or undefined deviation counts as 1, so a constant column maps to 0.
+    A constant column has scale 1 and so maps to 0, also when its gaps were filled
+    with a mean that rounding moved off the constant.
     """
     aggs = []
     for i, f in enumerate(features):
         v = finite_or_null(col(f))
-        aggs += [F.avg(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}")]
+        aggs += [F.avg(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}"),
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     row = df.agg(*aggs).first()
     means, scales = [], []
     for i in range(len(features)):
         m, s = row[f"m{i}"], row[f"s{i}"]
         means.append(m)
-        scales.append(s if s is not None and s > 0 else 1.0)
+        low, high = row[f"lo{i}"], row[f"hi{i}"]
+        varies = s is not None and high - low > 1e-12 * max(abs(low), abs(high))
+        scales.append(s if varies and s > 0 else 1.0)
     return Scaling(tuple(features), tuple(means), tuple(scales))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from cohortlab.functions.columns import col, long_form, parse_decimal
 from cohortlab.operators import cohort, prepare, profile, sampling
 from cohortlab.plans import inputs
-from cohortlab.session import result_path, run_path
+from cohortlab.session import write_result, run_path
 from cohortlab.sources import tables
 
 # Columns of the region table that a cleaning job may list as unwanted.
@@ -221,9 +221,7 @@ def bagged_cohort(spark: SparkSession, data_dir: str, bags: int = 8, seed: int =
     bagged = bagged.select("subject_id", "label", "bag", "rows", *[col(f) for f in features])
     if not write:
         return bagged
-    path = result_path(spark, "bagged_cohort")
-    bagged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_result(bagged, "bagged_cohort")
 
 
 def build_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,12 @@ from cohortlab.operators import cohort, factors, metrics, profile, sampling, scr
 from cohortlab.operators.validation import cross_validate, fit_one
 from cohortlab.operators.logistic import score
 from cohortlab.plans import inputs
-from cohortlab.session import result_path
+from cohortlab.session import write_result
 from cohortlab.sources import tables
 
 FACTOR_COLUMNS = ("factor_1", "factor_2", "factor_3", "factor_4")
 
 
-def _write(df: DataFrame, spark: SparkSession, name: str) -> None:
-    df.write.mode("overwrite").parquet(result_path(spark, name))
-
-
 def _distinct_obs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.distinct_rows(inputs.observations(spark, data_dir))
 
@@ -89,8 +85,8 @@ def project_external_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     feats, L = factors.loadings_matrix(loadings, FACTOR_COLUMNS)
     present = [j for j, f in enumerate(feats) if f in external.columns]
     missing = [f for f in feats if f not in external.columns]
-    spark.createDataFrame([(f,) for f in missing], "feature string").write.mode("overwrite") \
-        .parquet(result_path(spark, "external_missing_loading_features"))
+    write_result(spark.createDataFrame([(f,) for f in missing], "feature string"),
+                 "external_missing_loading_features")
     sub = [feats[j] for j in present]
     n, means, sds, R = screening.correlation_summary(_distinct_obs(spark, data_dir), sub)
     model = factors.given_loadings(sub, L[present], R, means, sds)
@@ -133,7 +129,7 @@ def factors_unrotated(spark: SparkSession, data_dir: str) -> DataFrame:
     obs, model = _fit(spark, data_dir, "ml", None)
     complete = screening.complete_rows(obs, model.features)
     scores = factors.factor_scores(complete, model, weights=factors.posterior_weights(model))
-    _write(scores, spark, "unrotated_factor_scores")
+    write_result(scores, "unrotated_factor_scores")
     return factors.loadings_table(spark, model)
 
 
@@ -187,7 +183,7 @@ def evaluate_factors(spark: SparkSession, data_dir: str, threshold: float = 0.25
     and the external cohort; the loadings are written as ``evaluate_factors_loadings``.
     """
     model, internal, projected, names = _factor_cohort(spark, data_dir, threshold)
-    _write(factors.loadings_table(spark, model), spark, "evaluate_factors_loadings")
+    write_result(factors.loadings_table(spark, model), "evaluate_factors_loadings")
     folded = sampling.kfold_stratified_subjects(internal, k=k, seed=seed)
     cv = cross_validate(folded, names, "fold")
     auc = metrics.roc_auc(cv.predictions, by=["fold"]).select("fold", "auc")

@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.plans import inputs
-from cohortlab.session import result_path
+from cohortlab.session import run_path, write_result
+from cohortlab.sources.results import write_csv
 from cohortlab.sources import clinical_xml, tables, uploads
 
 
 def ingest_subject_files(spark: SparkSession, data_dir: str, suffix: str = "_HE.csv") -> DataFrame:
     """Stack the latest version of each per-subject CSV upload into one long table.
 
-    The table is written as ``subject_file_rows``; a rerun overwrites it with the
-    same rows, so a restart never duplicates anything.
+    The table is written as ``subject_file_rows``, each run in a folder of its own, so
+    a restart never duplicates anything.
     """
     listing = spark.read.schema(uploads.LISTING_SCHEMA).parquet(
         tables.table_path(data_dir, tables.OBSERVATION_FILES))
     rows = uploads.subject_rows(uploads.latest_versions(listing), suffix)
-    path = result_path(spark, "subject_file_rows")
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_result(rows, "subject_file_rows")
 
 
 def convert_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +31,7 @@ def convert_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = inputs.read(spark, data_dir, tables.OBSERVATION_FILES)
     csvs = uploads.latest_versions(listing.where(F.col("file_name").endswith(".csv")))
     values = uploads.csv_values(csvs)
-    path = result_path(spark, "csv_folder_values")
-    values.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_result(values, "csv_folder_values")
 
 
 def extract_clinical_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +41,9 @@ def extract_clinical_records(spark: SparkSession, data_dir: str) -> DataFrame:
     with their paths to ``clinical_records_rejected``.
     """
     files = inputs.read(spark, data_dir, tables.CLINICAL_RECORDS)
-    staged = result_path(spark, "clinical_records_parsed")
-    clinical_xml.parse_records(files).write.mode("overwrite").parquet(staged)
-    parsed = spark.read.parquet(staged)
+    parsed = write_result(clinical_xml.parse_records(files), "clinical_records_parsed")
     records = parsed.where(~F.col("rejected")).select("file_path", "record",
                                                       *clinical_xml.RECORD_FIELDS)
-    records.write.mode("overwrite").option("header", True).csv(
-        result_path(spark, "clinical_records_csv"))
-    parsed.where(F.col("rejected")).select("file_path", "reason").write.mode("overwrite") \
-        .parquet(result_path(spark, "clinical_records_rejected"))
+    write_csv(records, run_path(spark, "clinical_records_csv"))
+    write_result(parsed.where(F.col("rejected")).select("file_path", "reason"), "clinical_records_rejected")
     return records

@@ -12,7 +12,7 @@ from cohortlab.operators import cohort, profile, sampling, screening
 from cohortlab.operators.logistic import univariate_logit
 from cohortlab.plans import inputs
 from cohortlab.plans.cohort_jobs import bagged_cohort
-from cohortlab.session import result_path
+from cohortlab.session import write_result
 from cohortlab.sources import tables
 
 
@@ -93,11 +93,9 @@ def significance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = screening.rank_ascending(fits, "p_value").select(
         "feature", "n", "coefficient", "odds_ratio", "z", "p_value", "status", "rank")
     shape = profile.table_profile(rows).select("rows", "columns").limit(1)
-    shape.write.mode("overwrite").parquet(result_path(spark, "significance_input_profile"))
-    profile.top_missing(profile.missing_profile(rows, features), 10).write.mode("overwrite") \
-        .parquet(result_path(spark, "significance_top_missing"))
-    report.write.mode("overwrite").parquet(result_path(spark, "significance_report"))
-    return spark.read.parquet(result_path(spark, "significance_report"))
+    write_result(shape, "significance_input_profile")
+    write_result(profile.top_missing(profile.missing_profile(rows, features), 10), "significance_top_missing")
+    return write_result(report, "significance_report")
 
 
 def screen_significance(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
@@ -112,7 +110,7 @@ def screen_two_stage(spark: SparkSession, data_dir: str, alpha: float = 0.05,
                      threshold: float = 0.2) -> DataFrame:
     """Features passing the significance screen and then the correlation screen.
 
-    The survivors are written as ``two_stage_features``.
+    The survivors, of which there may be none, are written as ``two_stage_features``.
     """
     rows = inputs.labelled(spark, data_dir)
     features = inputs.features_of(rows)
@@ -121,12 +119,12 @@ def screen_two_stage(spark: SparkSession, data_dir: str, alpha: float = 0.05,
         (F.col("status") == "ok") & (F.col("p_value") < F.lit(alpha))).select("feature").collect()]
     corr = screening.label_correlations(rows, significant, "label") if significant else None
     if corr is None:
-        return fits.where(F.lit(False)).select("feature", "p_value", F.lit(None).cast("double").alias("r"))
+        return write_result(fits.where(F.lit(False)).select(
+            "feature", "p_value", F.lit(None).cast("double").alias("r")), "two_stage_features")
     out = (fits.select("feature", "p_value")
                .join(corr.where(F.abs(F.col("r")) > F.lit(threshold)).select("feature", "r"),
                      "feature"))
-    out.write.mode("overwrite").parquet(result_path(spark, "two_stage_features"))
-    return spark.read.parquet(result_path(spark, "two_stage_features"))
+    return write_result(out, "two_stage_features")
 
 
 def univariate_logit_all(spark: SparkSession, data_dir: str) -> DataFrame:

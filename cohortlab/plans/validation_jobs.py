@@ -18,11 +18,7 @@ from cohortlab.operators.logistic import LogisticModel, weights_table
 from cohortlab.operators.prepare import all_finite
 from cohortlab.operators.validation import Augmentation, cross_validate, fit_one
 from cohortlab.plans import inputs
-from cohortlab.session import materialize, result_path
-
-
-def _write(df: DataFrame, spark: SparkSession, name: str) -> None:
-    df.write.mode("overwrite").parquet(result_path(spark, name))
+from cohortlab.session import materialize, write_result
 
 
 def screened_rows(spark: SparkSession, data_dir: str, threshold: float):
@@ -46,8 +42,7 @@ def fit_l1_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = inputs.labelled(spark, data_dir).where(all_finite(features))
     model = fit_one(rows, features)
     table = weights_table(spark, model)
-    _write(table, spark, "l1_model_weights")
-    return spark.read.parquet(result_path(spark, "l1_model_weights"))
+    return write_result(table, "l1_model_weights")
 
 
 def cross_validate_fixed_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +105,7 @@ def theme_report(spark: SparkSession, data_dir: str, threshold: float = 0.2) ->
     imputed = prepare.impute_mean(rows, kept)
     model = fit_one(imputed, kept)
     report = feature_report(spark, stats.select("feature", "r"), model)
-    _write(report, spark, "feature_report")
-    return spark.read.parquet(result_path(spark, "feature_report"))
+    return write_result(report, "feature_report")
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str, threshold: float = 0.2,
@@ -128,10 +122,10 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, threshold: float = 0.2,
     cv = cross_validate(split, kept, "fold")
     model = cv.models.get(1)
     test = cv.predictions.where(F.col("fold") == 1)
-    _write(metrics.roc_curve(test), spark, "holdout_roc")
+    write_result(metrics.roc_curve(test), "holdout_roc")
     corr = screening.label_correlations(inputs.labelled(spark, data_dir), kept, "label")
     if model is not None:
-        _write(feature_report(spark, corr, model), spark, "holdout_feature_report")
+        write_result(feature_report(spark, corr, model), "holdout_feature_report")
     auc = metrics.roc_auc(test).select(F.lit("auc").alias("metric"), F.col("auc").alias("value"))
     acc = metrics.classification_metrics(test).select(F.lit("accuracy").alias("metric"),
                                                       F.col("accuracy").alias("value"))
@@ -149,19 +143,18 @@ def _fold_report(spark: SparkSession, predictions: DataFrame, models: dict, best
     if bootstrap:
         ci = metrics.auc_bootstrap_ci(predictions, by=["fold"]).select("fold", "ci_lower", "ci_upper")
         per = per.join(ci, "fold", "left")
-    _write(per, spark, f"{prefix}_fold_metrics")
-    per = spark.read.parquet(result_path(spark, f"{prefix}_fold_metrics"))
+    per = write_result(per, f"{prefix}_fold_metrics")
     names = ["auc", "accuracy"] + (["ci_lower", "ci_upper"] if bootstrap else [])
-    _write(metrics.metric_summary(per, names), spark, f"{prefix}_summary")
+    write_result(metrics.metric_summary(per, names), f"{prefix}_summary")
     best = metrics.best_by(per, best_by, "fold").select("fold").first()
     if best is not None:
         fold = best["fold"]
         chosen = predictions.where(F.col("fold") == fold)
-        _write(metrics.roc_curve(chosen), spark, f"{prefix}_best_roc")
-        _write(per.where(F.col("fold") == fold).select("fold", "tn", "fp", "fn", "tp"),
-               spark, f"{prefix}_best_confusion")
+        write_result(metrics.roc_curve(chosen), f"{prefix}_best_roc")
+        write_result(per.where(F.col("fold") == fold).select("fold", "tn", "fp", "fn", "tp"),
+               f"{prefix}_best_confusion")
         if fold in models:
-            _write(weights_table(spark, models[fold]), spark, f"{prefix}_best_weights")
+            write_result(weights_table(spark, models[fold]), f"{prefix}_best_weights")
     return per
 
 
@@ -223,7 +216,7 @@ def evaluate_leave_one_out(spark: SparkSession, data_dir: str, threshold: float
     folded = complete.withColumn("fold", F.col("subject_id"))
     cv = cross_validate(folded, kept, "fold", keep=(), skip_one_class=True)
     pooled = cv.predictions
-    _write(metrics.roc_curve(pooled), spark, "leave_one_out_roc")
+    write_result(metrics.roc_curve(pooled), "leave_one_out_roc")
     auc = metrics.roc_auc(pooled).select("auc")
     counts = pooled.agg(F.countDistinct("fold").alias("folds"), F.count(F.lit(1)).alias("rows"))
     return counts.withColumn("_j", F.lit(0)).join(auc.withColumn("_j", F.lit(0)), "_j").select(

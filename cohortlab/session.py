@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RESULTS_CONF = "cohortlab.results.dir"
 
@@ -59,16 +59,21 @@ def results_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark) + "/cohortlab-results"
 
 
-def result_path(spark: SparkSession, name: str) -> str:
-    """Path of one named result table."""
-    return f"{results_dir(spark)}/{name}"
-
-
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the results folder for one run's state."""
     return f"{results_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def write_result(df: DataFrame, name: str) -> DataFrame:
+    """Write a named result table into a fresh folder and return it as stored.
+
+    Each run has a folder of its own, so tables that earlier runs returned stay readable.
+    """
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Write a DataFrame to the shared checkpoint folder and cut its lineage.
 

@@ -33,5 +33,6 @@ def read_results(spark: SparkSession, path: str, name: str,
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row and no index column."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """CSV with a header row and no index column; text keeps its outer spaces."""
+    df.write.mode("overwrite").options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)

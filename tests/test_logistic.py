@@ -97,3 +97,24 @@ def test_constant_column_gets_unit_scale_in_every_fold(spark):
         assert m.scales[1] == 1.0
         assert m.coefficients[1] == 0.0
         assert m.scales[0] > 0.5
+
+
+def test_overlapping_classes_with_heavy_tails_are_fitted(spark):
+    """A few far values neither stop the fit nor hide the optimum, where the gradient is zero."""
+    rng = np.random.default_rng(5)
+    columns, y = {}, (np.arange(60) % 2).astype(int)
+    for k in range(40):
+        columns[f"f{k}"] = rng.standard_t(1, 60) ** 3 + 0.5 * y
+    frame = pd.DataFrame(columns | {"label": y})
+    found = {r.feature: r for r in univariate_logit(spark.createDataFrame(frame), list(columns)).collect()}
+    for name, x in columns.items():
+        if x[y == 0].max() > x[y == 1].min() and x[y == 1].max() > x[y == 0].min():
+            assert found[name].status == "ok", name
+            z = (x - x.mean()) / np.ptp(x)
+            slope = found[name].coefficient * np.ptp(x)
+            low, high = -10 - 2 * abs(slope), 10 + 2 * abs(slope)
+            for _ in range(200):  # the intercept that balances the classes
+                mid = (low + high) / 2
+                m = 0.5 * (1 + np.tanh((mid + slope * z) / 2))
+                low, high = (mid, high) if m.sum() < y.sum() else (low, mid)
+            assert abs(((y - m) * z).sum()) < 1e-5
