@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import col, require_columns
 
 
+# Parts into which the rows of each subject are cut for the join with its label.
+SHARES = 32
+
+
 def distinct_rows(df: DataFrame, key: str = "row_id") -> DataFrame:
     """One row per key; copies of a row (same key) count once."""
     return df.dropDuplicates([key])
@@ -62,10 +66,18 @@ def subject_labels(subjects: DataFrame, key: str = "subject_id", label: str = "l
 def labelled_rows(observations: DataFrame, subjects: DataFrame, key: str = "subject_id",
                   label: str = "label", row_key: str = "row_id",
                   attributes: Sequence[str] = ()) -> DataFrame:
-    """Distinct observations of subjects with a known label, with that label attached."""
+    """Distinct observations of subjects with a known label, with that label attached.
+
+    Each subject's label is given to SHARES shares of its rows.  A shuffled join then
+    spreads a subject with very many rows over as many tasks, and a later aggregation by
+    subject combines rows before its own shuffle.
+    """
+    share = F.pmod(F.hash(col(row_key)), F.lit(SHARES))
     labels = subject_labels(subjects, key, label, attributes=attributes)
-    labels = labels.where(col(label).isNotNull()).select(key, label, *attributes)
-    return distinct_rows(observations, row_key).join(labels, key, "inner")
+    labels = labels.where(col(label).isNotNull()).select(
+        key, label, *attributes, F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"))
+    return (distinct_rows(observations, row_key).withColumn("_share", share)
+            .join(labels, [key, "_share"], "inner").drop("_share"))
 
 
 def attach_labels(observations: DataFrame, subjects: DataFrame, key: str = "subject_id",

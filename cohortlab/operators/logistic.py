@@ -46,8 +46,8 @@ from cohortlab.session import materialize
 
 INTERCEPT = "Intercept"
 
-# Numbers per fitting pass (models x (1 + q + q(q+1)/2)), about 128 MB of doubles.
-MOMENT_BUDGET = 16_000_000
+# Numbers per fitting pass (models x (1 + q + q(q+1)/2)), about 32 MB of doubles.
+MOMENT_BUDGET = 4_000_000
 
 
 # ---------------------------------------------------------------------------
@@ -308,7 +308,7 @@ def fit_l1_batch(rows: DataFrame, features: Sequence[str], specs: Sequence[Model
     safe = [f"_x{i}" for i in range(p)]
     data = rows.select(*[col(f).cast("double").alias(s) for f, s in zip(features, safe)],
                        *[col(n) for n in need])
-    if scale:
+    if scale and features:
         means, scales = _training_scaling(data, safe, specs, fold_col, copy_col)
     else:
         means, scales = np.zeros((len(specs), p)), np.ones((len(specs), p))
@@ -340,11 +340,10 @@ def fit_l1_batch(rows: DataFrame, features: Sequence[str], specs: Sequence[Model
                            means[active], scales[active], thetas)
         sums = (data.mapInArrow(run, _PASS_SCHEMA)
                     .groupBy("m", "i").agg(F.sum("v").alias("v"))
-                    .collect())
+                    .toArrow())
         size = 1 + q + len(iu[0])
         flat = np.zeros((len(active), size))
-        for r in sums:
-            flat[r["m"], r["i"]] = r["v"]
+        flat[sums["m"].to_numpy(), sums["i"].to_numpy()] = sums["v"].to_numpy()
         grads = flat[:, 1:1 + q]
         hess = np.zeros((len(active), q, q))
         hess[:, iu[0], iu[1]] = flat[:, 1 + q:]
@@ -485,7 +484,7 @@ def score_by_model(df: DataFrame, features: Sequence[str], table: DataFrame, key
     The model table holds one row per model, bounded by the number of folds, and
     is broadcast; the dot product runs as array functions inside the scan.
     """
-    x = F.array(*[col(f).cast("double") for f in features])
+    x = F.array(*[col(f).cast("double") for f in features]).cast("array<double>")
     joined = df.join(F.broadcast(table), key)
     eta = F.col("_b") + F.aggregate(F.zip_with(x, F.col("_w"), lambda a, b: a * b),
                                     F.lit(0.0), lambda acc, v: acc + v)

@@ -81,6 +81,8 @@ def fit_scaling(df: DataFrame, features: Sequence[str]) -> Scaling:
     A constant column has scale 1 and so maps to 0, also when its gaps were filled
     with a mean that rounding moved off the constant.
     """
+    if not features:
+        return Scaling((), (), ())
     aggs = []
     for i, f in enumerate(features):
         v = finite_or_null(col(f))

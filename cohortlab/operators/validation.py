@@ -1,9 +1,9 @@
 """Cross-validation of L1 logistic models over fold assignments.
 
-All folds' models are fitted together by :func:`fit_l1_batch` (one scan per
-Newton step for all folds).  Held-out rows are then scored by their own fold's
-model through a broadcast table with one row per fold (bounded by the number of
-folds), so scoring is a single projection of the table.
+Folds are numbered in a Spark table and taken in blocks of FOLD_BLOCK.  A block's models
+are fitted together by :func:`fit_l1_batch` (one scan per Newton step for all of them);
+held-out rows are then scored by their own fold's model through a broadcast table of that
+block's models.  Any number of folds works, and the driver holds one block at a time.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from pyspark.sql import types as T
 from cohortlab.functions.columns import col
 from cohortlab.operators.logistic import (LogisticModel, ModelSpec, fit_l1_batch, models_table,
                                           score_by_model)
+from cohortlab.operators.ordering import rank_within
 from cohortlab.operators.sampling import augment_gaussian
-from cohortlab.session import materialize
+from cohortlab.session import materialize, run_path
 
 FOLD_CODE = "_fold_code"
-MAX_FOLDS = 20000
-WARM_START_FOLDS = 8
+FOLD_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -39,78 +39,71 @@ class Augmentation:
 @dataclass
 class CrossValidation:
     predictions: DataFrame           # held-out rows: keys, fold, label, probability, prediction
-    models: dict                     # fold key -> LogisticModel
-    folds: list                      # fold keys in code order
+    models: dict                     # fold key -> LogisticModel; empty with keep_models=False
 
 
-def fold_codes(df: DataFrame, fold: str, max_folds: int = MAX_FOLDS) -> tuple[DataFrame, list]:
-    """Map fold keys to integer codes 0..K-1 through a small broadcast table.
+def fold_codes(rows: DataFrame, fold: str, label: str, skip_one_class: bool = False) -> DataFrame:
+    """(fold, code): the fold keys numbered 0, 1, ... in order.
 
-    Fold keys reach the driver; their number is bounded by ``max_folds``.
+    With ``skip_one_class``, folds whose training side lacks a label get no number.
     """
-    keys = [r[0] for r in df.select(fold).distinct().orderBy(fold).limit(max_folds + 1).collect()]
-    if len(keys) > max_folds:
-        raise ValueError(f"more than {max_folds} folds; raise max_folds deliberately")
-    key_type = df.schema[fold].dataType
-    table = df.sparkSession.createDataFrame(
-        [(k, i) for i, k in enumerate(keys)],
-        T.StructType([T.StructField(fold, key_type), T.StructField(FOLD_CODE, T.IntegerType())]))
-    return df.join(F.broadcast(table), fold), keys
+    folds = rows.groupBy(fold).agg(F.count_if(col(label) == 1).alias("pos"),
+                                   F.count_if(col(label) == 0).alias("neg"))
+    if skip_one_class:
+        total = rows.agg(F.count_if(col(label) == 1).alias("pos"),
+                         F.count_if(col(label) == 0).alias("neg")).first()
+        folds = folds.where((F.col("pos") < total["pos"]) & (F.col("neg") < total["neg"]))
+    ranked = rank_within(folds.select(fold), [], [fold], name="_rank")
+    return ranked.select(fold, (F.col("_rank") - 1).cast("int").alias(FOLD_CODE))
 
 
 def cross_validate(rows: DataFrame, features: Sequence[str], fold: str = "fold",
                    label: str = "label", row_key: str = "row_id",
                    augment: Augmentation | None = None, c: float = 1.0,
-                   keep: Sequence[str] = ("subject_id",),
-                   skip_one_class: bool = False) -> CrossValidation:
+                   keep: Sequence[str] = ("subject_id",), skip_one_class: bool = False,
+                   keep_models: bool = True) -> CrossValidation:
     """Fit one model per fold on the other folds' rows and score the fold's rows.
 
-    ``rows`` must have every feature finite.  With ``augment``, training rows
-    get noise copies (test rows too when side='both').  With
-    ``skip_one_class``, folds whose training side lacks a label are skipped.
+    ``rows`` must have every feature finite; without features the models have an
+    intercept only.  With ``augment``, training rows get noise copies (test rows too when
+    side='both').  With ``skip_one_class``, folds whose training side lacks a label are
+    skipped.  ``keep_models=False`` suits very many folds: only predictions are kept.
     """
     features = list(features)
-    coded, keys = fold_codes(rows, fold)
+    spark = rows.sparkSession
+    codes = fold_codes(rows, fold, label, skip_one_class)
+    coded = rows.join(codes, fold, "left").withColumn(FOLD_CODE, F.coalesce(FOLD_CODE, F.lit(-1)))
     data = coded.select(row_key, *keep, fold, FOLD_CODE, label, *[col(f) for f in features])
+    copy_col, max_copy = None, 0
     if augment is not None:
         data = augment_gaussian(data, features, row_key, augment.copies, augment.std, augment.seed)
-        copy_col = "copy"
-        max_copy = augment.copies
-    else:
-        copy_col, max_copy = None, 0
+        copy_col, max_copy = "copy", augment.copies
     # The solver scans the table once per Newton step: cut the lineage first.
     data = materialize(data)
-    codes = list(range(len(keys)))
-    if skip_one_class:
-        per = {r[FOLD_CODE]: (r["pos"], r["neg"]) for r in data.where(
-            F.col("copy") == 0 if copy_col else F.lit(True)).groupBy(FOLD_CODE).agg(
-            F.count_if(col(label) == 1).alias("pos"), F.count_if(col(label) == 0).alias("neg")
-        ).collect()}
-        tot_pos = sum(p for p, _ in per.values())
-        tot_neg = sum(n for _, n in per.values())
-        codes = [k for k in codes if tot_pos - per.get(k, (0, 0))[0] > 0
-                 and tot_neg - per.get(k, (0, 0))[1] > 0]
-    specs = [ModelSpec(exclude=k, max_copy=max_copy) for k in codes]
-    init = None
-    if len(specs) > WARM_START_FOLDS:
-        # Many folds (e.g. one per subject): each model differs from the pooled
-        # fit by little, so start every fold there and save whole passes.
-        pooled = fit_l1_batch(data, features, [ModelSpec(None, max_copy)], label=label,
-                              fold_col=FOLD_CODE, copy_col=copy_col, c=c)[0]
-        init = pooled.raw_coefficients()
-    models = fit_l1_batch(data, features, specs, label=label, fold_col=FOLD_CODE,
-                          copy_col=copy_col, c=c, init=init) if specs else []
-    spark = rows.sparkSession
-    table = models_table(spark, models, codes, FOLD_CODE, T.IntegerType())
     test = data
-    if copy_col and (augment is None or augment.side != "both"):
+    if copy_col and augment.side != "both":
         test = data.where(F.col("copy") == 0)
-    scored = score_by_model(test, features, table, FOLD_CODE)
-    out_cols = [row_key, *keep, fold, label, "probability", "prediction"]
-    if copy_col:
-        out_cols.insert(1, "copy")
-    return CrossValidation(scored.select(*out_cols),
-                           {keys[k]: m for k, m in zip(codes, models)}, keys)
+    out_cols = [row_key, *(["copy"] if copy_col else []), *keep, fold, label, "probability", "prediction"]
+    # Each model differs from the pooled fit by little: starting there saves whole passes.
+    pooled = fit_l1_batch(data, features, [ModelSpec(None, max_copy)], label=label,
+                          fold_col=FOLD_CODE, copy_col=copy_col, c=c)[0]
+    path = run_path(spark, "fold_predictions")
+    models = {}
+    n_folds = codes.count()
+    # One block at least, so that a table without folds gives an empty result.
+    for start in range(0, max(n_folds, 1), FOLD_BLOCK):
+        block = range(start, min(start + FOLD_BLOCK, n_folds))
+        fitted = fit_l1_batch(data, features, [ModelSpec(k, max_copy) for k in block], label=label,
+                              fold_col=FOLD_CODE, copy_col=copy_col, c=c,
+                              init=pooled.raw_coefficients()) if block else []
+        table = models_table(spark, fitted, block, FOLD_CODE, T.IntegerType())
+        scored = score_by_model(test, features, table, FOLD_CODE).select(*out_cols)
+        scored.write.parquet(f"{path}/block={start}")
+        if keep_models and block:
+            keys = codes.where(F.col(FOLD_CODE).between(block[0], block[-1])).collect()
+            models.update({r[fold]: fitted[r[FOLD_CODE] - start] for r in keys})
+    predictions = spark.read.schema(scored.schema).parquet(f"{path}/block=*")
+    return CrossValidation(predictions, models)
 
 
 def fit_one(rows: DataFrame, features: Sequence[str], label: str = "label", c: float = 1.0,

@@ -43,9 +43,12 @@ def subject_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.coalesce(F.col("entries"), F.lit(0)).cast("long").alias("entries")))
 
 
-def upsert_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the subject sheet into a fresh subject table; one current row per subject."""
-    path = run_path(spark, "subject_table")
+def upsert_subjects(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the subject sheet into the subject table; one current row per subject.
+
+    ``table`` is the folder of the lasting subject table; without it a new one is begun.
+    """
+    path = table or run_path(spark, "subject_table")
     profile.merge_subject_table(spark, path, inputs.subjects(spark, data_dir))
     return profile.read_subject_table(spark, path)
 

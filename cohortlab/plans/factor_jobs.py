@@ -3,6 +3,8 @@ validation of models built on factor scores."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,24 +103,35 @@ def _fit(spark: SparkSession, data_dir: str, method: str, rotation: str | None):
     return obs, factors.fit_factors(R, features, means, sds, method=method, rotation=rotation)
 
 
+def _loadings(spark: SparkSession, obs: DataFrame, model: factors.FactorModel) -> DataFrame:
+    """The loadings table, with a row without factor for each feature that was left out."""
+    left_out = [(f,) for f in inputs.features_of(obs) if f not in model.features]
+    return factors.loadings_table(spark, model).unionByName(
+        spark.createDataFrame(left_out, "feature string"), allowMissingColumns=True)
+
+
 def factors_ml_promax(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maximum-likelihood loadings with promax rotation; k by eigenvalues above one."""
-    return factors.loadings_table(spark, _fit(spark, data_dir, "ml", "promax")[1])
+    """Maximum-likelihood loadings with promax rotation; k by eigenvalues above one.
+
+    Here and in the other extractions, features that are constant or missing in a fifth of
+    the regions or more cannot take part; they are returned with NULL factor and loading.
+    """
+    return _loadings(spark, *_fit(spark, data_dir, "ml", "promax"))
 
 
 def factors_ml_oblimin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood loadings with direct oblimin (gamma 0) rotation."""
-    return factors.loadings_table(spark, _fit(spark, data_dir, "ml", "oblimin")[1])
+    return _loadings(spark, *_fit(spark, data_dir, "ml", "oblimin"))
 
 
 def factors_minres_promax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum-residual loadings with promax rotation."""
-    return factors.loadings_table(spark, _fit(spark, data_dir, "minres", "promax")[1])
+    return _loadings(spark, *_fit(spark, data_dir, "minres", "promax"))
 
 
 def factors_principal_promax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Principal-component loadings with promax rotation."""
-    return factors.loadings_table(spark, _fit(spark, data_dir, "principal", "promax")[1])
+    return _loadings(spark, *_fit(spark, data_dir, "principal", "promax"))
 
 
 def factors_unrotated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +143,7 @@ def factors_unrotated(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = screening.complete_rows(obs, model.features)
     scores = factors.factor_scores(complete, model, weights=factors.posterior_weights(model))
     write_result(scores, "unrotated_factor_scores")
-    return factors.loadings_table(spark, model)
+    return _loadings(spark, obs, model)
 
 
 def salient_variables(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
@@ -161,15 +174,21 @@ def _factor_cohort(spark: SparkSession, data_dir: str, threshold: float):
     rows = inputs.labelled(spark, data_dir)
     kept = screening.survivors(
         screening.screen_correlation(rows, inputs.features_of(rows), "label", threshold))
-    external = inputs.labelled(spark, data_dir, external=True)
-    kept = [f for f in kept if f in external.columns] or kept
     complete = screening.complete_rows(rows, kept)
-    n, means, sds, R = screening.correlation_summary(complete, kept)
+    _, means, sds, R = screening.correlation_summary(complete, kept)
     model = factors.fit_factors(R, kept, means, sds, method="ml", rotation="promax")
-    internal = factors.factor_scores(complete, model, keep=("row_id", "subject_id", "label"))
-    ext_rows = screening.complete_rows(external, [f for f in kept if f in external.columns])
-    projected = factors.factor_scores(ext_rows, model, keep=("row_id", "subject_id", "label")) \
-        if all(f in external.columns for f in kept) else None
+    keys = ("row_id", "subject_id", "label")
+    internal = factors.factor_scores(complete, model, keep=keys)
+    # The external cohort is scored on the features that it has.
+    external = inputs.labelled(spark, data_dir, external=True)
+    shared = [j for j, f in enumerate(model.features) if f in external.columns]
+    if not shared:
+        raise ValueError("the external cohort has none of the screened features")
+    partial = replace(model, features=tuple(model.features[j] for j in shared),
+                      loadings=model.loadings[shared], uniquenesses=model.uniquenesses[shared],
+                      means=model.means[shared], scales=model.scales[shared],
+                      correlation=model.correlation[np.ix_(shared, shared)])
+    projected = factors.factor_scores(screening.complete_rows(external, partial.features), partial, keep=keys)
     names = [f"factor_{i + 1}" for i in range(model.k)]
     return model, internal, projected, names
 
@@ -194,19 +213,14 @@ def evaluate_factors(spark: SparkSession, data_dir: str, threshold: float = 0.25
     mean = per.agg(F.lit("mean").alias("scope"), F.lit(None).cast("int").alias("fold"),
                    F.sum("rows").alias("rows"), F.avg("auc").alias("auc"),
                    F.avg("accuracy").alias("accuracy"))
-    out = per.unionByName(mean)
-    if projected is not None:
-        final = fit_one(internal, names)
-        ext = score(projected, final)
-        ext_auc = metrics.roc_auc(ext).select("auc").withColumn("_j", F.lit(0))
-        ext_acc = metrics.classification_metrics(ext).select(
-            "accuracy", (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("rows")
-        ).withColumn("_j", F.lit(0))
-        ext_row = ext_acc.join(ext_auc, "_j").select(
-            F.lit("external").alias("scope"), F.lit(None).cast("int").alias("fold"),
-            "rows", "auc", "accuracy")
-        out = out.unionByName(ext_row)
-    return out
+    ext = score(projected, fit_one(internal, names))
+    ext_auc = metrics.roc_auc(ext).select("auc").withColumn("_j", F.lit(0))
+    ext_acc = metrics.classification_metrics(ext).select(
+        "accuracy", (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("rows")
+    ).withColumn("_j", F.lit(0))
+    external = ext_acc.join(ext_auc, "_j").select(
+        F.lit("external").alias("scope"), F.lit(None).cast("int").alias("fold"), "rows", "auc", "accuracy")
+    return per.unionByName(mean).unionByName(external)
 
 
 def external_factor_validation(spark: SparkSession, data_dir: str,
@@ -214,8 +228,6 @@ def external_factor_validation(spark: SparkSession, data_dir: str,
     """Fit factors on the screened internal cohort, train on the scores, project the
     external cohort and report seven classification metrics on it."""
     model, internal, projected, names = _factor_cohort(spark, data_dir, threshold)
-    if projected is None:
-        raise ValueError("the external cohort lacks screened features")
     final = fit_one(internal, names)
     return metrics.metrics_long(score(projected, final))
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from cohortlab.functions.columns import col
 from cohortlab.functions.themes import theme_of
 from cohortlab.operators import metrics, prepare, sampling, screening
-from cohortlab.operators.logistic import LogisticModel, weights_table
+from cohortlab.operators.logistic import LogisticModel, score, weights_table
 from cohortlab.operators.prepare import all_finite
 from cohortlab.operators.validation import Augmentation, cross_validate, fit_one
 from cohortlab.plans import inputs
@@ -117,15 +117,12 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, threshold: float = 0.2,
     """
     complete, kept = screened_rows(spark, data_dir, threshold)
     split = sampling.holdout_subjects(complete, seed=seed)
-    split = split.withColumn("fold", F.when(F.col("side") == "test", 1).otherwise(0))
-    # One model, trained on fold 0 (train) and scoring fold 1 (test).
-    cv = cross_validate(split, kept, "fold")
-    model = cv.models.get(1)
-    test = cv.predictions.where(F.col("fold") == 1)
+    model = fit_one(split.where(F.col("side") == "train"), kept)
+    test = write_result(score(split.where(F.col("side") == "test"), model).select(
+        "row_id", "subject_id", "label", "probability", "prediction"), "holdout_predictions")
     write_result(metrics.roc_curve(test), "holdout_roc")
     corr = screening.label_correlations(inputs.labelled(spark, data_dir), kept, "label")
-    if model is not None:
-        write_result(feature_report(spark, corr, model), "holdout_feature_report")
+    write_result(feature_report(spark, corr, model), "holdout_feature_report")
     auc = metrics.roc_auc(test).select(F.lit("auc").alias("metric"), F.col("auc").alias("value"))
     acc = metrics.classification_metrics(test).select(F.lit("accuracy").alias("metric"),
                                                       F.col("accuracy").alias("value"))
@@ -158,24 +155,36 @@ def _fold_report(spark: SparkSession, predictions: DataFrame, models: dict, best
     return per
 
 
+# Ways to cut rows into folds: subjects balanced by label, subjects balanced by their
+# number of rows, or single rows.
+SPLITTERS = {
+    "stratified": lambda rows, k, seed: sampling.kfold_stratified_subjects(rows, k=k, seed=seed),
+    "balanced": lambda rows, k, seed: sampling.kfold_subjects(rows, k=k),
+    "rows": lambda rows, k, seed: sampling.kfold_rows(rows, k=k, seed=seed),
+}
+
+
 def evaluate_kfold(spark: SparkSession, data_dir: str, threshold: float = 0.2, k: int = 5,
-                   seed: int = 42) -> DataFrame:
-    """Five stratified subject folds: per-fold test rows, AUC with 95% bootstrap
-    interval, and accuracy; summary and best fold (by accuracy) written."""
+                   seed: int = 42, splitter: str = "stratified",
+                   augment: Augmentation | None = None, best_by: str = "accuracy",
+                   prefix: str = "kfold") -> DataFrame:
+    """k folds: per-fold test rows, AUC with 95% bootstrap interval, and accuracy.
+
+    ``splitter`` names one of SPLITTERS, ``augment`` adds noise copies and ``best_by``
+    ('accuracy' or 'auc') picks the best fold.  The summary and the best fold's ROC points,
+    confusion counts and weights are written under names that start with ``prefix``.
+    """
     complete, kept = screened_rows(spark, data_dir, threshold)
-    folded = sampling.kfold_stratified_subjects(complete, k=k, seed=seed)
-    cv = cross_validate(folded, kept, "fold")
-    per = _fold_report(spark, cv.predictions, cv.models, "accuracy", "kfold")
+    cv = cross_validate(SPLITTERS[splitter](complete, k, seed), kept, "fold", augment=augment)
+    per = _fold_report(spark, cv.predictions, cv.models, best_by, prefix)
     return per.select("fold", "test_rows", "auc", "ci_lower", "ci_upper", "accuracy")
 
 
 def evaluate_kfold_augmented(spark: SparkSession, data_dir: str, threshold: float = 0.25,
                              k: int = 5, seed: int = 42) -> DataFrame:
     """Stratified subject folds whose training rows get one Gaussian noise copy."""
-    complete, kept = screened_rows(spark, data_dir, threshold)
-    folded = sampling.kfold_stratified_subjects(complete, k=k, seed=seed)
-    cv = cross_validate(folded, kept, "fold", augment=Augmentation(copies=1, std=0.01, seed=seed))
-    per = _fold_report(spark, cv.predictions, cv.models, "accuracy", "kfold_augmented")
+    per = evaluate_kfold(spark, data_dir, threshold, k, seed, prefix="kfold_augmented",
+                         augment=Augmentation(copies=1, std=0.01, seed=seed))
     return per.select("fold", "auc", "ci_lower", "ci_upper", "accuracy")
 
 
@@ -214,7 +223,8 @@ def evaluate_leave_one_out(spark: SparkSession, data_dir: str, threshold: float
     """
     complete, kept = screened_rows(spark, data_dir, threshold)
     folded = complete.withColumn("fold", F.col("subject_id"))
-    cv = cross_validate(folded, kept, "fold", keep=(), skip_one_class=True)
+    cv = cross_validate(folded, kept, "fold", keep=(), skip_one_class=True,
+                        keep_models=False)
     pooled = cv.predictions
     write_result(metrics.roc_curve(pooled), "leave_one_out_roc")
     auc = metrics.roc_auc(pooled).select("auc")

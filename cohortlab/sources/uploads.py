@@ -8,7 +8,9 @@ file contents with Spark's ``binaryFile`` source under a declared schema.
 Bodies are parsed with Spark's array functions, so parsing runs inside the
 scan: the header names the columns (surrounding double quotes removed), and
 every data field binds to its column by header position, never by a fixed
-order, so files whose columns are ordered differently stack correctly.
+order, so files whose columns are ordered differently stack correctly.  Commas
+inside double quotes belong to their field; a field ends with its line.  A file
+without a data line gives no rows.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from pyspark.sql import types as T
 
 from cohortlab.functions.columns import parse_decimal
 
+# A comma, then a field: text without commas, or with commas inside double quotes.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|")*+)'
+
 LISTING_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType(), False),
     T.StructField("modified_at", T.TimestampType(), False),
@@ -50,23 +55,31 @@ def _lines(body: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.length(line) > 0)
 
 
+def _fields(line: Column) -> Column:
+    """The comma-separated fields of a line as written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1))
+
+
+def _records(listing: DataFrame) -> DataFrame:
+    """One row per data line: file_name, 1-based line, _header names and _fields."""
+    lines = listing.select("file_name", _lines(F.col("body")).alias("_lines"))
+    header = F.transform(_fields(F.get("_lines", F.lit(0))), lambda h: F.regexp_replace(
+        F.regexp_replace(h, r'^"(.*)"$', "$1"), '""', '"'))
+    rows = lines.select("file_name", header.alias("_header"),
+                        F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_pos", "_line"))
+    return rows.select("file_name", (F.col("_pos") + 1).cast("int").alias("line"), "_header",
+                       _fields(F.col("_line")).alias("_fields"))
+
+
 def parsed_cells(listing: DataFrame) -> DataFrame:
     """One row per data line and header column: file_name, line, column, text.
 
     ``line`` is the 1-based data line number and ``text`` the field exactly as
     written; a line with fewer fields than the header gives NULL text.
     """
-    lines = listing.select("file_name", _lines(F.col("body")).alias("_lines"))
-    header = F.transform(F.split(F.element_at("_lines", 1), ","),
-                         lambda h: F.regexp_replace(h, r'^"(.*)"$', "$1"))
-    rows = lines.select("file_name", header.alias("_header"),
-                        F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_pos", "_line"))
-    fields = rows.select("file_name", "_header", (F.col("_pos") + 1).cast("int").alias("line"),
-                         F.split("_line", ",", -1).alias("_fields"))
-    cells = fields.select("file_name", "line", "_fields",
-                          F.posexplode("_header").alias("_col", "column"))
-    return cells.select("file_name", "line", "column",
-                        F.try_element_at("_fields", F.col("_col") + 1).alias("text"))
+    cells = _records(listing).select("file_name", "line", "_fields",
+                                     F.posexplode("_header").alias("_col", "column"))
+    return cells.select("file_name", "line", "column", F.get("_fields", F.col("_col")).alias("text"))
 
 
 def csv_values(listing: DataFrame) -> DataFrame:
@@ -81,8 +94,17 @@ def subject_rows(listing: DataFrame, suffix: str = "_HE.csv", key: str = "subjec
     Only names ending with ``suffix`` count; the subject key is the name
     without it.  ``NA``, empty, ``#DIV/0!`` and non-finite numbers are NULL.
     """
-    chosen = listing.where(F.col("file_name").endswith(suffix))
-    return subject_rows_from_cells(csv_values(chosen), suffix, key, roi)
+    records = _records(listing.where(F.col("file_name").endswith(suffix)))
+    roi_text = F.get("_fields", F.array_position("_header", roi).cast("int") - 1)
+    cells = records.select(_stem(suffix).alias(key), "file_name", F.trim(roi_text).try_cast("int").alias(roi),
+                           "_fields", F.posexplode("_header").alias("_col", "feature"))
+    return cells.where(F.col("feature") != roi).select(
+        key, "file_name", roi, "feature", parse_decimal(F.get("_fields", F.col("_col"))).alias("value"))
+
+
+def _stem(suffix: str) -> Column:
+    """The file name without the suffix."""
+    return F.expr(f"substring(file_name, 1, length(file_name) - {len(suffix)})")
 
 
 def subject_rows_from_cells(cells: DataFrame, suffix: str, key: str = "subject_id",
@@ -93,7 +115,6 @@ def subject_rows_from_cells(cells: DataFrame, suffix: str, key: str = "subject_i
     roi_of = (cells.where(F.col("column") == roi)
                    .select("file_name", "line", F.trim("text").try_cast("int").alias(roi)))
     values = cells.where(F.col("column") != roi)
-    stem = F.expr(f"substring(file_name, 1, length(file_name) - {len(suffix)})")
     return (values.join(roi_of, ["file_name", "line"], "left")
-                  .select(stem.alias(key), "file_name", roi, F.col("column").alias("feature"),
+                  .select(_stem(suffix).alias(key), "file_name", roi, F.col("column").alias("feature"),
                           F.col("number").alias("value")))

@@ -1,26 +1,20 @@
 """Structured Streaming jobs that keep cohort tables current as data arrives.
 
-Sources are folders that receive files in arrival order (regions ordered by
-ingestion time, upload listings ordered by modification time).  Every job keeps
-its progress in a checkpoint folder, so stopping and restarting it neither
-loses nor repeats rows:
-
-* file sinks commit each micro-batch atomically with the checkpoint;
-* ``foreachBatch`` writers overwrite one folder per batch id, so a batch that
-  is replayed after a failure rewrites the same rows.
-
-Copies of a region share their ``row_id`` and ingestion time; they are dropped
-with ``dropDuplicatesWithinWatermark`` on ``row_id``, whose state is evicted
-once the ingestion-time watermark has passed, so state stays bounded however
-long the stream runs.  Regions captured long before they arrive are not late in
-ingestion time and are always kept.
+Sources are folders that receive files (regions, upload listings).  Every job keeps its
+progress in a checkpoint folder that belongs to its table, and writes each micro-batch
+into a folder of its own, so a batch that is replayed after a failure rewrites the same
+rows and a restart neither loses nor repeats any.
+
+Nothing is ever too late: a region counts unless an earlier batch stored its ``row_id``,
+however old its time stamps are.  Each batch looks its own keys up in the stored ones,
+which reads one column of the table and shuffles only the keys that the batch shares.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +22,7 @@ from cohortlab.functions.columns import col, is_finite
 from cohortlab.operators.logistic import LogisticModel, score
 from cohortlab.sources import uploads
 
-DEFAULT_DELAY = "1 hour"
+BATCH = "batch"
 
 
 def _run(writer, available_now: bool = True):
@@ -39,104 +33,117 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def _regions(spark: SparkSession, source: str, schema: T.StructType, delay: str,
-             files_per_batch: int) -> DataFrame:
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
-    return stream.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["row_id"])
+def _batches(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of a table written batch by batch, with the number of their ``batch``."""
+    return spark.read.option("basePath", table).parquet(f"{table}/{BATCH}=*")
+
+
+def _write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
+
+
+def _new_regions(arrived: DataFrame, keys_table: str, batch_id: int) -> DataFrame:
+    """The batch's regions, once each, that no earlier batch stored."""
+    arrived = arrived.dropDuplicates(["row_id"])
+    if batch_id == 0:
+        return arrived
+    stored = (_batches(arrived.sparkSession, keys_table).where(F.col(BATCH) < batch_id)
+              .select("row_id").join(arrived.select("row_id"), "row_id", "left_semi"))
+    return arrived.join(stored, "row_id", "left_anti")
+
+
+def _regions(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(source))
 
 
 def ingest_observations(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        schema: T.StructType, delay: str = DEFAULT_DELAY,
-                        files_per_batch: int = 1, available_now: bool = True):
+                        schema: T.StructType, files_per_batch: int = 1, available_now: bool = True):
     """Append each newly arrived region, once, with all its columns, to ``table``."""
-    regions = _regions(spark, source, schema, delay, files_per_batch)
-    writer = (regions.writeStream.format("parquet").outputMode("append")
-              .option("path", table).option("checkpointLocation", checkpoint))
+    def write(arrived: DataFrame, batch_id: int) -> None:
+        _write_batch(_new_regions(arrived, table, batch_id), table, batch_id)
+
+    writer = (_regions(spark, source, schema, files_per_batch).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
 def score_observations(spark: SparkSession, source: str, table: str, checkpoint: str,
-                       schema: T.StructType, model: LogisticModel, delay: str = DEFAULT_DELAY,
-                       files_per_batch: int = 1, available_now: bool = True):
+                       schema: T.StructType, model: LogisticModel, files_per_batch: int = 1,
+                       available_now: bool = True):
     """Score each newly arrived region once with a fixed model; append the scores."""
-    regions = _regions(spark, source, schema, delay, files_per_batch)
-    scored = score(regions, model).select("row_id", "subject_id", "ingested_at",
-                                          "probability", "prediction")
-    writer = (scored.writeStream.format("parquet").outputMode("append")
-              .option("path", table).option("checkpointLocation", checkpoint))
+    def write(arrived: DataFrame, batch_id: int) -> None:
+        scored = score(_new_regions(arrived, table, batch_id), model)
+        _write_batch(scored.select("row_id", "subject_id", "ingested_at", "probability", "prediction"),
+                     table, batch_id)
+
+    writer = (_regions(spark, source, schema, files_per_batch).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
 def subject_means(spark: SparkSession, source: str, table: str, checkpoint: str,
-                  schema: T.StructType, features: Sequence[str], delay: str = DEFAULT_DELAY,
-                  files_per_batch: int = 1, available_now: bool = True):
+                  schema: T.StructType, features: Sequence[str], files_per_batch: int = 1,
+                  available_now: bool = True):
     """Running per-subject counts and sums of finite feature values.
 
-    The aggregation state lives in the state store (one row per subject); each
-    micro-batch writes the subjects it changed to ``table/batch=<id>``.
-    :func:`read_subject_means` reads the newest row of every subject.
+    Each micro-batch writes its new regions' keys to ``table/keys`` and their counts and
+    sums per subject to ``table/sums``; :func:`read_subject_means` adds the batches up.
     """
-    regions = _regions(spark, source, schema, delay, files_per_batch)
     aggs = []
     for i, f in enumerate(features):
         aggs += [F.count(F.when(is_finite(col(f)), F.lit(1))).alias(f"n{i}"),
                  F.sum(F.when(is_finite(col(f)), col(f))).alias(f"s{i}")]
-    state = regions.groupBy("subject_id").agg(*aggs)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    def write(arrived: DataFrame, batch_id: int) -> None:
+        regions = _new_regions(arrived, f"{table}/keys", batch_id)
+        _write_batch(regions.groupBy("subject_id").agg(*aggs), f"{table}/sums", batch_id)
+        _write_batch(regions.select("row_id"), f"{table}/keys", batch_id)
 
-    writer = (state.writeStream.outputMode("update").foreachBatch(write)
+    writer = (_regions(spark, source, schema, files_per_batch).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
 def read_subject_means(spark: SparkSession, table: str, features: Sequence[str]) -> DataFrame:
     """Current per-subject means in long form: subject_id, feature, rows, mean."""
-    log = spark.read.option("basePath", table).parquet(f"{table}/batch=*")
-    newest = log.withColumn("_r", F.row_number().over(
-        Window.partitionBy("subject_id").orderBy(F.col("batch").desc()))).where("_r = 1")
+    totals = _batches(spark, f"{table}/sums").groupBy("subject_id").agg(
+        *[F.sum(f"{part}{i}").alias(f"{part}{i}") for i in range(len(features)) for part in "ns"])
     items = [F.struct(F.lit(f).alias("feature"), F.col(f"n{i}").cast("long").alias("rows"),
                       F.when(F.col(f"n{i}") > 0, F.col(f"s{i}") / F.col(f"n{i}")).alias("mean"))
              for i, f in enumerate(features)]
-    return newest.select("subject_id", F.explode(F.array(*items)).alias("_m")).select(
-        "subject_id", "_m.feature", "_m.rows",
-        F.when(F.col("_m.rows") > 0, F.col("_m.mean")).alias("mean"))
+    return totals.select("subject_id", F.explode(F.array(*items)).alias("_m")).select(
+        "subject_id", "_m.feature", "_m.rows", "_m.mean")
 
 
 def ingest_files(spark: SparkSession, source: str, table: str, checkpoint: str,
-                 suffix: str = "_HE.csv", delay: str = "1 day", files_per_batch: int = 1,
-                 available_now: bool = True):
-    """Parse each arriving upload version and log its rows under ``table/batch=<id>``.
+                 suffix: str = "_HE.csv", files_per_batch: int = 1, available_now: bool = True):
+    """Parse each arriving upload version; log versions and rows batch by batch.
 
-    :func:`read_current_files` keeps, for every file name, only the rows of its
-    latest version, so a re-uploaded file replaces its earlier rows.
+    Versions go to ``table/versions``, also those of files without data rows, and parsed
+    rows to ``table/rows``.  :func:`read_current_files` keeps, for every file name, only
+    the rows of its latest version, so a file that is uploaded again replaces its rows.
     """
     listing = (spark.readStream.schema(uploads.LISTING_SCHEMA)
-               .option("maxFilesPerTrigger", files_per_batch).parquet(source)
-               .withWatermark("modified_at", delay)
-               .dropDuplicatesWithinWatermark(["file_name", "modified_at"]))
+               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest = uploads.latest_versions(batch)
-        rows = uploads.subject_rows(latest, suffix).join(
-            latest.select("file_name", "modified_at"), "file_name")
-        rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    def write(arrived: DataFrame, batch_id: int) -> None:
+        latest = uploads.latest_versions(arrived)
+        _write_batch(uploads.subject_rows(latest, suffix), f"{table}/rows", batch_id)
+        _write_batch(latest.select("file_name", "modified_at"), f"{table}/versions", batch_id)
 
     writer = listing.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
 def read_current_files(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of the latest version of every file in the file log."""
-    log = spark.read.option("basePath", table).parquet(f"{table}/batch=*")
-    latest = log.groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))
-    return (log.join(latest, ["file_name", "modified_at"])
-               .dropDuplicates(["file_name", "roi", "feature"])
-               .select("subject_id", "file_name", "roi", "feature", "value"))
+    """Rows of the latest version of every file; of equal versions the last batch's counts."""
+    latest = _batches(spark, f"{table}/versions").groupBy("file_name").agg(
+        F.max_by(BATCH, F.struct("modified_at", BATCH)).alias(BATCH))
+    return (_batches(spark, f"{table}/rows").join(latest, ["file_name", BATCH])
+            .select("subject_id", "file_name", "roi", "feature", "value"))
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The committed rows of a file-sink table."""
-    return spark.read.parquet(table)
+    """The rows that a streaming job appended to a table."""
+    return _batches(spark, table).drop(BATCH)
