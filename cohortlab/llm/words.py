@@ -87,6 +87,12 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def hashed_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, hashes): the byte span and the hash of each word."""
+    starts, ends, _ = word_spans(data, offsets)
+    return starts, ends, span_hashes(_BYTE_CODES[_LOWER[data]], starts, ends)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): a hash for every word, and where each row's words begin."""
     starts, ends, bounds = word_spans(data, offsets)
