@@ -89,8 +89,8 @@ def _ranked(tokenized: DataFrame, vocabulary: int, width: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), width), minlength=vocabulary)
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), width)
+            total += np.bincount(ids, minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["token_id", "uses"])
 
