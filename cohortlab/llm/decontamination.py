@@ -1,11 +1,12 @@
 """Benchmark items that leak into a corpus.
 
-Every window of a document that is as long as an item gets a SimHash of its words.  A
-multi-index finds the items whose SimHash is near: if two 64-bit values differ in at
-most 15 bits, one of their four 16-bit blocks differs in at most 3, so looking up all
-values that near in each block misses none.  The weighted Jaccard similarity of the
-five-word shingles, each counted as often as it occurs, then decides.  A window without
-a single shingle of any item cannot pass that test and is not hashed.
+Every window of a document that is as long as an item gets a SimHash of its words; a
+document somewhat shorter than the item is one window as a whole.  A multi-index finds
+the items whose SimHash is near: if two 64-bit values differ in at most 15 bits, one of
+their four 16-bit blocks differs in at most 3, so looking up all values that near in
+each block misses none.  The weighted Jaccard similarity of the five-word shingles, each
+counted as often as it occurs, then decides.  A window without a single shingle of any
+item cannot pass that test and is not hashed.
 """
 
 from __future__ import annotations
@@ -99,19 +100,20 @@ class ItemIndex:
     def leaks(self, words: np.ndarray, shingles: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """Best (similarity, start, length) in words of each item found around the hits."""
         best: dict[int, tuple[float, int, int]] = {}
-        for length in self.tables:
-            if length > len(words):
+        for item_length in self.tables:
+            length, reach = min(item_length, len(words)), min(item_length, len(words)) - SHINGLE_WORDS
+            # A shorter document shares all of its shingles with the item at most.
+            if reach + 1 < SIMILARITY * (item_length - SHINGLE_WORDS + 1):
                 continue
             # Windows that hold at least one hit.
             covered = np.zeros(len(words) + 2, dtype=np.int32)
-            reach = length - SHINGLE_WORDS
             np.add.at(covered, np.maximum(0, hits - reach), 1)
             np.add.at(covered, hits + 1, -1)
             starts = np.flatnonzero(np.cumsum(covered)[:len(words) - length + 1] > 0)
             for group in np.split(starts, np.flatnonzero(np.diff(starts) > length) + 1) if len(starts) else []:
                 base = group[0]
                 hashes = simhashes(words[base:group[-1] + length], group - base, length)
-                for window, item in self.near(length, hashes):
+                for window, item in self.near(item_length, hashes):
                     start = int(group[window])
                     alike = weighted_similarity(shingles[start:start + reach + 1], self.shingles[item])
                     if alike >= SIMILARITY and alike > best.get(item, (0.0,))[0]:

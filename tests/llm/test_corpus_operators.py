@@ -122,6 +122,15 @@ def test_leaked_items_are_found(spark, docs, empty):
     assert decontamination.find_leaks(empty, items.limit(0)).count() == 0
 
 
+def test_document_shorter_than_an_item_leaks(spark):
+    item = words(35, 50).split()
+    table = spark.createDataFrame([(1, " ".join(item[:-1]), None, None), (2, " ".join(item[5:]), None, None),
+                                   (3, " ".join(item[:30]), None, None)], SCHEMA)
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")
+    found = {(r.doc_id, r.start_word, r.n_words) for r in decontamination.find_leaks(table, items).collect()}
+    assert found == {(1, 0, 49), (2, 0, 45)}
+
+
 def test_language_model_prefers_known_pairs(spark, docs, empty):
     from pyspark.sql import functions as F
     scores = language_model.score_texts(docs, F.lit(True)).collect()
