@@ -7,17 +7,19 @@ that count's share with the word's own add-one frequency.  A text is as likely t
 from the pair model as from single words alone, so a text without known pairs loses
 next to nothing.
 
-The filter has a fixed greatest size.  Pairs need MIN_COUNT occurrences to be stored, as
-in pruned n-gram models, and more only where the filter would exceed that size.  Word
-counts are exact at any size: the most frequent words are broadcast, all others joined.
+The filter grows with the pairs.  It is broadcast in shards of bounded size, one for each
+pass over the texts; a pair lies in one shard, so the passes add up to the whole score.
+Word counts are exact: the most frequent words are broadcast, all others joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ from cohortlab.llm.storage import Scratch
 from cohortlab.llm.words import mix, text_chunks, word_hashes
 from cohortlab.sources.tables import read_table
 
-MIN_COUNT = 2
-MAX_FILTER_BITS = 1 << 30
+# A shard is held in memory by every worker.
+SHARD_BITS = 1 << 30
 COMMON_WORDS = 1 << 20
 PAIR_WEIGHT = 0.5
 BITS_PER_LEVEL = 12
@@ -104,14 +106,14 @@ class CountFilter:
                     bits[position] = True
         return np.packbits(bits, bitorder="little")
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The highest level up to which each key is present."""
+    def levels(self, keys: np.ndarray, segment: np.ndarray | None = None) -> np.ndarray:
+        """The highest level up to which each key is present; segment says in which row to look."""
         found = np.zeros(len(keys), dtype=np.int64)
-        if not len(self.segments):
-            return found
         flat = self.segments.reshape(-1)
+        if segment is None:
+            segment = self.segment_of(keys, len(self.segments))
         at = np.arange(len(keys))
-        base = self.segment_of(keys, len(self.segments)).astype(np.int64) * (SEGMENT_BITS // 8)
+        base = segment.astype(np.int64) * (SEGMENT_BITS // 8)
         level = 1
         while len(at):
             for k in range(0, HASHES, 4):
@@ -129,17 +131,10 @@ def _level(count: Column) -> Column:
     return (F.floor(F.log2(count)) + 1).cast("int")
 
 
-def _count_filter(pairs: DataFrame) -> CountFilter:
-    """Filter of (key, n) rows with n >= MIN_COUNT, the rarest left out if it would grow too large."""
-    by_level = sorted(pairs.groupBy(_level(F.col("n")).alias("level")).count().collect(), reverse=True)
-    bits, lowest = 0, None
-    for level, count in by_level:
-        if bits + level * count * BITS_PER_LEVEL > MAX_FILTER_BITS:
-            break
-        bits, lowest = bits + level * count * BITS_PER_LEVEL, level
-    if lowest is None:
-        return CountFilter(np.zeros((0, SEGMENT_BITS // 8), dtype=np.uint8))
-    segments = -(-bits // SEGMENT_BITS)
+def _filter_segments(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """(segment, bytes) rows of a filter of all (key, n) rows, and the number of its segments."""
+    levels = pairs.agg(F.sum(_level(F.col("n")))).first()[0] or 1
+    segments = -(-levels * BITS_PER_LEVEL // SEGMENT_BITS)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,15 +154,107 @@ def _count_filter(pairs: DataFrame) -> CountFilter:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(made[:len(found)], pa.binary())],
                                          names=["segment", "bytes"])
 
-    stored = pairs.select("key", _level(F.col("n")).alias("level")).filter(F.col("level") >= lowest)
+    stored = pairs.select("key", _level(F.col("n")).alias("level"))
     built = (stored.mapInArrow(place, "segment bigint, key bigint, level int").repartition("segment")
              .mapInArrow(build, "segment bigint, bytes binary"))
-    out = np.zeros((segments, SEGMENT_BITS // 8), dtype=np.uint8)
-    for segment, data in built.toLocalIterator():
-        out[segment] = np.frombuffer(data, dtype=np.uint8)
+    return built, segments
+
+
+def _shard(built: DataFrame, low: int, high: int) -> CountFilter:
+    out = np.zeros((high - low, SEGMENT_BITS // 8), dtype=np.uint8)
+    for segment, data in built.filter(F.col("segment").between(low, high - 1)).toLocalIterator():
+        out[segment - low] = np.frombuffer(data, dtype=np.uint8)
     return CountFilter(out)
 
 
+def _pair_scores(uses: np.ndarray, before: np.ndarray, level: np.ndarray, whole: float) -> np.ndarray:
+    """log10 probability of words used so often, after words used so often, by the level of the pair."""
+    single = (uses + 1) / whole
+    share = np.minimum(1.0, (level > 0) * 2.0 ** (level - 1) / np.maximum(before, 1))
+    return np.log10(np.where(before > 0, PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * single, single))
+
+
+def _sums(values: np.ndarray, owners: np.ndarray, rows: int) -> np.ndarray:
+    return np.bincount(owners, values, rows).astype(np.float64)
+
+
+def _lists(values: np.ndarray, owners: np.ndarray, rows: int) -> pa.Array:
+    """One list for each row, of the values that it owns; owners ascend."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owners, np.arange(rows + 1)), pa.int32()), pa.array(values))
+
+
+def _scorer(shared, low: int, high: int, segments: int, whole: float) -> Callable:
+    """Pass over (row, doc_id, text) that scores the pairs of the segments from low to high.
+
+    Pairs with a rare word are returned with their level, as its count is not known yet:
+    uses and before hold counts, or ~k for the k-th rare word of the text.  What does not
+    depend on pairs comes from the first pass alone.
+    """
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (keys, counts), pairs = shared.value
+        for batch in batches:
+            for row, tokens, bounds in text_tokens(batch.column("text")):
+                rows = len(bounds) - 1
+                text = np.repeat(np.arange(rows), np.diff(bounds))
+                at = np.searchsorted(keys, tokens)
+                at[at == len(keys)] = 0
+                common = keys[at] == tokens if len(keys) else np.zeros(len(tokens), dtype=bool)
+                rare = np.flatnonzero(~common)
+                uses = counts[at] if len(keys) else np.zeros(len(tokens), dtype=np.int64)
+                uses[rare] = ~(np.arange(len(rare)) - np.searchsorted(rare, bounds)[text[rare]])
+                before = np.concatenate([[0], uses[:-1]])
+                before[bounds[:-1]] = 0
+                hashes = pair_hashes(tokens, bounds)
+                segment = CountFilter.segment_of(hashes, segments).astype(np.int64)
+                own = np.flatnonzero((segment >= low) & (segment < high))
+                level = pairs.levels(hashes[own], segment[own] - low)
+                known = (uses[own] >= 0) & (before[own] >= 0)
+                done, later = own[known], own[~known]
+                scores = _pair_scores(uses[done], before[done], level[known], whole)
+                if low:
+                    text_of_rare, rare, common = text[:0], rare[:0], np.zeros(len(tokens), dtype=bool)
+                else:
+                    text_of_rare = text[rare]
+                single = np.log10((uses[common] + 1) / whole)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row").slice(row, rows), batch.column("doc_id").slice(row, rows),
+                     pa.array(np.diff(bounds) * (low == 0)), pa.array(np.bincount(text[common], minlength=rows)),
+                     pa.array(_sums(single, text[common], rows)), pa.array(_sums(scores, text[done], rows)),
+                     _lists(tokens[rare].view(np.int64), text_of_rare, rows), _lists(uses[later], text[later], rows),
+                     _lists(before[later], text[later], rows), _lists(level[~known].astype(np.int8), text[later], rows)],
+                    names=["row", "doc_id", "n_tokens", "n_known", "base_score", "pair_score", "rare", "uses", "before",
+                           "level"])
+    return score
+
+
+def _with_rare_words(whole: float) -> Callable:
+    """Pass that adds the words and pairs left open, by the counts of each text's rare words."""
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, rows = batch.column("counts"), len(batch)
+            counts, owner = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+            start = np.searchsorted(owner, np.arange(rows))
+            text = pc.list_parent_indices(batch.column("uses")).to_numpy()
+
+            def filled(name: str) -> np.ndarray:
+                values = batch.column(name).flatten().to_numpy().copy()
+                open_ = values < 0
+                values[open_] = 0
+                return values
+
+            scores = _pair_scores(filled("uses"), filled("before"), batch.column("level").flatten().to_numpy(), whole)
+            first = batch.column("n_tokens").to_numpy() > 0
+            known = np.bincount(owner, counts > 0, rows).astype(np.int64) * first
+            single = _sums(np.log10((counts + 1) / whole), owner, rows) * first
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), batch.column("n_tokens"),
+                 pa.array(batch.column("n_known").to_numpy() + known),
+                 pa.array(batch.column("base_score").to_numpy() + single),
+                 pa.array(batch.column("pair_score").to_numpy() + _sums(scores, text, rows))],
+                names=["row", "doc_id", "n_tokens", "n_known", "base_score", "pair_score"])
+    return finish
+
+
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """Score every row's text by a model of the rows where training holds.
 
@@ -179,54 +266,42 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "language-model")
-    counts = documents.filter(training).select("text").mapInArrow(
-        _counted, "key bigint, is_word boolean, n bigint").groupBy("is_word", "key").agg(F.sum("n").alias("n"))
-    counts = scratch.store(counts.filter(F.col("is_word") | (F.col("n") >= MIN_COUNT)), "counts")
-    words = counts.filter("is_word").select("key", "n")
+    counts = scratch.store(documents.filter(training).select("text").mapInArrow(
+        _counted, "key bigint, is_word boolean, n bigint").groupBy("is_word", "key").agg(F.sum("n").alias("n")), "counts")
+    words = scratch.store(counts.filter("is_word").select("key", "n"), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     top = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toArrow()
     order = np.argsort(top["key"].to_numpy().view(np.uint64))
     common = top["key"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order]
-    shared = spark.sparkContext.broadcast((common, _count_filter(counts.filter("NOT is_word").select("key", "n"))))
     whole = float(total + distinct + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (keys, uses), pairs = shared.value
-        for batch in batches:
-            for row, tokens, bounds in text_tokens(batch.column("text")):
-                at = np.searchsorted(keys, tokens)
-                at[at == len(keys)] = 0
-                is_common = keys[at] == tokens if len(keys) else np.zeros(len(tokens), dtype=bool)
-                seen = np.where(is_common, uses[at] if len(keys) else 0, 0)
-                single = (seen + 1) / whole
-                before = np.concatenate([[0], seen[:-1]])
-                before[bounds[:-1]] = 0
-                level = pairs.levels(pair_hashes(tokens, bounds))
-                # Only after common words is the share of a pair known.
-                share = np.where(before > 0, np.minimum(1.0, 2.0 ** (level - 1) * (level > 0) / np.maximum(before, 1)), 0)
-                paired = np.where(before > 0, PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * single, single)
-                rare = np.flatnonzero(~is_common)
-                starts = np.searchsorted(rare, bounds)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(bounds) - 1), pa.array(np.diff(bounds)),
-                     pa.array(np.add.reduceat(is_common.astype(np.int64), bounds[:-1])),
-                     pa.array(np.add.reduceat(np.where(is_common, np.log10(single), 0.0), bounds[:-1])),
-                     pa.array(np.add.reduceat(np.log10(paired), bounds[:-1])),
-                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(tokens[rare].view(np.int64)))],
-                    names=["doc_id", "n_tokens", "common", "common_score", "pair_score", "rare"])
-
+    built, segments = _filter_segments(counts.filter("NOT is_word").select("key", "n"))
+    built = scratch.store(built, "filter")
+    scratch.remove("counts")
+
+    step = SHARD_BITS // SEGMENT_BITS
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if segments > step:
+        # All passes must see the same row numbers.
+        texts = scratch.store(texts, "texts")
     doc_type = documents.schema["doc_id"].dataType.simpleString()
-    scored = scratch.store(documents.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {doc_type}, n_tokens bigint, common bigint, common_score double, pair_score double, "
-               "rare array<bigint>").withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row").agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(whole))).alias("rare_score"))
-    base = F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))
-    high, low = F.greatest(base, "pair_score"), F.least(base, F.col("pair_score"))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+    sums = f"row bigint, doc_id {doc_type}, n_tokens bigint, n_known bigint, base_score double, pair_score double"
+    passes = []
+    for low in range(0, segments, step):
+        high = min(low + step, segments)
+        shared = spark.sparkContext.broadcast((common, _shard(built, low, high)))
+        passes.append(scratch.store(texts.mapInArrow(
+            _scorer(shared, low, high, segments, whole),
+            f"{sums}, rare array<bigint>, uses array<bigint>, before array<bigint>, level array<tinyint>"), f"scored-{low}"))
+        shared.destroy()
+    rare = passes[0].select("row", F.posexplode("rare").alias("place", "key")).join(words, "key", "left").groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n")))).getField("n").alias("counts"))
+    scored = reduce(DataFrame.unionAll, passes).join(rare, "row", "left").mapInArrow(_with_rare_words(whole), sums)
+    base, pair = F.sum("base_score"), F.sum("pair_score")
+    high, low = F.greatest(base, pair), F.least(base, pair)
+    return scored.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"),
-        (high + F.log10((1 + F.pow(F.lit(10.0), low - high)) / 2)).alias("score"))
+        (high + F.log10((1 + F.pow(F.lit(10.0), low - high)) / 2)).alias("score")).drop("row")
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -140,6 +140,21 @@ def test_language_model_prefers_known_pairs(spark, docs, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def scores_of(docs):
+    from pyspark.sql import functions as F
+    return sorted((s.doc_id or -1, s.n_tokens, s.n_known, round(s.base_score, 6), round(s.score, 6))
+                  for s in language_model.score_texts(docs, F.expr("doc_id <> 2")).collect())
+
+
+def test_language_model_does_not_depend_on_shards(docs, monkeypatch):
+    want = scores_of(docs)
+    # Several shards.
+    monkeypatch.setattr(language_model, "SHARD_BITS", 4 * language_model.SEGMENT_BITS)
+    assert scores_of(docs) == want
+    # Pairs that occur once count too.
+    assert next(s for s in want if s[0] == 10)[4] > next(s for s in want if s[0] == 10)[3] + 1
+
+
 def test_count_filter_returns_levels():
     keys = language_model.mix(np.arange(1, 2001, dtype=np.uint64))
     levels = np.arange(2000) % 5 + 1
