@@ -239,7 +239,7 @@ def _with_rare_words(whole: float) -> Callable:
             def filled(name: str) -> np.ndarray:
                 values = batch.column(name).flatten().to_numpy().copy()
                 open_ = values < 0
-                values[open_] = 0
+                values[open_] = counts[start[text[open_]] + ~values[open_]]
                 return values
 
             scores = _pair_scores(filled("uses"), filled("before"), batch.column("level").flatten().to_numpy(), whole)

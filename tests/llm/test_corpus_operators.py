@@ -146,11 +146,13 @@ def scores_of(docs):
                   for s in language_model.score_texts(docs, F.expr("doc_id <> 2")).collect())
 
 
-def test_language_model_does_not_depend_on_shards(docs, monkeypatch):
+def test_language_model_does_not_depend_on_shards_or_common_words(docs, monkeypatch):
     want = scores_of(docs)
-    # Several shards.
+    # Several shards, then also all but three words rare.
     monkeypatch.setattr(language_model, "SHARD_BITS", 4 * language_model.SEGMENT_BITS)
     assert scores_of(docs) == want
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 3)
+    assert scores_of(docs) == want
     # Pairs that occur once count too.
     assert next(s for s in want if s[0] == 10)[4] > next(s for s in want if s[0] == 10)[3] + 1
 
