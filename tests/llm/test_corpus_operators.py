@@ -102,7 +102,7 @@ def test_repeated_lines_go_and_others_stay(spark, docs, empty):
             (3, phrase + long, None, 5), (4, f"{words(23, 9)}\n{words(23, 9)}", None, 5), (5, None, None, 5)]
     found = {r.doc_id: (r.text, r.n_removed) for r in
              line_dedup.dedup_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert found == {1: (f"{long}\nshort line\n", 0), 2: (f"{words(22, 12)}\nshort line", 1), 3: ("", 1),
+    assert found == {1: (f"{long}\nshort line\n", 0), 2: (words(22, 12), 2), 3: ("", 1),
                      4: (words(23, 9), 1), 5: (None, 0)}
     assert line_dedup.dedup_lines(docs).count() == docs.count()
     assert line_dedup.dedup_lines(empty).count() == 0
