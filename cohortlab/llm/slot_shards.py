@@ -19,8 +19,6 @@ from cohortlab.sources.tables import read_table
 SLOTS = 8_192
 SHARDS = 40
 RECORD_BYTES = 16
-# A shard may hold this share more than the mean before slots move away from it.
-TOLERANCE = 0.01
 
 
 def slot_of(key: Column, slots: int = SLOTS) -> Column:
@@ -40,8 +38,8 @@ def assign_slots(sizes: list[int], shards: int, current: list[int] | None = None
     """The shard of each slot, so that shards hold near-equal bytes.
 
     Without a current assignment the largest slots are placed first, each on the
-    emptiest shard.  With one, slots leave their shard only if it holds too much (or no
-    longer exists), the largest that fit first, so few records move.
+    emptiest shard.  With one, slots leave their shard only if it still holds the mean
+    without them (or no longer exists), the largest first, so few records move.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")
@@ -50,13 +48,11 @@ def assign_slots(sizes: list[int], shards: int, current: list[int] | None = None
     for slot, shard in enumerate(placed):
         if shard >= 0:
             loads[shard] += sizes[slot]
-    limit = sum(sizes) / shards * (1 + TOLERANCE)
+    mean = sum(sizes) / shards
     by_size = sorted(range(len(sizes)), key=lambda s: (-sizes[s], s))
     for slot in by_size:
         shard = placed[slot]
-        # A slot that is a shard's whole load cannot be placed better.
-        if shard >= 0 and loads[shard] > limit and 0 < sizes[slot] < loads[shard] \
-                and loads[shard] - sizes[slot] >= limit * (1 - 2 * TOLERANCE):
+        if shard >= 0 and sizes[slot] and loads[shard] - sizes[slot] >= mean:
             loads[shard] -= sizes[slot]
             placed[slot] = -1
     emptiest = [(load, shard) for shard, load in enumerate(loads)]

@@ -15,7 +15,9 @@ many appended words and many texts at once.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -166,12 +168,12 @@ def _caught(windows: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.nda
 
 def _batch_runs(texts: list[list[bytes]]) -> Iterator[np.ndarray]:
     """The runs of each text; the texts are laid out in one sequence, a unique mark after each."""
-    numbers: dict[bytes, int] = {}
+    numbers = defaultdict(count().__next__)
     ends = np.cumsum([len(words) + 1 for words in texts])
     codes = np.empty(int(ends[-1]), dtype=np.int64)
     codes[ends - 1] = -np.arange(1, len(texts) + 1)
     for end, words in zip(ends, texts):
-        codes[end - 1 - len(words):end - 1] = [numbers.setdefault(word, len(numbers)) for word in words]
+        codes[end - 1 - len(words):end - 1] = list(map(numbers.__getitem__, words))
     found = find_runs(codes, max(map(len, texts)))
     bounds = np.searchsorted(found[:, 0], np.concatenate([[0], ends]))
     for end, words, low, high in zip(ends, texts, bounds[:-1], bounds[1:]):

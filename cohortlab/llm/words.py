@@ -71,10 +71,14 @@ def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, bounds): the byte span of each word, and where each row's words begin."""
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               outside: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, bounds): the byte span of each word, and where each row's words begin.
+
+    outside: for each byte value, whether it lies between words.
+    """
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~_IS_SPACE[data]
+    inside[:-1] = ~outside[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     cut = offsets[:-1][inside[offsets[:-1]]]
@@ -93,9 +97,10 @@ def hashed_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return starts, ends, span_hashes(_BYTE_CODES[_LOWER[data]], starts, ends)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                outside: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): a hash for every word, and where each row's words begin."""
-    starts, ends, bounds = word_spans(data, offsets)
+    starts, ends, bounds = word_spans(data, offsets, outside)
     return span_hashes(_BYTE_CODES[_LOWER[data]], starts, ends), bounds
 
 
