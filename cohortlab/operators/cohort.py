@@ -51,13 +51,13 @@ def subject_labels(subjects: DataFrame, key: str = "subject_id", label: str = "l
     """One row per subject of the sheet: label, entry count and first-row attributes.
 
     ``label`` is the non-null label of the earliest row (by ``order``) that has
-    one; ``attributes`` come from the earliest row.  Ties on ``order`` are
-    broken by the values themselves so the result is deterministic.
+    one, 1 when several rows of that time differ; ``attributes`` come from the
+    earliest row, the smallest value on ties.
     """
     sheet = checked_labels(subjects, key, label)
     first_known = F.min(F.when(col(label).isNotNull(),
-                               F.struct(col(order).alias("o"), col(label).alias("v"))))
-    aggs = [first_known["v"].alias(label), F.count(F.lit(1)).alias("entries")]
+                               F.struct(col(order).alias("o"), (-col(label)).alias("v"))))
+    aggs = [(-first_known["v"]).alias(label), F.count(F.lit(1)).alias("entries")]
     for a in attributes:
         aggs.append(F.min(F.struct(col(order).alias("o"), col(a).alias("v")))["v"].alias(a))
     return sheet.groupBy(col(key)).agg(*aggs)

@@ -31,15 +31,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.functions.columns import col, is_finite
+from cohortlab.functions.columns import col, finite_or_null
 from cohortlab.functions.tails import normal_two_sided
 from cohortlab.operators.prepare import all_finite
 from cohortlab.session import materialize
@@ -63,6 +64,7 @@ class LogisticModel:
     coefficients: tuple[float, ...]
     means: tuple[float, ...]
     scales: tuple[float, ...]
+    converged: bool = True
 
     def raw_coefficients(self) -> tuple[float, list[float]]:
         """Intercept and slopes on the raw (unscaled) features."""
@@ -160,7 +162,6 @@ class _State:
     trial: np.ndarray | None = None
     done: bool = False
     passes: int = 0
-    history: list = field(default_factory=list)
 
 
 def _moment_pass(features: Sequence[str], label: str, fold_col: str | None,
@@ -251,7 +252,7 @@ def _moment_pass(features: Sequence[str], label: str, fold_col: str | None,
     return run
 
 
-_PASS_SCHEMA = T.StructType([T.StructField("m", T.IntegerType()),
+PASS_SCHEMA = T.StructType([T.StructField("m", T.IntegerType()),
                              T.StructField("i", T.IntegerType()),
                              T.StructField("v", T.DoubleType())])
 
@@ -312,47 +313,61 @@ def fit_l1_batch(rows: DataFrame, features: Sequence[str], specs: Sequence[Model
         means, scales = _training_scaling(data, safe, specs, fold_col, copy_col)
     else:
         means, scales = np.zeros((len(specs), p)), np.ones((len(specs), p))
-    penalty = np.ones(q)
-    if not penalize_intercept:
-        penalty[0] = 0.0
-    states = [_State(theta=np.zeros(q)) for _ in specs]
+    start = np.zeros((len(specs), q))
     if init is not None:
         b_raw, w_raw = float(init[0]), np.asarray(init[1], dtype=float)
-        for m, st in enumerate(states):
-            st.theta = np.concatenate([[b_raw + float(w_raw @ means[m])], w_raw * scales[m]])
-    for s in states:
-        s.trial = s.theta.copy()
+        start[:, 0] = b_raw + means @ w_raw
+        start[:, 1:] = w_raw * scales
     iu = np.triu_indices(q)
-    spark = rows.sparkSession
+
+    def evaluate(active: list[int], thetas: np.ndarray):
+        run = _moment_pass(safe, label, fold_col, copy_col, specs, active,
+                           means[active], scales[active], thetas)
+        flat = collect_sums(data.mapInArrow(run, PASS_SCHEMA), len(active), 1 + q + len(iu[0]))
+        hess = np.zeros((len(active), q, q))
+        hess[:, iu[0], iu[1]] = flat[:, 1 + q:]
+        return flat[:, 0], flat[:, 1:1 + q], hess + np.transpose(np.triu(hess, 1), (0, 2, 1))
+
     # Models per pass, so that each task's sums and the rows the driver
     # collects stay within a fixed budget however many folds there are.
-    per_pass = max(1, MOMENT_BUDGET // (1 + q + len(iu[0])))
-    passes = [0] * len(states)
+    thetas, done = minimize_l1(evaluate, start, c, penalize_intercept, max_passes, tol,
+                               max(1, MOMENT_BUDGET // (1 + q + len(iu[0]))))
+    return [LogisticModel(tuple(features), float(theta[0]), tuple(theta[1:].tolist()),
+                          tuple(means[m].tolist()), tuple(scales[m].tolist()), bool(done[m]))
+            for m, theta in enumerate(thetas)]
+
+
+def collect_sums(parts: DataFrame, models: int, size: int) -> np.ndarray:
+    """Add up the (m, i, v) rows of all tasks on the executors; returns models x size numbers."""
+    sums = parts.groupBy("m", "i").agg(F.sum("v").alias("v")).toArrow()
+    total = np.zeros((models, size))
+    total[sums["m"].to_numpy(), sums["i"].to_numpy()] = sums["v"].to_numpy()
+    return total
+
+
+def minimize_l1(evaluate, start: np.ndarray, c: float = 1.0, penalize_intercept: bool = True,
+                max_passes: int = 100, tol: float = 1e-10, per_pass: int | None = None):
+    """Minimize C * loss + sum |theta| for many models by proximal Newton steps.
+
+    ``evaluate(active, thetas)`` returns loss, gradient and Hessian of the numbered models
+    at the given coefficients; at most ``per_pass`` models are asked for at once.  Returns
+    the coefficients (one row per model) and which models converged within ``max_passes``.
+    """
+    penalty = np.ones(start.shape[1])
+    if not penalize_intercept:
+        penalty[0] = 0.0
+    states = [_State(theta=theta.copy(), trial=theta.copy()) for theta in start]
     while True:
-        active = [m for m, s in enumerate(states) if not s.done and passes[m] < max_passes]
+        active = [m for m, s in enumerate(states) if not s.done and s.passes < max_passes]
         active = active[:per_pass]
         if not active:
             break
-        for m in active:
-            passes[m] += 1
-        thetas = np.array([states[m].trial for m in active])
-        run = _moment_pass(safe, label, fold_col, copy_col, specs, active,
-                           means[active], scales[active], thetas)
-        sums = (data.mapInArrow(run, _PASS_SCHEMA)
-                    .groupBy("m", "i").agg(F.sum("v").alias("v"))
-                    .toArrow())
-        size = 1 + q + len(iu[0])
-        flat = np.zeros((len(active), size))
-        flat[sums["m"].to_numpy(), sums["i"].to_numpy()] = sums["v"].to_numpy()
-        grads = flat[:, 1:1 + q]
-        hess = np.zeros((len(active), q, q))
-        hess[:, iu[0], iu[1]] = flat[:, 1 + q:]
-        hess = hess + np.transpose(np.triu(hess, 1), (0, 2, 1))
+        loss, grads, hess = evaluate(active, np.array([states[m].trial for m in active]))
         accepted = []
         for a, m in enumerate(active):
             s = states[m]
             s.passes += 1
-            obj = c * flat[a, 0] + float(np.sum(penalty * np.abs(s.trial)))
+            obj = c * loss[a] + float(np.sum(penalty * np.abs(s.trial)))
             first = s.grad is None
             if first or obj <= s.objective + 1e-4 * s.step * s.decrease:
                 s.theta, s.objective, s.grad, s.hess = s.trial.copy(), obj, grads[a], hess[a]
@@ -376,14 +391,8 @@ def fit_l1_batch(rows: DataFrame, features: Sequence[str], specs: Sequence[Model
                 s.trial = s.theta + d[k]
                 if np.max(np.abs(d[k])) < tol or -s.decrease <= 1e-14 * max(1.0, abs(s.objective)):
                     s.done = True
-    models = []
-    for m, s in enumerate(states):
-        theta = np.where(np.abs(s.theta) < 1e-15, 0.0, s.theta)
-        models.append(LogisticModel(tuple(features), float(theta[0]),
-                                    tuple(float(v) for v in theta[1:]),
-                                    tuple(float(v) for v in means[m]),
-                                    tuple(float(v) for v in scales[m])))
-    return models
+    thetas = np.array([np.where(np.abs(s.theta) < 1e-15, 0.0, s.theta) for s in states]).reshape(start.shape)
+    return thetas, [s.done for s in states]
 
 
 def _training_scaling(data: DataFrame, features: Sequence[str], specs: Sequence[ModelSpec],
@@ -528,24 +537,65 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
                                *[col(f).cast("double").alias(s) for f, s in zip(features, safe)]))
     names, features, label = features, safe, "_y"
     stats = _univariate_stats(df, features, label)
-    result: dict[str, tuple] = {}
+
+    def sums(order: list[int], coef: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        run = _univariate_pass([features[i] for i in order], label, coef, centre, spread)
+        return collect_sums(df.mapInArrow(run, PASS_SCHEMA), len(order), 6)
+
+    rows = [(name, *row) for name, row in zip(names, _newton_each(len(names), stats, sums, max_iter, tol))]
+    return df.sparkSession.createDataFrame(rows, UNIVARIATE_SCHEMA)
+
+
+def univariate_logit_long(df: DataFrame, label: str = "label", max_iter: int = 100,
+                          tol: float = 1e-10) -> DataFrame:
+    """The fits of :func:`univariate_logit` over long rows: feature, value and a known label.
+
+    The features are those that the rows name, whatever files or tables they come from.
+    ``n`` counts a feature's finite values, also when it has no fit.
+    """
+    data = materialize(df.select("feature", F.coalesce(finite_or_null(F.col("value").cast("double")), F.lit(math.nan))
+                                 .alias("x"), col(label).cast("double").alias("y")))
+    x = F.when(~F.isnan("x"), F.col("x"))
+    found = data.groupBy("feature").agg(
+        F.count(x).alias("n"), F.avg(x).alias("m"), F.sum(F.when(x.isNotNull(), F.col("y"))).cast("int").alias("y"),
+        *[how(F.when(F.col("y") == k, x)).alias(f"{name}{k}") for k in (0, 1)
+          for name, how in (("a", F.min), ("A", F.max))]).orderBy("feature").collect()
+    names = [r["feature"] for r in found]
+    # One entry per feature and statistic, under the names that the Newton steps use.
+    stats = {f"{k}{i}": r[k] for i, r in enumerate(found) for k in ("n", "m", "y", "a0", "A0", "a1", "A1")}
+
+    def sums(order: list[int], coef: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        run = _long_pass([names[i] for i in order], coef, centre, spread)
+        return collect_sums(data.mapInArrow(run, PASS_SCHEMA), len(order), 6)
+
+    rows = [(r["feature"], r["n"], *row[1:]) for r, row in zip(found, _newton_each(len(names), stats, sums, max_iter, tol))]
+    return df.sparkSession.createDataFrame(rows, UNIVARIATE_SCHEMA)
+
+
+def _newton_each(p: int, stats: dict, sums, max_iter: int, tol: float) -> list[tuple]:
+    """(n, coefficient, odds_ratio, z, p_value, status) of features 0 to p - 1.
+
+    ``stats`` is as :func:`_univariate_stats` returns it.  ``sums(order, coef, centre, spread)``
+    returns the six sums of one Newton step for the features that still iterate.
+    """
+    result: dict[int, tuple] = {}
     live: dict[int, list[float]] = {}
     # Each feature is centred by its mean and scaled by its range while
     # iterating; z and p do not depend on that scale, and the slope is
     # reported back in raw units.  A zero range means a constant feature.
     spread: dict[int, float] = {}
-    for i, f in enumerate(features):
+    for i in range(p):
         n = stats[f"n{i}"]
         lows = [v for v in (stats[f"a0{i}"], stats[f"a1{i}"]) if v is not None]
         highs = [v for v in (stats[f"A0{i}"], stats[f"A1{i}"]) if v is not None]
         spread[i] = (max(highs) - min(lows)) if n and lows and highs else 0.0
         if not n or not spread[i] > 0.0:
-            result[f] = (f, None, None, None, None, None, "degenerate")
+            result[i] = (*[None] * 5, "degenerate")
             continue
         n1 = stats[f"y{i}"]
         a0, A0, a1, A1 = (stats[f"a0{i}"], stats[f"A0{i}"], stats[f"a1{i}"], stats[f"A1{i}"])
         if n1 in (0, n) or A0 is None or A1 is None or A0 <= a1 or A1 <= a0:
-            result[f] = (f, None, None, None, None, None, "failed")
+            result[i] = (*[None] * 5, "failed")
             continue
         ybar = n1 / n
         live[i] = [math.log(ybar / (1 - ybar)), 0.0]
@@ -554,15 +604,8 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
         if not live:
             break
         order = sorted(live)
-        coef = np.array([live[i] for i in order])
-        centre = np.array([stats[f"m{i}"] for i in order])
-        scales = np.array([spread[i] for i in order])
-        run = _univariate_pass([features[i] for i in order], label, coef, centre, scales)
-        sums = (df.mapInArrow(run, _PASS_SCHEMA).groupBy("m", "i")
-                  .agg(F.sum("v").alias("v")).collect())
-        acc = np.zeros((len(order), 6))
-        for r in sums:
-            acc[r["m"], r["i"]] = r["v"]
+        acc = sums(order, np.array([live[i] for i in order]), np.array([stats[f"m{i}"] for i in order]),
+                   np.array([spread[i] for i in order]))
         for a, i in enumerate(order):
             b0, b1 = live[i]
             g0, g1, h0, h1, h2, loss = (float(v) for v in acc[a])
@@ -575,7 +618,7 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
                     continue
             det = h0 * h2 - h1 * h1
             if not det > 0 or not math.isfinite(det):
-                result[features[i]] = (features[i], None, None, None, None, None, "failed")
+                result[i] = (*[None] * 5, "failed")
                 del live[i]
                 continue
             d0 = (h2 * g0 - h1 * g1) / det
@@ -586,12 +629,8 @@ def univariate_logit(df: DataFrame, features: Sequence[str], label: str = "label
             live[i] = [b0 + d0 + (b1 + d1) * shift, b1 + d1]
             taken[i] = (loss, d0 + d1 * shift, d1)
             if max(abs(d0), abs(d1)) < tol * max(1.0, abs(b0), abs(b1)):
-                _finish(result, features[i], int(stats[f"n{i}"]), spread[i], live.pop(i), h0, det)
-    for i in list(live):
-        result[features[i]] = (features[i], None, None, None, None, None, "failed")
-    spark = df.sparkSession
-    return spark.createDataFrame([(n,) + result[f][1:] for n, f in zip(names, features)],
-                                 UNIVARIATE_SCHEMA)
+                result[i] = _finished(int(stats[f"n{i}"]), spread[i], live.pop(i), h0, det)
+    return [result.get(i, (*[None] * 5, "failed")) for i in range(p)]
 
 
 _STATS_SCHEMA = T.StructType([
@@ -693,8 +732,34 @@ def _univariate_pass(names: Sequence[str], label: str, coef: np.ndarray, centre:
     return run
 
 
-def _finish(result, feature, n, scale, coef, h0, det):
-    """Record an 'ok' fit: slope in raw units, odds ratio, Wald z and p-value."""
+def _long_pass(names: Sequence[str], coef: np.ndarray, centre: np.ndarray, spread: np.ndarray):
+    """Arrow pass over long rows: the sums of :func:`_univariate_pass` for every named feature."""
+    known = pa.array(names, pa.string())
+
+    def run(batches):
+        acc = np.zeros((len(names), 6))
+        for rb in batches:
+            at = pc.index_in(rb.column("feature"), value_set=known)
+            x = rb.column("x").to_numpy(zero_copy_only=False)
+            ok = np.asarray(pc.is_valid(at)) & np.isfinite(x)
+            f = at.fill_null(0).to_numpy(zero_copy_only=False)[ok]
+            y = rb.column("y").to_numpy(zero_copy_only=False)[ok]
+            xs = (x[ok] - centre[f]) / spread[f]
+            eta = coef[f, 0] + coef[f, 1] * xs
+            m = 0.5 * (1.0 + np.tanh(0.5 * eta))
+            w = m * (1.0 - m)
+            parts = [y - m, (y - m) * xs, w, w * xs, w * xs * xs, np.logaddexp(0.0, eta) - y * eta]
+            acc += np.column_stack([np.bincount(f, weights=v, minlength=len(names)) for v in parts])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(np.arange(len(names), dtype=np.int32), 6)),
+             pa.array(np.tile(np.arange(6, dtype=np.int32), len(names))),
+             pa.array(acc.ravel())], names=["m", "i", "v"])
+
+    return run
+
+
+def _finished(n, scale, coef, h0, det) -> tuple:
+    """An 'ok' fit: slope in raw units, odds ratio, Wald z and p-value."""
     b1 = coef[1]
     se = math.sqrt(h0 / det)
     z = b1 / se
@@ -703,4 +768,4 @@ def _finish(result, feature, n, scale, coef, h0, det):
         odds = math.exp(slope)
     except OverflowError:
         odds = math.inf
-    result[feature] = (feature, n, slope, odds, z, normal_two_sided(z), "ok")
+    return n, slope, odds, z, normal_two_sided(z), "ok"

@@ -20,6 +20,8 @@ from cohortlab.functions.tails import t_two_sided
 from cohortlab.operators.ordering import rank_within, running_totals
 from cohortlab.session import materialize
 
+METRICS = ("auc", "accuracy", "precision", "recall", "f1", "npv", "specificity")
+
 
 def _levels(df: DataFrame, label: str, score: str, by: Sequence[str],
             weight: str | None = None) -> DataFrame:
@@ -269,7 +271,6 @@ def metrics_long(df: DataFrame, label: str = "label", score: str = "probability"
     auc = roc_auc(df, label, score, groups).select(*groups, "auc")
     cls = classification_metrics(df, label, prediction, groups)
     both = cls.join(auc, groups, "left")
-    names = ["auc", "accuracy", "precision", "recall", "f1", "npv", "specificity"]
     pairs = [F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value"))
-             for n in names]
+             for n in METRICS]
     return both.select(F.explode(F.array(*pairs)).alias("_m")).select("_m.metric", "_m.value")

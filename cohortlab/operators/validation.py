@@ -61,13 +61,14 @@ def cross_validate(rows: DataFrame, features: Sequence[str], fold: str = "fold",
                    label: str = "label", row_key: str = "row_id",
                    augment: Augmentation | None = None, c: float = 1.0,
                    keep: Sequence[str] = ("subject_id",), skip_one_class: bool = False,
-                   keep_models: bool = True) -> CrossValidation:
+                   keep_models: bool = True, scale: bool = True) -> CrossValidation:
     """Fit one model per fold on the other folds' rows and score the fold's rows.
 
     ``rows`` must have every feature finite; without features the models have an
     intercept only.  With ``augment``, training rows get noise copies (test rows too when
     side='both').  With ``skip_one_class``, folds whose training side lacks a label are
     skipped.  ``keep_models=False`` suits very many folds: only predictions are kept.
+    ``scale=False`` takes the features as already standardized.
     """
     features = list(features)
     spark = rows.sparkSession
@@ -86,7 +87,7 @@ def cross_validate(rows: DataFrame, features: Sequence[str], fold: str = "fold",
     out_cols = [row_key, *(["copy"] if copy_col else []), *keep, fold, label, "probability", "prediction"]
     # Each model differs from the pooled fit by little: starting there saves whole passes.
     pooled = fit_l1_batch(data, features, [ModelSpec(None, max_copy)], label=label,
-                          fold_col=FOLD_CODE, copy_col=copy_col, c=c)[0]
+                          fold_col=FOLD_CODE, copy_col=copy_col, c=c, scale=scale)[0]
     path = run_path(spark, "fold_predictions")
     models = {}
     n_folds = codes.count()
@@ -94,7 +95,7 @@ def cross_validate(rows: DataFrame, features: Sequence[str], fold: str = "fold",
     for start in range(0, max(n_folds, 1), FOLD_BLOCK):
         block = range(start, min(start + FOLD_BLOCK, n_folds))
         fitted = fit_l1_batch(data, features, [ModelSpec(k, max_copy) for k in block], label=label,
-                              fold_col=FOLD_CODE, copy_col=copy_col, c=c,
+                              fold_col=FOLD_CODE, copy_col=copy_col, c=c, scale=scale,
                               init=pooled.raw_coefficients()) if block else []
         table = models_table(spark, fitted, block, FOLD_CODE, T.IntegerType())
         scored = score_by_model(test, features, table, FOLD_CODE).select(*out_cols)

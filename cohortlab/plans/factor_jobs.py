@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cohort, factors, metrics, profile, sampling, screening
-from cohortlab.operators.validation import cross_validate, fit_one
+from cohortlab.operators.validation import fit_one
 from cohortlab.operators.logistic import score
 from cohortlab.plans import inputs
-from cohortlab.session import write_result
+from cohortlab.plans.fold_jobs import factor_folds
+from cohortlab.session import materialize, write_result
 from cohortlab.sources import tables
 
 FACTOR_COLUMNS = ("factor_1", "factor_2", "factor_3", "factor_4")
@@ -168,19 +169,22 @@ def cross_loading_features(spark: SparkSession, data_dir: str, threshold: float
                 .where(F.col("factors") >= 2))
 
 
-def _factor_cohort(spark: SparkSession, data_dir: str, threshold: float):
+def _factor_cohort(spark: SparkSession, rows: DataFrame, external: DataFrame, threshold: float):
     """Screen by correlation, fit ML + promax factors on complete labelled rows,
-    and score internal and external rows with the fitted model."""
-    rows = inputs.labelled(spark, data_dir)
+    and score internal and external rows with the fitted model.
+
+    Returns None when no feature passes the screen or no row is complete on those that do.
+    """
     kept = screening.survivors(
         screening.screen_correlation(rows, inputs.features_of(rows), "label", threshold))
     complete = screening.complete_rows(rows, kept)
-    _, means, sds, R = screening.correlation_summary(complete, kept)
+    n, means, sds, R = screening.correlation_summary(complete, kept) if kept else (0, None, None, None)
+    if not n:
+        return None
     model = factors.fit_factors(R, kept, means, sds, method="ml", rotation="promax")
     keys = ("row_id", "subject_id", "label")
     internal = factors.factor_scores(complete, model, keep=keys)
     # The external cohort is scored on the features that it has.
-    external = inputs.labelled(spark, data_dir, external=True)
     shared = [j for j, f in enumerate(model.features) if f in external.columns]
     if not shared:
         raise ValueError("the external cohort has none of the screened features")
@@ -190,47 +194,50 @@ def _factor_cohort(spark: SparkSession, data_dir: str, threshold: float):
                       correlation=model.correlation[np.ix_(shared, shared)])
     projected = factors.factor_scores(screening.complete_rows(external, partial.features), partial, keep=keys)
     names = [f"factor_{i + 1}" for i in range(model.k)]
-    return model, internal, projected, names
+    return model, projected, fit_one(internal, names)
 
 
 def evaluate_factors(spark: SparkSession, data_dir: str, threshold: float = 0.25,
                      k: int = 5, seed: int = 42) -> DataFrame:
-    """Screen, fit ML + promax factors, cross-validate an L1 model on the scores,
-    and score the external cohort with a model trained on all internal scores.
+    """Cross-validate models on ML + promax factor scores, then test one on the external cohort.
 
-    Returns rows (scope, fold, rows, auc, accuracy) for each fold, the fold mean
-    and the external cohort; the loadings are written as ``evaluate_factors_loadings``.
+    Each fold screens features and fits its factors on its training rows only.  Returns rows
+    (scope, fold, rows, auc, accuracy) for each fold, the fold mean and the external cohort,
+    whose model learns from all internal rows; that model's loadings are written as
+    ``evaluate_factors_loadings``.  Where a screen keeps no feature the metrics are NULL.
     """
-    model, internal, projected, names = _factor_cohort(spark, data_dir, threshold)
-    write_result(factors.loadings_table(spark, model), "evaluate_factors_loadings")
-    folded = sampling.kfold_stratified_subjects(internal, k=k, seed=seed)
-    cv = cross_validate(folded, names, "fold")
-    auc = metrics.roc_auc(cv.predictions, by=["fold"]).select("fold", "auc")
-    acc = metrics.classification_metrics(cv.predictions, by=["fold"]).select(
-        "fold", "accuracy", (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("rows"))
-    per = acc.join(auc, "fold", "left").select(F.lit("fold").alias("scope"), "fold", "rows",
-                                               "auc", "accuracy")
+    rows = materialize(sampling.kfold_stratified_subjects(inputs.labelled(spark, data_dir), k=k, seed=seed))
+    per = factor_folds(spark, rows, threshold).select(
+        F.lit("fold").alias("scope"), "fold", F.col("test_rows").alias("rows"), "auc", "accuracy")
+    per = materialize(per)
     mean = per.agg(F.lit("mean").alias("scope"), F.lit(None).cast("int").alias("fold"),
                    F.sum("rows").alias("rows"), F.avg("auc").alias("auc"),
                    F.avg("accuracy").alias("accuracy"))
-    ext = score(projected, fit_one(internal, names))
-    ext_auc = metrics.roc_auc(ext).select("auc").withColumn("_j", F.lit(0))
-    ext_acc = metrics.classification_metrics(ext).select(
-        "accuracy", (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("rows")
-    ).withColumn("_j", F.lit(0))
-    external = ext_acc.join(ext_auc, "_j").select(
-        F.lit("external").alias("scope"), F.lit(None).cast("int").alias("fold"), "rows", "auc", "accuracy")
+    found = _factor_cohort(spark, rows.drop("fold"), inputs.labelled(spark, data_dir, external=True), threshold)
+    tested = (0, None, None)
+    if found:
+        model, projected, final = found
+        write_result(factors.loadings_table(spark, model), "evaluate_factors_loadings")
+        scored = materialize(score(projected, final).select("label", "probability", "prediction"))
+        values = {r["metric"]: r["value"] for r in metrics.metrics_long(scored).collect()}
+        tested = (scored.count(), values.get("auc"), values.get("accuracy"))
+    external = spark.createDataFrame([("external", None, *tested)], per.schema)
     return per.unionByName(mean).unionByName(external)
 
 
 def external_factor_validation(spark: SparkSession, data_dir: str,
                                threshold: float = 0.25) -> DataFrame:
     """Fit factors on the screened internal cohort, train on the scores, project the
-    external cohort and report seven classification metrics on it."""
-    model, internal, projected, names = _factor_cohort(spark, data_dir, threshold)
-    final = fit_one(internal, names)
-    return metrics.metrics_long(score(projected, final))
+    external cohort and report seven classification metrics on it.
 
+    All metrics are NULL when the screen keeps no feature.
+    """
+    found = _factor_cohort(spark, materialize(inputs.labelled(spark, data_dir)),
+                           inputs.labelled(spark, data_dir, external=True), threshold)
+    if found is None:
+        return spark.createDataFrame([(m, None) for m in metrics.METRICS], "metric string, value double")
+    _, projected, final = found
+    return metrics.metrics_long(score(projected, final))
 
 
 # ---------------------------------------------------------------------------

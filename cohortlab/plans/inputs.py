@@ -77,7 +77,7 @@ LABELLED_ROWS_SQL = """
 WITH labels AS (
   SELECT subject_id, label FROM (
     SELECT subject_id, label,
-           row_number() OVER (PARTITION BY subject_id ORDER BY enrolled_at, label) AS rn
+           row_number() OVER (PARTITION BY subject_id ORDER BY enrolled_at, label DESC) AS rn
     FROM subjects WHERE label IS NOT NULL) WHERE rn = 1),
 sites AS (
   SELECT subject_id, site FROM (

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cohort, metrics, sampling
 from cohortlab.operators.logistic import INTERCEPT, check_features, score
+from cohortlab.operators.prepare import all_finite, fit_scaling
 from cohortlab.plans import inputs
 from cohortlab.sources import tables
 
@@ -100,23 +103,55 @@ def best_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = inputs.labelled(spark, data_dir)
     folds = sampling.snake_subject_folds(rows).select("subject_id", "fold")
     model = inputs.saved_model(spark, data_dir)
-    from cohortlab.operators.prepare import all_finite
     scored = score(rows.where(all_finite(model.features)), model).join(folds, "subject_id")
     per_fold = metrics.classification_metrics(scored, by=["fold"]).withColumn(
         "rows", F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp"))
     return metrics.best_by(per_fold, "accuracy", "fold").select("fold", "accuracy", "rows")
 
 
-def validate_external(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven classification metrics of the saved model on the labelled external cohort.
+def _external_rows(spark: SparkSession, data_dir: str, rescale: str) -> DataFrame:
+    """Complete labelled external rows scored by the saved model; 0.5 counts as positive.
 
-    Rows are scored with the saved scaling; a probability of exactly 0.5 counts
-    as positive.  Fails, naming them, when the cohort lacks model features.
+    ``rescale`` is 'training' for the saved means and deviations or 'external' for those
+    of the scored rows themselves.
     """
+    if rescale not in ("training", "external"):
+        raise ValueError(f"rescale must be 'training' or 'external', not {rescale!r}")
     model = inputs.saved_model(spark, data_dir)
     check_features(inputs.external_observations(spark, data_dir), model, "external cohort")
-    rows = inputs.scored_labelled(spark, data_dir, external=True, inclusive=True)
-    return metrics.metrics_long(rows)
+    rows = inputs.labelled(spark, data_dir, external=True).where(all_finite(model.features))
+    if rescale == "external":
+        own = fit_scaling(rows, model.features)
+        model = replace(model, means=tuple(m or 0.0 for m in own.means), scales=own.scales)
+    return score(rows, model, inclusive=True)
+
+
+def validate_external(spark: SparkSession, data_dir: str, rescale: str = "training") -> DataFrame:
+    """Seven classification metrics of the saved model on the labelled external cohort.
+
+    Rows are scored with the saved scaling, or with their own (``rescale='external'``); a
+    probability of exactly 0.5 counts as positive.  Fails, naming them, when the cohort
+    lacks model features.
+    """
+    return metrics.metrics_long(_external_rows(spark, data_dir, rescale))
+
+
+def compare_external_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model on the external cohort under the saved scaling and under the cohort's own.
+
+    Another lab's stain and scanner shift whole features; scaling by the cohort's own
+    statistics takes such shifts out, at the price of needing many rows at once.
+    """
+    names = ["accuracy", "precision", "recall", "f1", "npv", "specificity"]
+    parts = [_external_rows(spark, data_dir, scaling).select(
+        F.lit(scaling).alias("scaling"), "label", "probability", "prediction") for scaling in ("training", "external")]
+    rows = parts[0].unionByName(parts[1])
+    counts = metrics.classification_metrics(rows, by=["scaling"]).join(metrics.roc_auc(rows, by=["scaling"]), "scaling")
+    both = spark.range(2).select(F.when(F.col("id") == 0, "training").otherwise("external").alias("scaling"))
+    # Without rows nothing is counted; the ratios that are 0 then stay 0.
+    return both.join(counts, "scaling", "left").select(
+        "scaling", F.coalesce(F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp"), F.lit(0)).alias("rows"), "auc",
+        *[F.coalesce(n, F.lit(0.0)).alias(n) if n in ("precision", "recall", "f1") else F.col(n) for n in names])
 
 
 # ---------------------------------------------------------------------------
@@ -203,3 +238,38 @@ per AS (SELECT fold, avg(((probability > 0.5)::INTEGER = label)::INTEGER) AS acc
 SELECT fold::INTEGER AS fold, accuracy, rows FROM per
 ORDER BY accuracy DESC, fold LIMIT 1
 """
+
+COMPARE_EXTERNAL_SCALING_SQL = inputs.LABELLED_ROWS_SQL + f"""
+, long AS (
+  SELECT r.row_id, r.label, u.feature, u.value, w.coefficient, w.mean, w.scale
+  FROM ext_labelled r
+  JOIN (UNPIVOT (SELECT row_id, COLUMNS(lambda c: c NOT IN ({inputs.REGION_KEY_COLUMNS_SQL})) FROM ext_labelled)
+        ON COLUMNS(* EXCLUDE (row_id)) INTO NAME feature VALUE value) u USING (row_id)
+  JOIN model_weights w ON w.feature = u.feature WHERE isfinite(u.value)),
+complete AS (SELECT * FROM long QUALIFY count(*) OVER (PARTITION BY row_id)
+                 = (SELECT count(*) FROM model_weights WHERE feature <> 'Intercept')),
+own AS (SELECT feature, avg(value) AS own_mean, stddev_pop(value) AS own_scale FROM complete GROUP BY feature),
+scored AS (
+  SELECT scaling, row_id, any_value(label) AS label,
+         1 / (1 + exp(-((SELECT coefficient FROM model_weights WHERE feature = 'Intercept')
+                        + sum(coefficient * CASE scaling WHEN 'training' THEN (value - mean) / scale
+                              ELSE (value - own_mean) / own_scale END)))) AS probability
+  FROM complete JOIN own USING (feature) CROSS JOIN (VALUES ('training'), ('external')) s(scaling)
+  GROUP BY scaling, row_id),
+c AS (SELECT scaling, count(*) AS rows,
+             count(*) FILTER (WHERE label = 0 AND probability < 0.5) AS tn,
+             count(*) FILTER (WHERE label = 0 AND probability >= 0.5) AS fp,
+             count(*) FILTER (WHERE label = 1 AND probability < 0.5) AS fn,
+             count(*) FILTER (WHERE label = 1 AND probability >= 0.5) AS tp
+      FROM scored GROUP BY scaling),
+pairs AS (SELECT a.scaling, avg(CASE WHEN a.probability > b.probability THEN 1.0
+                                     WHEN a.probability = b.probability THEN 0.5 ELSE 0.0 END) AS auc
+          FROM scored a JOIN scored b ON a.scaling = b.scaling AND a.label = 1 AND b.label = 0 GROUP BY a.scaling)
+SELECT scaling, rows, auc, (tp + tn) / rows AS accuracy,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1,
+       CASE WHEN tn + fn > 0 THEN tn / (tn + fn) END AS npv,
+       CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS specificity
+FROM c LEFT JOIN pairs USING (scaling)
+"""

@@ -60,12 +60,22 @@ def _fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1))
 
 
+def _header(lines: Column) -> Column:
+    """The column names in a file's first line, without surrounding double quotes."""
+    return F.transform(_fields(F.get(lines, F.lit(0))), lambda h: F.regexp_replace(
+        F.regexp_replace(h, r'^"(.*)"$', "$1"), '""', '"'))
+
+
+def column_names(listing: DataFrame, roi: str = "roi") -> DataFrame:
+    """The distinct feature names in the headers, those of files without data lines included."""
+    return (listing.select(F.explode(_header(_lines(F.col("body")))).alias("feature"))
+            .where(F.col("feature") != roi).distinct())
+
+
 def _records(listing: DataFrame) -> DataFrame:
     """One row per data line: file_name, 1-based line, _header names and _fields."""
     lines = listing.select("file_name", _lines(F.col("body")).alias("_lines"))
-    header = F.transform(_fields(F.get("_lines", F.lit(0))), lambda h: F.regexp_replace(
-        F.regexp_replace(h, r'^"(.*)"$', "$1"), '""', '"'))
-    rows = lines.select("file_name", header.alias("_header"),
+    rows = lines.select("file_name", _header(F.col("_lines")).alias("_header"),
                         F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_pos", "_line"))
     return rows.select("file_name", (F.col("_pos") + 1).cast("int").alias("line"), "_header",
                        _fields(F.col("_line")).alias("_fields"))

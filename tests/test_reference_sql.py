@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from cohortlab.plans import cohort_jobs, factor_jobs, saved_model_jobs, screen_jobs, split_jobs
+from cohortlab.plans import cohort_jobs, factor_jobs, saved_model_jobs, screen_jobs, split_jobs, subject_jobs
 
 TABLES = ["subjects", "observations", "external_observations", "key_map", "model_weights",
           "factor_loadings"]
@@ -31,6 +31,10 @@ CASES = [
     (saved_model_jobs.score_observations, saved_model_jobs.SCORE_OBSERVATIONS_SQL),
     (saved_model_jobs.feature_importance, saved_model_jobs.FEATURE_IMPORTANCE_SQL),
     (saved_model_jobs.best_fold, saved_model_jobs.BEST_FOLD_SQL),
+    (saved_model_jobs.compare_external_scaling, saved_model_jobs.COMPARE_EXTERNAL_SCALING_SQL),
+    (subject_jobs.predict_subjects, subject_jobs.PREDICT_SUBJECTS_SQL),
+    (subject_jobs.cohort_flow, subject_jobs.COHORT_FLOW_SQL),
+    (subject_jobs.cohort_shift, subject_jobs.COHORT_SHIFT_SQL),
     (split_jobs.kfold_subjects, split_jobs.KFOLD_SUBJECTS_SQL),
     (split_jobs.fold_profile, split_jobs.FOLD_PROFILE_SQL),
     (split_jobs.leave_one_row_out, split_jobs.LEAVE_ONE_ROW_OUT_SQL),
