@@ -26,7 +26,7 @@ from cohortlab.sources.tables import read_table
 
 # Similarity in percent, so that the limit is exact.
 PERCENT = 75
-BLOCK_SETS = 2_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def needed(size):
@@ -68,11 +68,12 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The smallest hashes of each set, some more than could all be unshared."""
     for batch in batches:
-        found = [s[:prefix_size(len(s)) + _spare(len(s))] if len(s) else s for s in shingle_sets(batch.column("text"))]
-        row = np.repeat(np.arange(len(found)), [len(s) for s in found])
+        sets = [s for s in shingle_sets(batch.column("text")) if len(s)]
+        found = [s[:prefix_size(len(s)) + _spare(len(s))] for s in sets]
+        classes = np.repeat(np.array([_digest(s) for s in sets], dtype=np.int64), [len(s) for s in found])
         shingles = np.concatenate(found) if found else np.zeros(0, np.uint64)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row, pa.int64())),
-                                          pa.array(shingles.view(np.int64))], names=["doc_id", "shingle"])
+        yield pa.RecordBatch.from_arrays([pa.array(classes), pa.array(shingles.view(np.int64))],
+                                         names=["class", "shingle"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,20 +200,23 @@ def _links(sets: DataFrame, scratch: Scratch) -> DataFrame:
     alone = F.col("n") - F.size("found")
     left = (F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - alone).cast("int")
     rare = scratch.store(ranked.filter(left > 0).select(
-        "class", F.explode(F.slice("found", F.lit(1), left)).alias("f")).select("class", "f.shingle"), "rare")
+        "class", "n", F.explode(F.slice("found", F.lit(1), left)).alias("f")).select("class", "n", "f.shingle"), "rare")
     # Near copies mostly agree in their smallest hash; crowded buckets are split at random.
-    total = sets.count()
-    bucket = F.pmod(F.xxhash64(F.array_min("shingles")), F.lit(2 * total // BLOCK_SETS + 1))
-    placed = sets.select("class", bucket.alias("bucket"))
-    sizes = placed.groupBy("bucket").agg(F.ceil(F.count("class") / BLOCK_SETS).alias("splits"))
+    total = sets.agg(F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()[0]
+    bucket = F.pmod(F.xxhash64(F.array_min("shingles")), F.lit(2 * total // BLOCK_SHINGLES + 1))
+    placed = sets.select("class", F.size("shingles").alias("n"), bucket.alias("bucket"))
+    sizes = placed.groupBy("bucket").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("splits"))
     home = scratch.store(placed.join(sizes, "bucket").select("class", F.xxhash64(
         "bucket", F.pmod(F.xxhash64("class"), "splits")).alias("block")), "home")
-    held = rare.join(home, "class").select("shingle", "block").distinct()
-    visits = (rare.join(held, "shingle").select("class", "block").distinct()
+    # Linked sets differ in size by a quarter at most.
+    held = rare.join(home, "class").groupBy("shingle", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    visits = (rare.join(held, "shingle").filter((100 * F.col("n") >= PERCENT * F.col("low"))
+                                                & (PERCENT * F.col("n") <= 100 * F.col("high")))
+              .select("class", "block").distinct()
               .join(home.withColumnRenamed("block", "own"), "class").filter("block < own")
               .select("class", "block", F.lit(True).alias("visitor"))
               .union(home.select("class", "block", F.lit(False))))
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * total // BLOCK_SETS)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * total // BLOCK_SHINGLES)
     return (visits.join(sets, "class").select("block", "visitor", "class", "shingles")
             .repartition(parts, "block").sortWithinPartitions("block", "visitor")
             .mapInArrow(_search, "a bigint, b bigint"))
@@ -232,17 +236,16 @@ def group_similar(documents: DataFrame) -> DataFrame:
     doc_type = documents.schema["doc_id"].dataType.simpleString()
     summaries = scratch.store(documents.select("doc_id", "text").mapInArrow(
         _summaries, f"doc_id {doc_type}, n bigint, class bigint"), "summaries")
-    classes = summaries.filter("n > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("n").alias("copies"))
-    firsts = documents.select("doc_id", "text").mapInArrow(_firsts, f"doc_id {doc_type}, shingle bigint")
-    repeated = firsts.groupBy("shingle").agg(F.count("shingle").alias("uses")).filter("uses > 1")
-    hits = firsts.join(repeated, "shingle").groupBy(F.col("doc_id").alias("hit_id"), "uses").agg(
-        F.count("shingle").alias("hits"))
-    # A shingle with more uses than its class has copies lies in another class too.  Of
-    # the smallest hashes, at most as many are unshared as of the whole set.
+    classes = summaries.filter("n > 0").groupBy("class").agg(
+        F.min("doc_id").alias("first"), F.max("n").alias("n"), F.count("n").alias("copies"))
+    firsts = documents.select("text").mapInArrow(_firsts, "class bigint, shingle bigint")
+    repeated = firsts.groupBy("shingle").agg(F.count("shingle").alias("uses")).filter("uses > 1").select("shingle")
+    hits = firsts.join(repeated, "shingle").groupBy("class").agg(F.count("shingle").alias("hits"))
+    # Of the smallest hashes, at most as many are unshared as of the whole set.  Copies
+    # count their shingles once each; those of a class alone pass here and find no link.
     possible = scratch.store(
-        hits.join(summaries, F.col("hit_id").eqNullSafe(F.col("doc_id"))).join(classes, "class")
-        .filter("uses > copies").groupBy("class", "first", "n", "doc_id").agg(F.sum("hits").alias("hits"))
-        .filter(F.col("hits") >= 1 + F.floor(F.col("n") / 10)).select("class", "first").distinct(), "possible")
+        hits.join(classes, "class").filter(F.col("hits") >= F.col("copies") * (1 + F.floor(F.col("n") / 10)))
+        .select("class", "first"), "possible")
     texts = documents.select("doc_id", "text").join(possible, F.col("doc_id").eqNullSafe(F.col("first")))
     sets = (texts.select("text").mapInArrow(_full_sets, "class bigint, shingles array<bigint>")
             .join(possible.select("class"), "class", "left_semi").dropDuplicates(["class"]))
