@@ -26,14 +26,14 @@ from cohortlab.sources.tables import read_table
 
 # Labelled texts that the lexicon, the trees and the calibration learn from.
 MAX_TRAINING_TEXTS = 20_000
-MAX_LEXICON = 5_000
 START = 4
 NEAR = 4
 HELD_OUT_FOLDS = 5
 THRESHOLD = 0.5
 
 _WORD = re.compile(r"[^\W_]+")
-_DISGUISED = re.compile(r"[^\W\d_]+[0-9@$!*][^\W_]+")
+# Only from where a word starts, and without going back, so that long words take no longer than short ones.
+_DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[0-9@$!*][^\W_]++")
 # Digits and signs that stand for letters in disguised words.
 _PLAIN = str.maketrans("013457@$!*", "oieastasi ")
 # "You" and "your" in English, German, French and Spanish.
@@ -117,13 +117,13 @@ def _lexicon(texts: DataFrame) -> tuple[frozenset, frozenset]:
                 [pa.array(counts.keys(), pa.string()), pa.array([toxic] * len(counts), pa.int32()),
                  pa.array(counts.values(), pa.int64())], names=["term", "toxic", "n"])
 
-    sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    sizes = {0: 0, 1: 0} | {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     uses = texts.select("text", "toxic").mapInArrow(count, "term string, toxic int, n bigint").groupBy("term").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"))
     often = (F.col("bad") + 0.5) / (sizes[1] + 1) >= 10 * (F.col("good") + 0.5) / (sizes[0] + 1)
-    terms = [r.term for r in uses.filter(often & (F.col("bad") >= 5))
-             .orderBy(F.desc("bad"), "term").limit(MAX_LEXICON).collect()]
+    # Bounded by the words of the training texts.
+    terms = [r.term for r in uses.filter(often & (F.col("bad") >= 5)).collect()]
     return (frozenset(t for t in terms if not t.endswith("*")), frozenset(t[:-1] for t in terms if t.endswith("*")))
 
 
@@ -143,10 +143,10 @@ def train(documents: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING
     total, toxic = texts.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if toxic in (0, total):
         return ToxicityModel(frozenset(), frozenset(), None, None, toxic / max(1, total))
-    # The lexicon comes from one part and the trees from another, where it is as new as in other texts.
-    part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(3))
-    model = ToxicityModel(*_lexicon(texts), None, None, toxic / total)
-    measured = scratch.store(model.features(texts.withColumn("part", part)), "features")
+    # One part only calibrates: neither the lexicon nor the trees have seen it, like other texts.
+    texts = texts.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(3)))
+    model = ToxicityModel(*_lexicon(texts.filter("part > 0")), None, None, toxic / total)
+    measured = scratch.store(model.features(texts), "features")
     weighted = measured.coalesce(4)
     model.trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(
         weighted.filter("part > 0"))
