@@ -9,6 +9,8 @@ and indents, and table cells are padded to columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import Counter
 from html.parser import HTMLParser
 from itertools import zip_longest
 
@@ -39,7 +41,10 @@ _PARAGRAPH = (frozenset(["p"]), frozenset(["td", "th", "li", "table", "button",
 _DISPLAY_NONE = re.compile(r"display\s*:\s*none", re.I)
 _VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.I)
 _WHITE = re.compile(r"[ \t\n\r\f]+")
-_MAX_SPAN = 100
+# The limits that HTML itself sets to spans.
+_MAX_COLUMNS, _MAX_ROWS = 1_000, 65_534
+# The widest cell that others are aligned with, and the most columns that are aligned at all.
+_MAX_WIDTH, _MAX_ALIGNED = 80, 100
 
 
 class _Flow:
@@ -73,43 +78,58 @@ class _Flow:
 
 
 class _Table:
+    """Cells by row and column; columns without any text take no room."""
+
     def __init__(self):
-        self.rows: list[list[str]] = []
+        self.rows: list[dict[int, str]] = []
         self.open_row = False
-        self.spans: dict[int, int] = {}
+        self.column = 0
+        # Columns (first, end) that cells of earlier rows still fill, and the last row they do.
+        self.spans: list[tuple[int, int, int]] = []
+        self.taken: list[tuple[int, int, int]] = []
 
     def start_row(self) -> None:
-        self.rows.append([])
-        self.open_row = True
+        self.rows.append({})
+        self.open_row, self.column = True, 0
+        self.spans = sorted(s for s in self.spans if s[2] >= len(self.rows))
+        self.taken = self.spans[::-1]
 
     def add(self, text: str, columns: int, rows: int) -> None:
         if not self.open_row:
             self.start_row()
-        row = self.rows[-1]
-        while self.spans.get(len(row), 0) >= len(self.rows):
-            row.append("")
-        for k in range(columns):
-            if rows > 1:
-                self.spans[len(row)] = len(self.rows) + rows - 1
-            row.append("" if k else text)
+        while self.taken and self.taken[-1][0] <= self.column:
+            self.column = max(self.column, self.taken.pop()[1])
+        if text:
+            self.rows[-1][self.column] = text
+        if rows > 1:
+            self.spans.append((self.column, self.column + columns, len(self.rows) + rows - 1))
+        self.column += columns
 
     def result(self) -> str:
-        widths = [max(len(line) for cell in column for line in cell.split("\n"))
-                  for column in zip_longest(*self.rows, fillvalue="")]
+        widths: dict[int, int] = {}
+        for row in self.rows:
+            for column, cell in row.items():
+                # Very wide cells stand out instead of widening every row.
+                fitting = [len(line) for line in cell.split("\n") if len(line) <= _MAX_WIDTH]
+                widths[column] = max(fitting + [widths.get(column, 0)])
+        columns = sorted(widths)
+        aligned = len(columns) <= _MAX_ALIGNED
         lines = []
         for row in self.rows:
-            for parts in zip_longest(*(cell.split("\n") for cell in row), fillvalue=""):
-                lines.append("  ".join(p.ljust(w) for p, w in zip(parts, widths)).rstrip())
+            used = columns[:bisect_right(columns, max(row))] if row and aligned else sorted(row)
+            for parts in zip_longest(*(row.get(c, "").split("\n") for c in used), fillvalue=""):
+                lines.append("  ".join(p.ljust(widths[c] * aligned) for p, c in zip(parts, used)).rstrip())
         return "\n".join(line for line in lines if line)
 
 
 class _Element:
-    __slots__ = ("tag", "gone", "hidden", "pre", "flow", "table", "count", "span")
+    __slots__ = ("tag", "gone", "hidden", "folded", "pre", "flow", "table", "count", "span")
 
     def __init__(self, tag: str, parent: _Element | None):
         self.tag = tag
         self.gone = parent is not None and parent.gone
         self.hidden = parent is not None and parent.hidden
+        self.folded = False
         self.pre = parent is not None and parent.pre
         self.flow = parent.flow if parent else _Flow()
         self.table = parent.table if parent else None
@@ -125,8 +145,11 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [_Element("", None)]
+        self.depth: Counter[str] = Counter()
 
     def _end_implied(self, ends: frozenset, limits: frozenset) -> None:
+        if not any(map(self.depth.__getitem__, ends)):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in limits:
                 return
@@ -151,6 +174,9 @@ class _Page(HTMLParser):
         named = dict(attrs)
         style = named.get("style") or ""
         element.gone |= tag in _UNSEEN or "hidden" in named or bool(_DISPLAY_NONE.search(style))
+        # Only a closed details element's summary shows, and nothing of a closed dialog.
+        element.gone |= parent.folded and tag != "summary" or tag == "dialog" and "open" not in named
+        element.folded = tag == "details" and "open" not in named
         if seen := _VISIBILITY.search(style):
             element.hidden = seen[1].lower() != "visible"
         element.pre |= tag in ("pre", "textarea")
@@ -162,11 +188,14 @@ class _Page(HTMLParser):
             element.table.start_row()
         elif tag == "li" or tag in _CELLS and element.table:
             element.flow = _Flow()
-            element.span = (min(_MAX_SPAN, max(1, _number(named.get("colspan"), 1))),
-                            min(_MAX_SPAN, max(1, _number(named.get("rowspan"), 1))))
+            element.span = (min(_MAX_COLUMNS, max(1, _number(named.get("colspan"), 1))),
+                            min(_MAX_ROWS, max(1, _number(named.get("rowspan"), 1))))
         self.open.append(element)
+        self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.depth[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
                 self._close(at)
@@ -176,7 +205,7 @@ class _Page(HTMLParser):
 
     def handle_data(self, text: str) -> None:
         top = self.open[-1]
-        if top.gone or top.hidden:
+        if top.gone or top.hidden or top.folded:
             return
         if top.pre:
             if text.strip():
@@ -188,6 +217,7 @@ class _Page(HTMLParser):
         """End the element at a depth and all inside it."""
         while len(self.open) > at:
             element = self.open.pop()
+            self.depth[element.tag] -= 1
             parent = self.open[-1]
             if element.gone:
                 continue
