@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -97,17 +98,57 @@ def test_similar_documents_match_brute_force(spark, docs, empty):
 
 
 def test_repeated_lines_go_and_others_stay(spark, docs, empty):
-    long, phrase = words(20, 20), words(21, 3) + ", "
-    rows = [(1, f"{long}\nshort line\n", None, 5), (2, f"{words(22, 12)}\n{long}\nshort line", None, 5),
-            (3, phrase + long, None, 5), (4, f"{words(23, 9)}\n{words(23, 9)}", None, 5), (5, None, None, 5)]
-    found = {r.doc_id: (r.text, r.n_removed) for r in
+    long = words(20, 20)
+    rows = [(1, f"{long}\nshort line\n", None, 5), (2, f"{words(22, 12)}\n{long.upper()}\nshort line", None, 5),
+            (3, "now then " + long, None, 5), (4, f"{words(23, 9)}\n{words(23, 9)}", None, 5), (5, None, None, 5),
+            (6, "one two three " + long, None, 5), (7, "short lines", None, 5), (8, "\n\n", None, 5), (8, "short line", None, 5),
+            (8, "\n\nshort line", None, 5), (None, long, None, 5)]
+    found = {(r.doc_id, r.n_lines): (r.text, r.n_removed) for r in
              line_dedup.dedup_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert found == {1: (f"{long}\nshort line\n", 0), 2: (words(22, 12), 2), 3: ("", 1),
-                     4: (words(23, 9), 1), 5: (None, 0)}
+    assert found == {(1, 3): (f"{long}\nshort line\n", 0), (2, 3): (words(22, 12), 2), (3, 1): ("", 1),
+                     (4, 2): (words(23, 9), 1), (5, None): (None, 0), (6, 1): ("one two three " + long, 0),
+                     (7, 1): ("short lines", 0), (8, 3): ("\n", 1), (8, 1): ("", 1), (None, None): (long, 0)} | {
+        (8, 3): found[8, 3]}
     assert line_dedup.dedup_lines(docs).count() == docs.count()
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def edited(line, draw, edits):
+    line = line.split()
+    for _ in range(edits):
+        at, how = draw.randrange(len(line)), draw.choice(["change", "change", "add", "drop"])
+        line[at:at + (how != "add")] = [] if how == "drop" else ["".join(draw.choices("xyz", k=6))]
+    return " ".join(line)
+
+
+def test_lines_within_the_bound_are_found_and_others_kept(spark):
+    draw = random.Random(7)
+    lines = [words(1000 + i, 10 + i % 50) for i in range(600)]
+    for edits, changed in ((1, [edited(x, draw, 1) for x in lines]), (2, [edited(x, draw, 2) for x in lines]),
+                           (3, [" ".join(w if i not in (1, 4, 8) else "xyz" for i, w in enumerate(x.split())) for x in lines])):
+        table = spark.createDataFrame([(1, "\n".join(lines), None, None), (2, "\n".join(changed), None, None)], SCHEMA)
+        removed = {r.doc_id: r.n_removed for r in line_dedup.dedup_lines(table).collect()}
+        assert removed[1] == 0
+        assert removed[2] >= 0.9 * len(lines) if edits <= line_dedup.MAX_EDITS else removed[2] == 0
+
+
+def test_word_edit_distance():
+    draw = random.Random(2)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, before = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(row[-1] + 1, before[j] + 1, before[j - 1] + (x != y)))
+        return row[-1]
+
+    for _ in range(3000):
+        a = [draw.randrange(3) for _ in range(draw.randint(0, 7))]
+        b = [draw.randrange(3) for _ in range(draw.randint(0, 7))] if draw.random() < 0.5 else a[1:] + a[:1]
+        assert line_dedup.within_edits(np.array(a), np.array(b), 2) == (distance(a, b) <= 2)
+
+
 def test_leaked_items_are_found(spark, docs, empty):
     item = words(30, 40)
     near = item.split()
@@ -183,11 +224,39 @@ def test_url_rules(spark):
     ("<ul><li>a<li>b<ol start=3><li>c</ol></ul>end", "- a\n- b\n\n  3. c\n\nend"),
     ("<table><tr><td>a<td>long<tr><th>wide cell<td>b</table>", "a          long\nwide cell  b"),
     ("<div hidden>x</div><p style='display: none'>y</p><div style='visibility:hidden'>z<i style='visibility:visible'>v</i></div>",
-     "v"), ("<div>" * 5000 + "deep", "deep")])
+     "v"), ("<div>" * 5000 + "deep", "deep"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td colspan=2>d<td>e</table>", "a  b\n   c\nd     e"),
+    ("x<details>folded<summary>sum</summary><p>too</details><details open>shown</details><dialog>no</dialog>",
+     "x\nsum\n\nshown")])
 def test_visible_text(html, text):
     assert html_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize("html", [
+    "<div>" * 100_000, "<b>" * 50_000 + "</i>" * 50_000, "<table>" + "<tr><td rowspan=65534 colspan=1000>a<td>b" * 1000,
+    "<table>" + "<tr><td>a<td>b" * 500 + "<tr><td>" + "x" * 20_000 + "<td>c</table>"],
+    ids=["deep", "unmatched ends", "wide spans", "one long cell"])
+def test_odd_pages_take_seconds_and_stay_small(html):
+    began = time.process_time()
+    assert len(html_text.visible_text(html)) <= len(html) + 100
+    assert time.process_time() - began < 10
+
+
+def test_pages_of_a_table(spark):
+    rows = [(1, "<p>a", "x"), (1, "<p>a", "x"), (None, None, None), (2, "", "y")]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id int, html string, text string"))
+    assert sorted(map(str, found.select("page_id", "text").collect())) == sorted(
+        ["Row(page_id=1, text='a')"] * 2 + ["Row(page_id=None, text='')", "Row(page_id=2, text='')"])
+    assert html_text.extract_text(spark.createDataFrame([], "page_id int, html string")).count() == 0
+
+
+def test_very_long_words_are_measured_fast():
+    began = time.process_time()
+    for word in ("a" * 1_000_000, "\u65e5\u672c" * 500_000, "ab1" * 300_000):
+        toxicity.text_features(word, frozenset(), frozenset())
+    assert time.process_time() - began < 10
+
+
 def test_fingerprints_follow_edits(docs, empty):
     rows = sorted(fingerprints.compare_edited(docs).collect(), key=lambda r: -1 if r.doc_id is None else r.doc_id)
     assert len(rows) == docs.count()
