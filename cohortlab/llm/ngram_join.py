@@ -27,6 +27,8 @@ from cohortlab.sources.tables import read_table
 # Similarity in percent, so that the limit is exact.
 PERCENT = 75
 BLOCK_SHINGLES = 1_000_000
+# Bits that tell shingles and classes apart where a mix-up costs only work; fewer bits shuffle less.
+SHORT = (1 << 48) - 1
 
 
 def needed(size):
@@ -72,8 +74,8 @@ def _firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [s[:prefix_size(len(s)) + _spare(len(s))] for s in sets]
         classes = np.repeat(np.array([_digest(s) for s in sets], dtype=np.int64), [len(s) for s in found])
         shingles = np.concatenate(found) if found else np.zeros(0, np.uint64)
-        yield pa.RecordBatch.from_arrays([pa.array(classes), pa.array(shingles.view(np.int64))],
-                                         names=["class", "shingle"])
+        yield pa.RecordBatch.from_arrays([pa.array(classes & SHORT), pa.array(shingles.view(np.int64) & SHORT)],
+                                         names=["short", "shingle"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,18 +240,24 @@ def group_similar(documents: DataFrame) -> DataFrame:
         _summaries, f"doc_id {doc_type}, n bigint, class bigint"), "summaries")
     classes = summaries.filter("n > 0").groupBy("class").agg(
         F.min("doc_id").alias("first"), F.max("n").alias("n"), F.count("n").alias("copies"))
-    firsts = documents.select("text").mapInArrow(_firsts, "class bigint, shingle bigint")
+    firsts = documents.select("text").mapInArrow(_firsts, "short bigint, shingle bigint")
     repeated = firsts.groupBy("shingle").agg(F.count("shingle").alias("uses")).filter("uses > 1").select("shingle")
-    hits = firsts.join(repeated, "shingle").groupBy("class").agg(F.count("shingle").alias("hits"))
+    hits = firsts.join(repeated, "shingle").groupBy("short").agg(F.count("shingle").alias("hits"))
     # Of the smallest hashes, at most as many are unshared as of the whole set.  Copies
     # count their shingles once each; those of a class alone pass here and find no link.
     possible = scratch.store(
-        hits.join(classes, "class").filter(F.col("hits") >= F.col("copies") * (1 + F.floor(F.col("n") / 10)))
+        hits.join(classes.withColumn("short", F.col("class").bitwiseAND(SHORT)), "short").filter(F.col("hits") >= F.col("copies") * (1 + F.floor(F.col("n") / 10)))
         .select("class", "first"), "possible")
     texts = documents.select("doc_id", "text").join(possible, F.col("doc_id").eqNullSafe(F.col("first")))
     sets = (texts.select("text").mapInArrow(_full_sets, "class bigint, shingles array<bigint>")
             .join(possible.select("class"), "class", "left_semi").dropDuplicates(["class"]))
-    links = scratch.store(_links(scratch.store(sets, "sets"), scratch), "links")
+    # Short numbers stand for the classes until the links between them are known.
+    sets = scratch.store(sets.withColumn("number", F.monotonically_increasing_id()), "sets")
+    links = _links(sets.select(F.col("number").alias("class"), "shingles"), scratch)
+    for side in "ab":
+        links = links.join(sets.select(F.col("number").alias(side), F.col("class").alias(f"{side}_")), side).withColumn(
+            side, F.col(f"{side}_")).drop(f"{side}_")
+    links = scratch.store(links, "links")
     roots = connected_components(links, scratch)
     grouped = classes.join(roots, F.col("class") == F.col("node"), "left").select(
         "class", "first", F.coalesce("root", "class").alias("root"))
