@@ -16,13 +16,17 @@ RESULTS_CONF = "cohortlab.results.dir"
 
 # Settings that suit the library's plans: adaptive execution re-plans joins and
 # splits skewed partitions at runtime, which matters because one subject can
-# hold a large share of all observations.
+# hold a large share of all observations.  The keys that streams remember lie on
+# disk, and a batch saves only what it changed of them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -5,9 +5,10 @@ progress in a checkpoint folder that belongs to its table, and writes each micro
 into a folder of its own, so a batch that is replayed after a failure rewrites the same
 rows and a restart neither loses nor repeats any.
 
-Nothing is ever too late: a region counts unless an earlier batch stored its ``row_id``,
-however old its time stamps are.  Each batch looks its own keys up in the stored ones,
-which reads one column of the table and shuffles only the keys that the batch shares.
+Nothing is ever too late: a region counts unless an earlier one had its ``row_id``,
+however old its time stamps are.  The keys seen so far lie in Spark's state store, dealt by
+key, so a batch costs what it brings and not what the table holds.  They are kept for good;
+:func:`cohortlab.session.build_session` chooses a store that holds them on disk.
 """
 
 from __future__ import annotations
@@ -42,26 +43,17 @@ def _write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
 
 
-def _new_regions(arrived: DataFrame, keys_table: str, batch_id: int) -> DataFrame:
-    """The batch's regions, once each, that no earlier batch stored."""
-    arrived = arrived.dropDuplicates(["row_id"])
-    if batch_id == 0:
-        return arrived
-    stored = (_batches(arrived.sparkSession, keys_table).where(F.col(BATCH) < batch_id)
-              .select("row_id").join(arrived.select("row_id"), "row_id", "left_semi"))
-    return arrived.join(stored, "row_id", "left_anti")
-
-
 def _regions(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
+    """Regions as they arrive, each ``row_id`` once over the whole life of the stream."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+            .parquet(source).dropDuplicates(["row_id"]))
 
 
 def ingest_observations(spark: SparkSession, source: str, table: str, checkpoint: str,
                         schema: T.StructType, files_per_batch: int = 1, available_now: bool = True):
     """Append each newly arrived region, once, with all its columns, to ``table``."""
     def write(arrived: DataFrame, batch_id: int) -> None:
-        _write_batch(_new_regions(arrived, table, batch_id), table, batch_id)
+        _write_batch(arrived, table, batch_id)
 
     writer = (_regions(spark, source, schema, files_per_batch).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -72,13 +64,13 @@ def score_observations(spark: SparkSession, source: str, table: str, checkpoint:
                        schema: T.StructType, model: LogisticModel, files_per_batch: int = 1,
                        available_now: bool = True):
     """Score each newly arrived region once with a fixed model; append the scores."""
+    scored = score(_regions(spark, source, schema, files_per_batch), model).select(
+        "row_id", "subject_id", "ingested_at", "probability", "prediction")
+
     def write(arrived: DataFrame, batch_id: int) -> None:
-        scored = score(_new_regions(arrived, table, batch_id), model)
-        _write_batch(scored.select("row_id", "subject_id", "ingested_at", "probability", "prediction"),
-                     table, batch_id)
+        _write_batch(arrived, table, batch_id)
 
-    writer = (_regions(spark, source, schema, files_per_batch).writeStream.foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = scored.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
@@ -87,8 +79,8 @@ def subject_means(spark: SparkSession, source: str, table: str, checkpoint: str,
                   available_now: bool = True):
     """Running per-subject counts and sums of finite feature values.
 
-    Each micro-batch writes its new regions' keys to ``table/keys`` and their counts and
-    sums per subject to ``table/sums``; :func:`read_subject_means` adds the batches up.
+    Each micro-batch writes the counts and sums of its new regions per subject;
+    :func:`read_subject_means` adds the batches up.
     """
     aggs = []
     for i, f in enumerate(features):
@@ -96,9 +88,7 @@ def subject_means(spark: SparkSession, source: str, table: str, checkpoint: str,
                  F.sum(F.when(is_finite(col(f)), col(f))).alias(f"s{i}")]
 
     def write(arrived: DataFrame, batch_id: int) -> None:
-        regions = _new_regions(arrived, f"{table}/keys", batch_id)
-        _write_batch(regions.groupBy("subject_id").agg(*aggs), f"{table}/sums", batch_id)
-        _write_batch(regions.select("row_id"), f"{table}/keys", batch_id)
+        _write_batch(arrived.groupBy("subject_id").agg(*aggs), table, batch_id)
 
     writer = (_regions(spark, source, schema, files_per_batch).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -107,7 +97,7 @@ def subject_means(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 def read_subject_means(spark: SparkSession, table: str, features: Sequence[str]) -> DataFrame:
     """Current per-subject means in long form: subject_id, feature, rows, mean."""
-    totals = _batches(spark, f"{table}/sums").groupBy("subject_id").agg(
+    totals = _batches(spark, table).groupBy("subject_id").agg(
         *[F.sum(f"{part}{i}").alias(f"{part}{i}") for i in range(len(features)) for part in "ns"])
     items = [F.struct(F.lit(f).alias("feature"), F.col(f"n{i}").cast("long").alias("rows"),
                       F.when(F.col(f"n{i}") > 0, F.col(f"s{i}") / F.col(f"n{i}")).alias("mean"))
