@@ -118,8 +118,3 @@ def stack_tables(tables: Sequence[DataFrame]) -> DataFrame:
     for t in tables[1:]:
         out = out.unionByName(t, allowMissingColumns=True)
     return out
-
-
-def normalize_key(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:
-    """Give a table a text key (base-10 text for integer keys)."""
-    return df.withColumn(alias or key, col(key).cast("string"))

@@ -464,16 +464,6 @@ def _training_scaling(data: DataFrame, features: Sequence[str], specs: Sequence[
     return means, scales
 
 
-def objective(rows: DataFrame, model: LogisticModel, label: str = "label", c: float = 1.0,
-              penalize_intercept: bool = True) -> float:
-    """The L1 objective of a model on rows (for checking optimality)."""
-    eta = model.linear_predictor()
-    loss = rows.agg(F.sum(F.log1p(F.exp(-F.abs(eta))) + F.greatest(eta, F.lit(0.0))
-                          - col(label) * eta).alias("l")).first()["l"]
-    pen = sum(abs(v) for v in model.coefficients) + (abs(model.intercept) if penalize_intercept else 0)
-    return c * float(loss) + pen
-
-
 def models_table(spark: SparkSession, models: Sequence[LogisticModel], keys: Sequence,
                  key_name: str, key_type: T.DataType) -> DataFrame:
     """Raw-space coefficients of many models: (key, _b, _w array), one row per model."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import col, finite_or_zero, keyed_gaussian, keyed_uniform, is_finite
+from cohortlab.operators.cohort import SHARES
 from cohortlab.operators.ordering import rank_within
 
 
@@ -23,16 +24,19 @@ def bag_assignments(df: DataFrame, key: str = "subject_id", row_key: str = "row_
     """Add ``bag`` (1..b) and ``bag_count`` b = min(bags, rows of the subject).
 
     Each subject's rows are put in a seeded random order and dealt round-robin,
-    so bag sizes differ by at most one and larger bags have lower numbers.  The
-    rank within a subject is computed by the distributed ranker, so a subject
-    with a huge share of the rows is spread over many tasks.
+    so bag sizes differ by at most one and larger bags have lower numbers.  Bags
+    are worked out on the keys alone, where a subject with a huge share of the
+    rows is spread over many tasks, and join the wide rows once, by row key.
     """
-    ranked = _random_rank(df, [key], row_key, seed, "bag")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (ranked.join(counts, key)
-            .withColumn("bag_count", F.least(F.col("_rows"), F.lit(bags)).cast("int"))
-            .withColumn("bag", (F.pmod(F.col("_rank") - 1, F.col("bag_count")) + 1).cast("int"))
-            .drop("_rank", "_rows"))
+    keys = df.select(key, row_key)
+    ranked = _ranked_keys(keys, [key], row_key, seed, "bag")
+    # As with labels, every subject's count goes to SHARES shares of its rows.
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+        "_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    dealt = (ranked.withColumn("_share", F.pmod(F.hash(row_key), F.lit(SHARES))).join(counts, [key, "_share"])
+             .withColumn("bag_count", F.least(F.col("_rows"), F.lit(bags)).cast("int")))
+    return df.join(dealt.select(row_key, "bag_count", (F.pmod(F.col("_rank") - 1, F.col("bag_count")) + 1)
+                                .cast("int").alias("bag")), row_key)
 
 
 def _random_rank(df: DataFrame, groups: Sequence[str], row_key: str, seed: int,
@@ -43,12 +47,15 @@ def _random_rank(df: DataFrame, groups: Sequence[str], row_key: str, seed: int,
     the row key (unique per row), which the rows are usually partitioned by
     already, so wide rows are neither sorted nor stored.
     """
-    u = keyed_uniform(seed, purpose, row_key)
-    keys = df.select(*groups, row_key).withColumn("_u", u)
-    ranked = rank_within(keys, list(groups), ["_u", row_key], name="_rank")
+    ranked = _ranked_keys(df.select(*groups, row_key), groups, row_key, seed, purpose)
     return df.join(ranked.select(row_key, "_rank"), row_key)
 
 
+def _ranked_keys(keys: DataFrame, groups: Sequence[str], row_key: str, seed: int, purpose: str) -> DataFrame:
+    u = keyed_uniform(seed, purpose, row_key)
+    return rank_within(keys.withColumn("_u", u), list(groups), ["_u", row_key], name="_rank").drop("_u")
+
+
 def bag_average(df: DataFrame, features: Sequence[str], key: str = "subject_id",
                 label: str = "label", row_key: str = "row_id", bags: int = 8,
                 seed: int = 42) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.functions.columns import col, long_form, parse_decimal
+from cohortlab.functions.columns import col, long_form
 from cohortlab.operators import cohort, prepare, profile, sampling
 from cohortlab.plans import inputs
 from cohortlab.session import write_result, run_path
@@ -97,8 +97,8 @@ def key_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_area_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text area column parsed as a number; unparseable text becomes NULL."""
     obs = cohort.distinct_rows(inputs.observations(spark, data_dir))
-    return obs.select("row_id", F.col("region_area_raw").alias("area_text"),
-                      parse_decimal(F.col("region_area_raw")).alias("area"))
+    return prepare.coerce_numeric(obs.select("row_id", F.col("region_area_raw").alias("area_text"),
+                                             F.col("region_area_raw").alias("area")), ["area"])
 
 
 def nullify_nonfinite(spark: SparkSession, data_dir: str) -> DataFrame:

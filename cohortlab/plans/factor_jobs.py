@@ -164,9 +164,8 @@ def salient_variables_wide(spark: SparkSession, data_dir: str, threshold: float
 
 def cross_loading_features(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
     """Features salient on two or more of the delivered factors."""
-    long = salient_variables(spark, data_dir, threshold)
-    return (long.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("factors"))
-                .where(F.col("factors") >= 2))
+    listed = profile.duplicate_values(salient_variables_wide(spark, data_dir, threshold), FACTOR_COLUMNS)
+    return listed.select(F.col("value").alias("feature"), F.col("count").cast("int").alias("factors"))
 
 
 def _factor_cohort(spark: SparkSession, rows: DataFrame, external: DataFrame, threshold: float):

@@ -65,11 +65,6 @@ def scored_labelled(spark: SparkSession, data_dir: str, external: bool = False,
     return score(rows.where(all_finite(model.features)), model, inclusive=inclusive)
 
 
-def one_row(df: DataFrame) -> DataFrame:
-    """A constant grouping column for single-group operators."""
-    return df.withColumn("_all", F.lit(0))
-
-
 # Reference SQL (DuckDB) for the shared inputs, used by the jobs' reference
 # queries: each subject's label and first site, distinct regions, and labelled
 # regions.  Views are named as the tables.
