@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlab.llm.storage import Scratch
 from cohortlab.sources.tables import read_table
@@ -84,8 +85,8 @@ class ToxicityModel:
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept),
                                                   pa.array(values, pa.list_(pa.float64()))], names=[*kept, "values"])
 
-        schema = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in kept)
-        return (texts.mapInArrow(measure, f"{schema}, values array<double>")
+        schema = T.StructType([*(texts.schema[c] for c in kept), T.StructField("values", T.ArrayType(T.DoubleType()))])
+        return (texts.mapInArrow(measure, schema)
                 .withColumn("features", array_to_vector("values")).drop("values"))
 
     def score(self, texts: DataFrame) -> DataFrame:

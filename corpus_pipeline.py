@@ -24,8 +24,9 @@ from cohortlab.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, by a model of all labels."""
     model = train(docs, read_table(spark, data_dir, "labels"))
-    return model.score(docs.withColumn("_text", F.col("text"))).filter(F.col("score") < THRESHOLD).select(
-        *(F.col("_text").alias("text") if c == "text" else c for c in docs.columns))
+    # Whole rows travel in one column, so that documents may have columns of any name.
+    scored = model.score(docs.select(F.struct("*").alias("_row"), "text"))
+    return scored.filter(F.col("score") < THRESHOLD).select("_row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,16 +36,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own in _row, also where ids repeat or are missing.
+
+    The same stored table gives the same numbers each time it is read.
+    """
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
+def _without(rows: DataFrame, dropped: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.join(dropped.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*columns)
+
+
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares most of its word n-grams."""
-    copies = group_similar(docs).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group that shares most of its word n-grams."""
+    rows = _numbered(docs)
+    groups = group_similar(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return _without(rows, groups.filter("component_id <> doc_id"), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    leaks = find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return _without(rows, leaks, docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
