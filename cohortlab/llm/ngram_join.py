@@ -194,29 +194,29 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _links(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Links (a, b) that join all classes which overlap enough, directly or through others."""
     spark = sets.sparkSession
-    members = sets.select("class", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    members = sets.select("class", F.explode("shingles").alias("shingle"))
     shared = members.groupBy("shingle").count().filter("count > 1")
     # Rarest first; a shingle that no other set has leads to none.
-    ranked = (members.join(shared, "shingle").groupBy("class", "n")
+    ranked = (members.join(shared, "shingle").groupBy("class")
               .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("found")))
     alone = F.col("n") - F.size("found")
     left = (F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - alone).cast("int")
-    rare = scratch.store(ranked.filter(left > 0).select(
-        "class", "n", F.explode(F.slice("found", F.lit(1), left)).alias("f")).select("class", "n", "f.shingle"), "rare")
     # Near copies mostly agree in their smallest hash; crowded buckets are split at random.
     total = sets.agg(F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()[0]
     bucket = F.pmod(F.xxhash64(F.array_min("shingles")), F.lit(2 * total // BLOCK_SHINGLES + 1))
     placed = sets.select("class", F.size("shingles").alias("n"), bucket.alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("splits"))
-    home = scratch.store(placed.join(sizes, "bucket").select("class", F.xxhash64(
+    home = scratch.store(placed.join(sizes, "bucket").select("class", "n", F.xxhash64(
         "bucket", F.pmod(F.xxhash64("class"), "splits")).alias("block")), "home")
-    # Linked sets differ in size by a quarter at most.
-    held = rare.join(home, "class").groupBy("shingle", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    visits = (rare.join(held, "shingle").filter((100 * F.col("n") >= PERCENT * F.col("low"))
+    rare = scratch.store(ranked.join(home, "class").filter(left > 0).select(
+        "class", "n", "block", F.explode(F.slice("found", F.lit(1), left)).alias("f"))
+        .select("class", "n", F.col("block").alias("own"), "f.shingle"), "rare")
+    # Linked sets differ in size by a quarter at most, and of two blocks one visits the other.
+    held = rare.groupBy("shingle", F.col("own").alias("block")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    visits = (rare.join(held, "shingle").filter((F.col("block") < F.col("own"))
+                                                & (100 * F.col("n") >= PERCENT * F.col("low"))
                                                 & (PERCENT * F.col("n") <= 100 * F.col("high")))
-              .select("class", "block").distinct()
-              .join(home.withColumnRenamed("block", "own"), "class").filter("block < own")
-              .select("class", "block", F.lit(True).alias("visitor"))
+              .select("class", "block", F.lit(True).alias("visitor")).distinct()
               .union(home.select("class", "block", F.lit(False))))
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * total // BLOCK_SHINGLES)
     return (visits.join(sets, "class").select("block", "visitor", "class", "shingles")
