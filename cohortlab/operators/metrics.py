@@ -264,6 +264,18 @@ def paired_t_test(pairs: list[tuple[float, float]], alpha: float = 0.05) -> dict
             "p_value": p, "significant": (None if p is None else p < alpha), "n": n}
 
 
+def welch_t_test(a: tuple, b: tuple) -> tuple[float | None, float | None]:
+    """t and two-sided p-value for groups given as (count, mean, sample variance).
+
+    Variances may differ.  Both are None when a group has under two members or neither varies.
+    """
+    if a[0] < 2 or b[0] < 2 or not a[2] + b[2] > 0:
+        return None, None
+    u, v = a[2] / a[0], b[2] / b[0]
+    t = (a[1] - b[1]) / math.sqrt(u + v)
+    return t, t_two_sided(t, (u + v) ** 2 / (u * u / (a[0] - 1) + v * v / (b[0] - 1)))
+
+
 def metrics_long(df: DataFrame, label: str = "label", score: str = "probability",
                  prediction: str = "prediction") -> DataFrame:
     """(metric, value): auc, accuracy, precision, recall, f1, npv and specificity."""

@@ -30,7 +30,7 @@ class TrainingSet:
 
     features: tuple[str, ...]
     split: str
-    fold: int | None
+    fold: int | str | None
     max_copy: int = 0
 
 
@@ -203,7 +203,7 @@ def logistic_model(training: TrainingSet, moments: Moments, theta: np.ndarray) -
 
 
 def train_correlations(rows: DataFrame, features: Sequence[str], split: str,
-                       label: str = "label") -> dict[int, dict[str, float | None]]:
+                       label: str = "label") -> dict[int | str, dict[str, float | None]]:
     """For each fold, the Pearson r of every feature with the label over the other folds' rows.
 
     One scan sums moments per fold, each fold around its own means; a fold's training

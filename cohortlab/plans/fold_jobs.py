@@ -23,7 +23,8 @@ from cohortlab.session import materialize, write_result
 FOLDS = 5
 
 
-def _kept(correlations: dict[str, float | None], threshold: float) -> tuple[str, ...]:
+def kept_features(correlations: dict[str, float | None], threshold: float) -> tuple[str, ...]:
+    """The features whose |r| exceeds the threshold, by name."""
     return tuple(sorted(f for f, r in correlations.items() if r is not None and abs(r) > threshold))
 
 
@@ -36,8 +37,11 @@ def _counts(rows: DataFrame, sets: Sequence[TrainingSet]) -> list[int]:
     return list(counts)
 
 
-def _fit_and_score(shared: SharedRows, sets: list[TrainingSet], wanted: list[int]):
-    """Standardized models of the wanted sets, and AUC and accuracy by model number."""
+def fit_and_score(shared: SharedRows, sets: list[TrainingSet], wanted: list[int]):
+    """Models of the wanted sets on standardized features, and AUC and accuracy, all by number.
+
+    Sets without training rows have neither.
+    """
     chosen = [sets[m] for m in wanted]
     moments = shared.moments(chosen)
     usable = [k for k, found in enumerate(moments) if found.rows]
@@ -76,10 +80,10 @@ def compare_screen_scope(spark: SparkSession, data_dir: str, threshold: float =
     sets, scopes = [], []
     for fold in range(1, FOLDS + 1):
         for scope, found in (("all", overall), ("train", within.get(fold, {}))):
-            sets.append(TrainingSet(_kept(found, threshold), "fold", fold))
+            sets.append(TrainingSet(kept_features(found, threshold), "fold", fold))
             scopes.append(scope)
     shared = SharedRows(rows, sorted({f for s in sets for f in s.features}), ["fold"])
-    _, quality = _fit_and_score(shared, sets, [m for m, s in enumerate(sets) if s.features])
+    _, quality = fit_and_score(shared, sets, [m for m, s in enumerate(sets) if s.features])
     return spark.createDataFrame(
         [(s.fold, scope, len(s.features), n, *quality.get(m, (None, None)))
          for m, (s, scope, n) in enumerate(zip(sets, scopes, _counts(rows, sets)))],
@@ -106,7 +110,7 @@ def compare_splitters(spark: SparkSession, data_dir: str, threshold: float = 0.2
         folded = folded.join(cut.select("row_id", F.col("fold").alias(splitter)), "row_id")
     shared = SharedRows(folded.where(all_finite(kept)), kept, list(folds))
     sets = [TrainingSet(kept, splitter, fold) for splitter in folds for fold in range(1, FOLDS + 1)]
-    models, quality = _fit_and_score(shared, sets, list(range(len(sets))) if kept else [])
+    models, quality = fit_and_score(shared, sets, list(range(len(sets))) if kept else [])
     overlap = _shared_subjects(shared.data, list(folds))
     table = []
     for splitter in folds:
@@ -147,7 +151,7 @@ def factor_folds(spark: SparkSession, rows: DataFrame, threshold: float) -> Data
     """
     features = inputs.features_of(rows.drop("fold", "label"))
     within = train_correlations(rows, features, "fold")
-    sets = [TrainingSet(_kept(within.get(fold, {}), threshold), "fold", fold) for fold in range(1, FOLDS + 1)]
+    sets = [TrainingSet(kept_features(within.get(fold, {}), threshold), "fold", fold) for fold in range(1, FOLDS + 1)]
     shared = SharedRows(rows, sorted({f for s in sets for f in s.features}), ["fold"])
     fitted, views, wanted, counts = [], [], [], [0] * len(sets)
     for m, found in enumerate(shared.moments(sets)):

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import double_columns, is_finite, long_form
+from cohortlab.functions.columns import col, double_columns, is_finite, long_form
+from cohortlab.functions.themes import theme_of
 from cohortlab.operators import cohort, metrics
 from cohortlab.operators.logistic import check_features
 from cohortlab.operators.ordering import running_totals
 from cohortlab.operators.prepare import all_finite
 from cohortlab.plans import inputs, saved_model_jobs
+from cohortlab.plans.factor_jobs import FACTOR_COLUMNS, given_factor_scores
 from cohortlab.session import materialize, write_result
 from cohortlab.sources import clinical_xml, tables
 from cohortlab.sources.tables import OBSERVATION_KEYS
 
 STAGES = ("stored", "distinct", "known", "labelled", "complete")
+MARKERS = ("er_status", "pr_status", "her2_status")
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,18 +95,26 @@ def receptor_subtype(er: Column, pr: Column, her2: Column) -> Column:
             .when(is_(her2, "positive"), "her2_positive").otherwise("other"))
 
 
-def subtype_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome rate and the saved model's AUC for each receptor subtype.
+def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clinical record per subject: the latest one with its key, case and outer spaces aside.
 
-    A subject's record is the latest one with its key, case and outer spaces aside; subjects
-    without a record are 'unknown'.
+    ``_key`` is that plain key; the receptor statuses are as written.
     """
     files = inputs.read(spark, data_dir, tables.CLINICAL_RECORDS)
     records = clinical_xml.parse_records(files).where(~F.col("rejected")).select(
-        _plain(F.col("patient_id")).alias("_key"), "file_path", "record",
-        receptor_subtype(F.col("er_status"), F.col("pr_status"), F.col("her2_status")).alias("subtype"))
-    latest = records.join(files.select("file_path", "modified_at"), "file_path").groupBy("_key").agg(
-        F.max_by("subtype", F.struct("modified_at", "file_path", "record")).alias("subtype"))
+        _plain(F.col("patient_id")).alias("_key"), "file_path", "record", *MARKERS)
+    order = F.struct("modified_at", "file_path", "record")
+    return records.join(files.select("file_path", "modified_at"), "file_path").groupBy("_key").agg(
+        F.max_by(F.struct(*MARKERS), order).alias("_r")).select("_key", "_r.*")
+
+
+def subtype_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome rate and the saved model's AUC for each receptor subtype.
+
+    Subjects without a clinical record are 'unknown'.
+    """
+    latest = latest_records(spark, data_dir).select("_key", receptor_subtype(
+        F.col("er_status"), F.col("pr_status"), F.col("her2_status")).alias("subtype"))
     scored = saved_model_jobs.score_observations(spark, data_dir).select("subject_id", "probability")
     known = _labels(spark, data_dir).where("label IS NOT NULL").withColumn("_key", _plain(F.col("subject_id")))
     subjects = known.join(latest, "_key", "left").select(
@@ -152,6 +163,50 @@ def cohort_shift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.row_number().over(order).cast("int").alias("rank"))
 
 
+def explain_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the saved model leans one way for a subject: its score split by tissue theme.
+
+    Contributions are averages over the subject's scored regions; positive ones speak for
+    label 1, and together with the intercept they make up the average log odds.
+    """
+    model = inputs.saved_model(spark, data_dir)
+    regions = inputs.observations(spark, data_dir)
+    check_features(regions, model, "cohort")
+    rows = cohort.distinct_rows(regions).where(all_finite(model.features))
+    means = rows.groupBy("subject_id").agg(*[F.avg(col(f)).alias(f"_x{i}") for i, f in enumerate(model.features)])
+    parts = [F.struct(F.lit(f).alias("feature"), (F.lit(c) * (F.col(f"_x{i}") - m) / s).alias("part"))
+             for i, (f, c, m, s) in enumerate(zip(model.features, model.coefficients, model.means, model.scales))]
+    long = means.select("subject_id", F.explode(F.array(*parts)).alias("_p")).select("subject_id", "_p.*")
+    # The least of (-size, name) is the largest part, the first name winning ties.
+    themes = long.groupBy("subject_id", theme_of(F.col("feature")).alias("theme")).agg(
+        F.sum("part").alias("contribution"), F.min(F.struct(-F.abs("part"), "feature"))["feature"].alias("top_feature"))
+    order = Window.partitionBy("subject_id").orderBy(F.abs("contribution").desc(), "theme")
+    return themes.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def relate_factors_to_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do subjects with a positive receptor status score differently on the tissue factors?
+
+    Each subject counts once, with the mean of its regions' scores.  One row per marker and
+    factor with Welch's t-test of both groups.
+    """
+    scores = given_factor_scores(spark, data_dir).groupBy("subject_id").agg(*[F.avg(f).alias(f) for f in FACTOR_COLUMNS])
+    known = scores.withColumn("_key", _plain(F.col("subject_id"))).join(latest_records(spark, data_dir), "_key")
+    pairs = F.array(*[F.struct(F.lit(m).alias("marker"), _plain(F.col(m)).alias("status"), F.lit(f).alias("factor"),
+                               F.col(f).alias("score")) for m in MARKERS for f in FACTOR_COLUMNS])
+    groups = {(r["marker"], r["factor"], r["status"]): (r["n"], r["mean"], r["variance"]) for r in
+              known.select(F.explode(pairs).alias("_p")).select("_p.*").where("status IN ('positive', 'negative')")
+              .groupBy("marker", "factor", "status").agg(F.count("score").alias("n"), F.avg("score").alias("mean"),
+                                                         F.var_samp("score").alias("variance")).collect()}
+    table = []
+    for marker in MARKERS:
+        for factor in FACTOR_COLUMNS:
+            a, b = (groups.get((marker, factor, status), (0, None, None)) for status in ("positive", "negative"))
+            table.append((marker, factor, a[0], b[0], a[1] - b[1] if a[0] and b[0] else None, *metrics.welch_t_test(a, b)))
+    return spark.createDataFrame(table, "marker string, factor string, positives bigint, negatives bigint, "
+                                        "difference double, t double, p_value double")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, views named as the tables) for the jobs above.
 # ---------------------------------------------------------------------------

@@ -106,6 +106,46 @@ def read_subject_means(spark: SparkSession, table: str, features: Sequence[str])
         "subject_id", "_m.feature", "_m.rows", "_m.mean")
 
 
+def month_profiles(spark: SparkSession, source: str, table: str, checkpoint: str,
+                   schema: T.StructType, model: LogisticModel, files_per_batch: int = 1,
+                   available_now: bool = True):
+    """Running counts and sums of a saved model's standardized inputs per month of capture.
+
+    A region counts for the month in which it was captured, however late it arrives.
+    :func:`read_month_profiles` adds the batches up.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, (f, m, s) in enumerate(zip(model.features, model.means, model.scales)):
+        z = F.when(is_finite(col(f)), (col(f) - F.lit(m)) / F.lit(s))
+        aggs += [F.count(z).alias(f"n{i}"), F.sum(z).alias(f"s{i}"), F.sum(z * z).alias(f"q{i}")]
+
+    def write(arrived: DataFrame, batch_id: int) -> None:
+        month = F.to_date(F.date_trunc("month", "captured_at")).alias("month")
+        _write_batch(arrived.groupBy(month).agg(*aggs), table, batch_id)
+
+    writer = (_regions(spark, source, schema, files_per_batch).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, available_now)
+
+
+def read_month_profiles(spark: SparkSession, table: str, features: Sequence[str]) -> DataFrame:
+    """month, feature, rows, missing, and the mean and population deviation of its z-scores.
+
+    A mean far from 0 or a deviation far from 1 says that the month's regions differ from
+    those that the model learnt from.
+    """
+    totals = _batches(spark, table).groupBy("month").agg(F.sum("rows").alias("rows"), *[
+        F.sum(f"{part}{i}").alias(f"{part}{i}") for i in range(len(features)) for part in "nsq"])
+    items = []
+    for i, f in enumerate(features):
+        n = F.when(F.col(f"n{i}") > 0, F.col(f"n{i}"))
+        mean = F.col(f"s{i}") / n
+        items.append(F.struct(F.lit(f).alias("feature"), (F.col("rows") - F.col(f"n{i}")).alias("missing"), mean.alias(
+            "mean_z"), F.sqrt(F.greatest(F.col(f"q{i}") / n - mean * mean, F.lit(0.0) * n)).alias("std_z")))
+    return totals.select("month", "rows", F.explode(F.array(*items)).alias("_m")).select(
+        "month", "_m.feature", "rows", "_m.missing", "_m.mean_z", "_m.std_z")
+
+
 def ingest_files(spark: SparkSession, source: str, table: str, checkpoint: str,
                  suffix: str = "_HE.csv", files_per_batch: int = 1, available_now: bool = True):
     """Parse each arriving upload version; log versions and rows batch by batch.

@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.operators import cohort, factors, prepare, profile, sampling, screening
+from cohortlab.operators import cohort, factors, metrics, prepare, profile, sampling, screening
 from cohortlab.operators.logistic import LogisticModel, model_from_weights, weights_table
-from cohortlab.plans import cohort_jobs, factor_jobs, ingest_jobs, saved_model_jobs, screen_jobs, subject_jobs
+from cohortlab.plans import (cohort_jobs, comparison_jobs, factor_jobs, ingest_jobs, saved_model_jobs, screen_jobs,
+                             subject_jobs)
 from cohortlab.sources import clinical_xml
 
 
@@ -214,3 +215,64 @@ def test_subtypes_use_the_latest_record(spark, mid_dir, study):
     found = subject_jobs.subtype_performance(spark, mid_dir).collect()
     assert {r["subtype"]: (r["subjects"], r["response_rate"]) for r in found} == {
         k: (v["count"], pytest.approx(v["mean"])) for k, v in want.iterrows()}
+
+
+def test_contributions_add_up_to_the_average_log_odds(spark, mid_dir):
+    found = subject_jobs.explain_subjects(spark, mid_dir).toPandas()
+    scored = saved_model_jobs.score_observations(spark, mid_dir).toPandas().dropna(subset=["probability"])
+    odds = np.log(scored["probability"] / (1 - scored["probability"])).groupby(scored["subject_id"]).mean()
+    weights = pd.read_parquet(f"{mid_dir}/model_weights.parquet").set_index("feature")["coefficient"]
+    total = found.groupby("subject_id")["contribution"].sum() + weights["Intercept"]
+    assert total.sort_index().to_dict() == pytest.approx(odds.to_dict(), abs=1e-6)
+    for _, own in found.groupby("subject_id"):
+        own = own.sort_values("rank")
+        assert list(own["rank"]) == list(range(1, len(own) + 1)) and own["contribution"].abs().is_monotonic_decreasing
+
+
+def test_marker_groups_count_each_subject_once(spark, mid_dir):
+    rows = subject_jobs.relate_factors_to_markers(spark, mid_dir).collect()
+    scores = factor_jobs.factor_scores(spark, mid_dir).toPandas().groupby("subject_id").mean(numeric_only=True)
+    records = subject_jobs.latest_records(spark, mid_dir).toPandas().set_index("_key")
+    assert len(rows) == 12
+    for r in rows:
+        status = pd.Series({s: str(records[r["marker"]].get(s.strip().lower())).strip().lower() for s in scores.index})
+        a, b = (scores.loc[status.index[status == kind], r["factor"]] for kind in ("positive", "negative"))
+        assert (r["positives"], r["negatives"]) == (len(a), len(b))
+        assert r["difference"] == pytest.approx(a.mean() - b.mean(), abs=1e-9)
+        assert r["t"] == pytest.approx((a.mean() - b.mean()) / math.sqrt(a.var() / len(a) + b.var() / len(b)), rel=1e-6)
+
+
+def test_welch_test_of_known_groups():
+    # Groups 1, 2, 3 and 2, 4, 6: t = -2 / sqrt(1/3 + 4/3) with 2.94 degrees of freedom.
+    t, p = metrics.welch_t_test((3, 2.0, 1.0), (3, 4.0, 4.0))
+    assert t == pytest.approx(-1.5491933) and p == pytest.approx(0.2209, abs=2e-3)
+    assert metrics.welch_t_test((1, 2.0, None), (3, 4.0, 4.0)) == (None, None)
+    assert metrics.welch_t_test((3, 2.0, 0.0), (3, 4.0, 0.0)) == (None, None)
+
+
+def test_stages_as_entered(spark):
+    texts = ["IIA", " iib", "stage IIIA", "IV", "i", "II A", "V", "", None, "stage", "IIX"]
+    found = spark.createDataFrame([(t,) for t in texts], "stage string").select(comparison_jobs.stage_number(F.col("stage")))
+    assert [r[0] for r in found.collect()] == [2, 2, 3, 4, 1, 2, None, None, None, None, None]
+
+
+def test_factor_comparison_is_a_paired_test_of_its_folds(spark, mid_dir):
+    rows = comparison_jobs.compare_factor_model(spark, mid_dir).collect()
+    folds, total = [r for r in rows if r["fold"] is not None], next(r for r in rows if r["fold"] is None)
+    d = np.array([r["auc_factors"] - r["auc_features"] for r in folds if r["difference"] is not None])
+    assert total["test_rows"] == sum(r["test_rows"] for r in folds) and total["difference"] == pytest.approx(d.mean())
+    assert total["t"] == pytest.approx(d.mean() / (d.std(ddof=1) / math.sqrt(len(d))))
+
+
+def test_sites_are_predicted_from_the_others(spark, mid_dir, study):
+    rows, _ = study
+    sheet = pd.read_parquet(f"{mid_dir}/subjects.parquet").sort_values(["enrolled_at", "site"]).drop_duplicates("subject_id")
+    rows = rows.merge(sheet[["subject_id", "site"]], on="subject_id")
+    names = list(pd.read_parquet(f"{mid_dir}/factor_loadings.parquet")["feature"])
+    found = {r["site"]: r for r in comparison_jobs.validate_across_sites(spark, mid_dir).collect()}
+    assert set(found) == set(rows["site"])
+    for site, r in found.items():
+        others = rows[rows["site"] != site]
+        kept = [f for f in names if abs(others[f].corr(others["label"].astype(float))) > 0.2]
+        own = rows[rows["site"] == site].dropna(subset=kept)
+        assert (r["features"], r["test_rows"], r["subjects"]) == (len(kept), len(own), own["subject_id"].nunique())
