@@ -15,9 +15,11 @@ from cohortlab.functions.columns import col
 from cohortlab.functions.themes import theme_of
 from cohortlab.operators import metrics, prepare, sampling, screening
 from cohortlab.operators.logistic import LogisticModel, score, weights_table
+from cohortlab.operators.model_sets import SharedRows, TrainingSet
 from cohortlab.operators.prepare import all_finite
 from cohortlab.operators.validation import Augmentation, cross_validate, fit_one
 from cohortlab.plans import inputs
+from cohortlab.plans.fold_jobs import fit_and_score
 from cohortlab.session import materialize, write_result
 
 
@@ -26,9 +28,10 @@ def screened_rows(spark: SparkSession, data_dir: str, threshold: float):
     rows complete on those features."""
     # The cohort is scanned by the screen and again by every fitting pass:
     # store it once instead of re-deduplicating and re-joining it each time.
-    rows = materialize(inputs.labelled(spark, data_dir))
-    kept = screening.survivors(
-        screening.screen_correlation(rows, inputs.features_of(rows), "label", threshold))
+    rows = inputs.labelled(spark, data_dir)
+    features = inputs.features_of(rows)
+    rows = materialize(rows.select("row_id", "subject_id", "label", *map(col, features)))
+    kept = screening.survivors(screening.screen_correlation(rows, features, "label", threshold))
     return rows.where(all_finite(kept)), kept
 
 
@@ -199,11 +202,13 @@ def compare_augmentation(spark: SparkSession, data_dir: str, threshold: float =
                          k: int = 5, seed: int = 42) -> DataFrame:
     """Fold AUCs with and without noise copies on the same folds, and a paired t-test."""
     complete, kept = screened_rows(spark, data_dir, threshold)
-    folded = sampling.kfold_stratified_subjects(complete, k=k, seed=seed)
-    plain = cross_validate(folded, kept, "fold")
-    noisy = cross_validate(folded, kept, "fold", augment=Augmentation(copies=1, std=0.01, seed=seed))
-    a = {r["fold"]: r["auc"] for r in metrics.roc_auc(plain.predictions, by=["fold"]).collect()}
-    b = {r["fold"]: r["auc"] for r in metrics.roc_auc(noisy.predictions, by=["fold"]).collect()}
+    folded = sampling.kfold_stratified_subjects(complete, k=k, seed=seed).select(
+        "row_id", "subject_id", "label", "fold", *map(col, kept))
+    # One table with the noise copies serves both arms; only one of them learns from the copies.
+    shared = SharedRows(sampling.augment_gaussian(folded, kept, copies=1, std=0.01, seed=seed), kept, ["fold"], copy="copy")
+    sets = [TrainingSet(tuple(kept), "fold", f, max_copy) for max_copy in (0, 1) for f in range(1, k + 1)]
+    _, quality = fit_and_score(shared, sets, list(range(len(sets))))
+    a, b = ({f: quality.get(arm * k + f - 1, (None,))[0] for f in range(1, k + 1)} for arm in (0, 1))
     rows = []
     for f in sorted(set(a) | set(b)):
         x, y = a.get(f), b.get(f)
