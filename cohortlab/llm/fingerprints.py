@@ -10,17 +10,15 @@ chains are compared by how far their set bits overlap beyond chance.
 from __future__ import annotations
 
 import base64
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlab.llm.words import mix, span_hashes, text_chunks
-from cohortlab.sources.tables import read_table
 
 WINDOW = 32
 REACH = 24
@@ -36,8 +34,12 @@ def byte_surprise(documents: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, dtype=np.int64)
         for batch in batches:
-            for _, data, _ in text_chunks(batch.column(0)):
-                total += np.bincount(data[:-1].astype(np.uint16) * np.uint16(256) + data[1:], minlength=1 << 16)
+            for _, data, offsets in text_chunks(batch.column(0)):
+                pairs = data[:-1].astype(np.uint16) * np.uint16(256) + data[1:]
+                # Neighbouring texts lie side by side; their meeting bytes are no pair.
+                inside = np.ones(len(data) + 1, dtype=bool)
+                inside[offsets] = False
+                total += np.bincount(pairs[inside[1:len(data)]], minlength=1 << 16)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << 16)), pa.array(total)], names=["pair", "n"])
 
     counts = np.zeros(1 << 16)
@@ -120,82 +122,25 @@ def as_text(chain: np.ndarray) -> str:
     return base64.b64encode(chain.tobytes()).decode()
 
 
-def with_next_document(documents: DataFrame) -> DataFrame:
-    """Lay rows out so that each partition holds runs of documents in ascending doc_id order.
+def compare_fingerprints(rows: DataFrame, others: Sequence[str], surprise: np.ndarray) -> DataFrame:
+    """Fingerprint the column text and other text columns, and compare it with each of them.
 
-    Adds run and borrowed.  Each run ends with a borrowed row, the first document of the
-    next run, so a task sees every document's successor; the last run borrows the first
-    document of all.  Texts are shuffled once.  Rows with one doc_id lie by text; a null
-    doc_id comes first.
+    Adds fingerprint and, for every other column c, c_fingerprint and near_c (0 to 1).  Null
+    texts count as empty.  Each row is compared for itself, so repeated rows give repeated
+    results; the texts are left out, and so are columns that have the new names.
     """
-    spark = documents.sparkSession
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = documents.select("doc_id", "text", F.coalesce("doc_id", F.lit(-1 << 63)).alias("key"))
-    shares = [k / parts for k in range(parts)]
-    found = keyed.agg(F.min("key"), F.percentile_approx("key", F.array(*map(F.lit, shares)), F.lit(20 * parts))).first()
-    firsts = np.unique(np.array([found[0], *found[1]] if found[1] else [0], dtype=np.int64))
-    last = len(firsts) - 1
-
-    @F.pandas_udf("int")
-    def run_of(key: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(firsts, key.to_numpy(), side="right") - 1).astype("int32")
-
-    def place(run, borrowed: bool):
-        return F.struct(run.alias("run"), F.lit(borrowed).alias("borrowed"))
-
-    run = F.col("own_run")
-    # Spark deals runs to tasks by hash; there are several runs for each task.
-    is_first = F.element_at(F.lit(firsts.tolist()), run + 1) == F.col("key")
-    before = F.when(run == 0, F.lit(last)).otherwise(run - 1)
-    places = F.when(is_first, F.array(place(run, False), place(before, True))).otherwise(F.array(place(run, False)))
-    return (keyed.withColumn("own_run", run_of("key")).select("doc_id", "text", "key", F.inline(places))
-            .repartition(parts // 4, "run").sortWithinPartitions("run", "borrowed", "key", "text")
-            .select("doc_id", "text", "run", "borrowed"))
-
-
-def compare_edited(documents: DataFrame) -> DataFrame:
-    """Fingerprint every text and an edited copy, and compare it with that and with the next text.
-
-    The edited copy ends in the first characters of the next document by doc_id, in place of
-    its last quarter.  Null texts count as empty.  Repeated rows are documents of their
-    own; other columns are ignored; no rows give no rows.
-    """
-    surprise = documents.sparkSession.sparkContext.broadcast(byte_surprise(documents))
+    added = ["fingerprint", *(f"{c}_fingerprint" for c in others), *(f"near_{c}" for c in others)]
+    kept = [c for c in rows.columns if c not in ("text", *others, *added)]
+    shared = rows.sparkSession.sparkContext.broadcast(surprise)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
         for batch in batches:
-            rows = []
-            for doc_id, text, borrowed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "borrowed"))):
-                text = text or ""
-                chain = fingerprint(text, surprise.value)
-                if waiting:
-                    rows.append((*waiting[:1], *_compared(*waiting[1:], text, chain, surprise.value)))
-                waiting = None if borrowed else (doc_id, text, chain)
-            columns = zip(*rows) if rows else [[]] * 7
+            chains = [[fingerprint(t.as_py(), shared.value) for t in batch.column(c)] for c in ("text", *others)]
+            near = [[likeness(a, b) for a, b in zip(chains[0], other)] for other in chains[1:]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [batch.schema.field("doc_id").type, *_TYPES.values()])],
-                names=["doc_id", *_TYPES])
-
-    doc_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {doc_type}, n_chars bigint, edited_sha256 string, fingerprint string, " \
-             "edited_fingerprint string, near_edited double, near_next double"
-    return with_next_document(documents).mapInArrow(compare, schema)
-
-
-_TYPES = {"n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(),
-          "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64()}
-
-
-def _compared(text: str, chain: np.ndarray, following: str, following_chain: np.ndarray,
-              surprise: np.ndarray) -> tuple:
-    cut = len(text) // 4
-    edited = text[:len(text) - cut] + following[:cut]
-    edited_chain = fingerprint(edited, surprise)
-    return (len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), as_text(chain),
-            as_text(edited_chain), likeness(chain, edited_chain), likeness(chain, following_chain))
-
+                [*(batch.column(c) for c in kept), *(pa.array([as_text(x) for x in c], pa.string()) for c in chains),
+                 *(pa.array(n, pa.float64()) for n in near)], names=[*kept, *added])
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint all documents and measure how well edited copies and other texts are told apart."""
-    return compare_edited(read_table(spark, data_dir, "documents"))
+    kinds = [T.StringType()] * (1 + len(others)) + [T.DoubleType()] * len(others)
+    return rows.mapInArrow(compare, T.StructType(
+        [*(rows.schema[c] for c in kept), *(T.StructField(n, k) for n, k in zip(added, kinds))]))

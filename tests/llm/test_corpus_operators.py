@@ -257,13 +257,22 @@ def test_very_long_words_are_measured_fast():
     assert time.process_time() - began < 10
 
 
-def test_fingerprints_follow_edits(docs, empty):
-    rows = sorted(fingerprints.compare_edited(docs).collect(), key=lambda r: -1 if r.doc_id is None else r.doc_id)
+def test_fingerprints_follow_edits(spark, docs, empty):
+    from pyspark.sql import functions as F
+    surprise = fingerprints.byte_surprise(docs)
+    assert (fingerprints.byte_surprise(docs.repartition(7)) == surprise).all()
+    other = words(77, 30_000)
+    pairs = docs.withColumn("edited", F.expr("concat(left(text, length(text) - length(text) div 4), left(start, 5))")).withColumn(
+        "other", F.lit(other)).withColumn("near_other", F.lit("replaced"))
+    rows = fingerprints.compare_fingerprints(pairs, ["edited", "other"], surprise).collect()
     assert len(rows) == docs.count()
     by_id = {r.doc_id: r for r in rows}
-    assert by_id[0].fingerprint == by_id[1].fingerprint and by_id[0].near_next == 1.0
-    assert by_id[9].near_edited > 0.6 > 0.3 > by_id[9].near_next
-    assert fingerprints.compare_edited(empty).count() == 0
+    assert by_id[0].fingerprint == by_id[1].fingerprint != by_id[3].fingerprint
+    assert by_id[4].fingerprint == by_id[5].fingerprint == "" and by_id[4].near_other == 0.0
+    assert by_id[9].near_edited > 0.6 > 0.3 > by_id[9].near_other
+    text_ids = pairs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    assert fingerprints.compare_fingerprints(text_ids, ["other"], surprise).count() == docs.count()
+    assert fingerprints.compare_fingerprints(empty, [], fingerprints.byte_surprise(empty)).count() == 0
 
 
 def test_toxicity_ranks_held_out_texts(spark, docs, empty):
