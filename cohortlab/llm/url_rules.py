@@ -134,10 +134,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     named = rules.select("verdict", F.concat("host", "path").alias("key"))
     blocked, allowed = (KeyCascade(named.filter(F.col("verdict") == v).select("key").distinct(), universe,
                                    scratch, v) for v in ("block", "allow"))
-    found = F.array(*(F.when(blocked.has(k), F.struct(F.length(k).alias("size"), F.lit(labels).alias("labels"),
-                                                      F.lit("block").alias("verdict"), k.alias("rule")))
-                      .when(allowed.has(k), F.struct(F.length(k).alias("size"), F.lit(labels).alias("labels"),
-                                                     F.lit("allow").alias("verdict"), k.alias("rule")))
+
+    def rule(key: Column, labels: int, verdict: str) -> Column:
+        return F.struct(F.length(key).alias("size"), F.lit(labels).alias("labels"), F.lit(verdict).alias("verdict"),
+                        key.alias("rule"))
+
+    # A path that is shorter than a rule's has no key, and filters know nothing of missing keys.
+    found = F.array(*(F.when(k.isNotNull() & blocked.has(k), rule(k, labels, "block"))
+                      .when(k.isNotNull() & allowed.has(k), rule(k, labels, "allow"))
                       for k, (labels, _) in zip(keys, shapes)))
     best = F.array_max(F.filter(found, lambda x: x.isNotNull()))
     return (judged.withColumn("_best", best)

@@ -283,3 +283,26 @@ def test_toxicity_ranks_held_out_texts(spark, docs, empty):
     assert np.mean([r.predicted == r.doc_id % 2 for r in found]) > 0.95
     assert toxicity.score_documents(docs, labels.limit(0)).count() == docs.count()
     assert toxicity.score_documents(empty, labels).count() == 0
+
+
+def test_many_rules_match_brute_force(spark, empty):
+    draw = random.Random(11)
+    labels, paths = ["a", "b", "www", "x1"], ["/", "/en/", "/en/us/", "/e"]
+
+    def host():
+        return ".".join(draw.choices(labels, k=draw.randint(1, 3)) + [draw.choice(["com", "net"])])
+
+    rules = list({(h, p): (draw.choice(["allow", "block"]), h, p) for h, p in (
+        (host(), draw.choice(paths)) for _ in range(120))}.values())
+    urls = [f"http://{host()}{draw.choice(paths)}{draw.choice(['', 'en/', 'x?y'])}" for _ in range(1500)]
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls + urls[:5])], "page_id int, url string, rule string")
+    found = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, url_rules.rule_table(spark, rules)).collect()}
+    assert len(found) == len(urls) + 5
+    for i, url in enumerate(urls + urls[:5]):
+        own, path = url[7:].split("/", 1)
+        path = "/" + path.split("?")[0]
+        fitting = [(len(h + p), len(h.split(".")), v, h + p) for v, h, p in rules
+                   if (own == h or own.endswith("." + h)) and path.startswith(p)]
+        want = max(fitting, key=lambda f: (f[0], f[1], f[2] == "block")) if fitting else (0, 0, "allow", None)
+        assert found[i] == (want[3], want[2])
+    assert url_rules.judge_urls(pages.limit(0), url_rules.rule_table(spark, rules)).count() == 0
