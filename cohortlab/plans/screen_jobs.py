@@ -10,6 +10,7 @@ from cohortlab.functions.columns import col
 from cohortlab.functions.themes import theme_of
 from cohortlab.operators import cohort, profile, sampling, screening
 from cohortlab.operators.logistic import univariate_logit
+from cohortlab.operators.permutation import permutation_levels
 from cohortlab.plans import inputs
 from cohortlab.plans.cohort_jobs import bagged_cohort
 from cohortlab.session import materialize, write_result
@@ -136,6 +137,19 @@ def univariate_logit_all(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature", "n", "coefficient", "odds_ratio", "p_value", "status")
 
 
+def permutation_screen(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Features whose link to the outcome is no accident, with subjects as evidence.
+
+    Regions of one subject are no independent witnesses, so each subject counts once, with
+    its mean; and as many features are tried, the chance that any of them does as well
+    (``p_family``) decides.
+    """
+    features = inputs.loading_features(spark, data_dir)
+    means = materialize(sampling.subject_mean(inputs.labelled(spark, data_dir), features, zero_fill=False))
+    return permutation_levels(means, features).withColumn(
+        "significant", F.coalesce(F.col("p_family") < alpha, F.lit(False)))
+
+
 def tag_feature_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tissue theme of every feature named by the delivered loadings or the saved model."""
     names = (inputs.read(spark, data_dir, tables.FACTOR_LOADINGS).select("feature")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import cohort, factors, metrics, prepare, profile, sampling, screening
 from cohortlab.operators.logistic import LogisticModel, model_from_weights, weights_table
+from cohortlab.operators.permutation import permutation_levels
 from cohortlab.plans import (cohort_jobs, comparison_jobs, factor_jobs, ingest_jobs, saved_model_jobs, screen_jobs,
                              subject_jobs)
 from cohortlab.sources import clinical_xml
@@ -276,3 +277,28 @@ def test_sites_are_predicted_from_the_others(spark, mid_dir, study):
         kept = [f for f in names if abs(others[f].corr(others["label"].astype(float))) > 0.2]
         own = rows[rows["site"] == site].dropna(subset=kept)
         assert (r["features"], r["test_rows"], r["subjects"]) == (len(kept), len(own), own["subject_id"].nunique())
+
+
+def test_chance_levels_match_shuffled_labels(spark):
+    rng = np.random.default_rng(8)
+    label = np.repeat([0, 1], [25, 35])
+    x = np.column_stack([label + rng.normal(size=60), rng.normal(size=60), np.full(60, 0.1), label + 3 * rng.normal(size=60)])
+    x[::9, 1] = np.nan
+    names = ["strong", "none", "flat", "a.b"]
+    table = pd.DataFrame(x, columns=names).assign(subject_id=[f"s{i}" for i in range(60)], label=label)
+    found = {r["feature"]: r for r in permutation_levels(spark.createDataFrame(table), names).collect()}
+    again = permutation_levels(spark.createDataFrame(table).repartition(5), names).collect()
+    assert {r["feature"]: r["p_family"] for r in again} == {f: r["p_family"] for f, r in found.items()}
+    assert found["flat"]["r"] is None and found["flat"]["p_family"] is None and found["none"]["n"] == 53
+    others = [n for n in names if n != "flat"]
+    shuffled = []
+    for _ in range(2000):
+        y = pd.Series(rng.permutation(label).astype(float))
+        shuffled.append([abs(table[n].corr(y)) for n in others])
+    shuffled = np.array(shuffled)
+    for i, name in enumerate(others):
+        r = found[name]
+        assert r["r"] == pytest.approx(table[name].corr(table["label"].astype(float)))
+        assert r["p_value"] == pytest.approx((shuffled[:, i] >= abs(r["r"])).mean(), abs=0.05)
+        assert r["p_family"] == pytest.approx((shuffled.max(axis=1) >= abs(r["r"])).mean(), abs=0.05)
+        assert r["p_value"] <= r["p_family"]
