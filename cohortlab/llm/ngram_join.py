@@ -245,9 +245,10 @@ def group_similar(documents: DataFrame) -> DataFrame:
     hits = firsts.join(repeated, "shingle").groupBy("short").agg(F.count("shingle").alias("hits"))
     # Of the smallest hashes, at most as many are unshared as of the whole set.  Copies
     # count their shingles once each; those of a class alone pass here and find no link.
-    possible = scratch.store(
-        hits.join(classes.withColumn("short", F.col("class").bitwiseAND(SHORT)), "short").filter(F.col("hits") >= F.col("copies") * (1 + F.floor(F.col("n") / 10)))
-        .select("class", "first"), "possible")
+    short = F.col("class").bitwiseAND(SHORT)
+    needed_hits = F.col("copies") * (1 + F.floor(F.col("n") / 10))
+    possible = scratch.store(hits.join(classes.withColumn("short", short), "short")
+                             .filter(F.col("hits") >= needed_hits).select("class", "first"), "possible")
     texts = documents.select("doc_id", "text").join(possible, F.col("doc_id").eqNullSafe(F.col("first")))
     sets = (texts.select("text").mapInArrow(_full_sets, "class bigint, shingles array<bigint>")
             .join(possible.select("class"), "class", "left_semi").dropDuplicates(["class"]))
