@@ -1,10 +1,10 @@
 """Removal of lines that a corpus repeats, exactly or with up to two words changed.
 
 A line's deletion neighbourhood is the line itself and, from eight words on, what is left
-of it without any two of four blocks of neighbouring words.  Two changed words lie in two
-blocks at most, so near copies share a variant wherever they differ.  Equal hashes of
-variants find them without comparing pairs of lines: each line meets the earliest line
-that has the same variant, and goes when their word edit distance is within the bound.
+of it without any two of four blocks of neighbouring words.  Two changed, added or missing
+words lie in two blocks at most, so near copies share a variant wherever they differ.  Only
+lines that share one are compared, and a line goes when the word edit distance to any earlier
+one is within the bound.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.storage import Scratch
@@ -27,6 +27,9 @@ from cohortlab.sources.tables import read_table
 MAX_EDITS = 2
 MIN_WORDS = 8
 BLOCKS = 4
+# Lines of larger groups are compared only where all but two of FINE_BLOCKS blocks agree.
+GROUP_LINES = 32
+FINE_BLOCKS = 16
 
 _STEP = 0xD6E8FEB86659FD93
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -72,22 +75,19 @@ class _Lines:
         long = last - first >= MIN_WORDS
         line, first, last = filled[long], first[long], last[long]
         n = last - first
-        # Blocks are counted from both ends, so that words which were added or are missing in one
-        # removed block move nothing else.  Lines a word shorter may have smaller blocks: those count too.
-        for shorter in (0, 1):
+        # The blocks before a removed one are counted from the left end and those after the second from the
+        # right, so added or missing words move only what lies between the two, by one word at most: the longer
+        # line also gives the words one further.  Lines up to two words shorter may have smaller blocks.
+        for shorter in (0, MAX_EDITS):
             size = (n - shorter) // BLOCKS
-            use = np.flatnonzero((size < n // BLOCKS) & (size > 0)) if shorter else np.arange(len(n))
+            use = np.flatnonzero((size < n // BLOCKS) & (n - shorter >= MIN_WORDS)) if shorter else np.arange(len(n))
             a, b, size = first[use], last[use], size[use]
             for i, j in combinations(range(BLOCKS), 2):
                 ends = (a, a + i * size), (b - (BLOCKS - 1 - j) * size, b)
-                middles = [(a + (i + 1) * size, a + j * size)]
-                if j > i + 1:
-                    middles.append((b - (BLOCKS - 1 - i) * size, b - (BLOCKS - j) * size))
-                for k, middle in enumerate(middles):
-                    # Counted from either end, the middle is the same where blocks fill the line.
-                    new = b - a > BLOCKS * size if k else np.ones(len(use), dtype=bool)
-                    hashes.append(joined((size * BLOCKS + i) * BLOCKS + j + 1, *ends, middle)[new])
-                    lines.append(line[use][new])
+                for moved in range(2 if j > i + 1 else 1):
+                    middle = a + (i + 1) * size + moved, a + j * size + moved
+                    hashes.append(joined((size * BLOCKS + i) * BLOCKS + j + 1, *ends, middle))
+                    lines.append(line[use])
         hashes, lines = np.concatenate(hashes), np.concatenate(lines)
         return hashes, lines, np.arange(len(hashes)) < len(filled)
 
@@ -130,6 +130,45 @@ def _line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                           pa.list_(pa.int64()))], names=["doc_id", "line", "words"])
 
 
+def fine_variants(words: np.ndarray) -> np.ndarray:
+    """Hashes of a line without any two of up to FINE_BLOCKS blocks; lines within MAX_EDITS share one."""
+    n = len(words)
+    total = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(words * _powers(_STEP, n), dtype=np.uint64, out=total[1:])
+    back = _powers(_BACK, n + 1)
+    found = []
+    # Blocks are those of the shorter line of a pair, so a line also takes those of shorter ones.
+    for size in range(max(MIN_WORDS, n - MAX_EDITS), n + 1):
+        blocks = min(FINE_BLOCKS, size)
+        bounds = np.arange(blocks + 1) * size // blocks
+        i, j = np.triu_indices(blocks, 1)
+        apart = j > i + 1
+        i, j, moved = np.append(i, i[apart]), np.append(j, j[apart]), np.repeat([0, 1], [len(i), apart.sum()])
+        hashes = mix(((size * blocks + i) * blocks + j + 1).astype(np.uint64))
+        for low, high in ((0 * i, bounds[i]), (n - size + bounds[j + 1], n + 0 * i), (bounds[i + 1] + moved, bounds[j] + moved)):
+            hashes = mix(hashes + (total[high] - total[low]) * back[low])
+        found.append(hashes)
+    return np.unique(np.concatenate(found))
+
+
+def _fine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(0, batch.num_rows, 256):
+            part = batch.slice(row, 256)
+            found = [fine_variants(w.values.to_numpy().view(np.uint64)) for w in part.column("words")]
+            at = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(at), part.column("line").take(at),
+                 pa.array(np.concatenate(found).view(np.int64))], names=["doc_id", "line", "variant"])
+
+
+def _grouped(lines: DataFrame) -> DataFrame:
+    """Add each line's rank in its variant's group and the group's size; leave out groups of one line."""
+    group = Window.partitionBy("variant")
+    return (lines.withColumn("rank", F.row_number().over(group.orderBy("doc_id", "line")))
+            .withColumn("size", F.count("rank").over(group)).filter("size > 1"))
+
+
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near = [within_edits(a.values.to_numpy(), b.values.to_numpy(), MAX_EDITS)
@@ -142,21 +181,40 @@ def _repeats(documents: DataFrame, scratch: Scratch) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     variants = documents.mapInArrow(_variants, f"doc_id {kind}, line bigint, variant bigint")
     place = F.struct("doc_id", "line")
-    firsts = (variants.groupBy("variant").agg(F.min(place).alias("first"), F.count("variant").alias("uses"))
-              .filter("uses > 1").select("variant", "first"))
-    # A line has as many variants as pairs of blocks at most.
-    met = scratch.store(variants.join(firsts, "variant").filter(F.col("first") < place).groupBy("doc_id", "line").agg(
-        F.bool_or(F.col("variant").bitwiseAND(1) == 1).alias("equal"), F.collect_set("first").alias("firsts")), "met")
-    pairs = met.filter("NOT equal").select("doc_id", "line", F.explode("firsts").alias("first")).select(
-        "doc_id", "line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"))
-    wanted = pairs.select("doc_id", "line").union(pairs.select("first_doc", "first_line")).groupBy("doc_id").agg(
-        F.collect_set("line").alias("wanted"))
+    shared = scratch.store(variants.groupBy("variant").count().filter("count > 1").select("variant"), "steps/shared")
+    met = scratch.store(variants.join(shared.hint("shuffle_hash"), "variant"), "steps/met")
+
+    whole = met.filter("variant & 1 = 1")
+    firsts = whole.groupBy("variant").agg(F.min(place).alias("first"))
+    gone = scratch.store(whole.join(firsts, "variant").filter(F.col("first") < place).select("doc_id", "line"),
+                         "steps/equal")
+
+    # What is left differs.  Each line is compared with the earlier ones that share a variant, the earliest
+    # first and then ever more of them, until one is near.
+    lines = scratch.store(_grouped(
+        met.filter("variant & 1 = 0").join(gone, ["doc_id", "line"], "left_anti").distinct()), "steps/lines")
+    wanted = lines.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
     words = scratch.store(documents.join(wanted, "doc_id").mapInArrow(
-        _line_words, f"doc_id {kind}, line bigint, words array<bigint>").dropDuplicates(["doc_id", "line"]), "words")
+        _line_words, f"doc_id {kind}, line bigint, words array<bigint>").dropDuplicates(["doc_id", "line"]), "steps/words")
+    crowded = lines.filter(F.col("size") > GROUP_LINES).select("doc_id", "line").distinct()
+    fine = _grouped(words.join(crowded, ["doc_id", "line"]).mapInArrow(
+        _fine, f"doc_id {kind}, line bigint, variant bigint"))
+    lines = scratch.store(lines.filter(F.col("size") <= GROUP_LINES).unionByName(fine).drop("size"), "steps/compared")
+    earlier = lines.select("variant", *[F.col(c).alias(n) for c, n in (
+        ("doc_id", "first_doc"), ("line", "first_line"), ("rank", "first_rank"))])
     others = words.toDF("first_doc", "first_line", "first_words")
-    near = (pairs.join(words, ["doc_id", "line"]).join(others, ["first_doc", "first_line"])
-            .select("doc_id", "line", "words", "first_words").mapInArrow(_near, f"doc_id {kind}, line bigint"))
-    return met.filter("equal").select("doc_id", "line").union(near)
+    last = lines.agg(F.max("rank")).first()[0] or 0
+    low, high = 1, 1
+    while low < last:
+        pairs = (lines.join(earlier.filter(F.col("first_rank").between(low, high)), "variant")
+                 .filter("first_rank < rank").select("doc_id", "line", "first_doc", "first_line").distinct())
+        near = scratch.store(
+            pairs.join(words, ["doc_id", "line"]).join(others, ["first_doc", "first_line"])
+            .select("doc_id", "line", "words", "first_words").mapInArrow(_near, f"doc_id {kind}, line bigint").distinct(),
+            f"steps/near{low}")
+        gone, lines = gone.union(near), lines.join(near, ["doc_id", "line"], "left_anti")
+        low, high = high + 1, high * 16
+    return gone
 
 
 def _without_lines(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array, pa.Array]:
@@ -202,8 +260,7 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     # A row without a text matches no line.
     joined = documents.select(*kept).join(gone, "doc_id", "left").withColumn(
         "_gone", F.when(F.col("text").isNotNull(), F.col("_gone")))
-    for name in ("met", "words"):
-        scratch.remove(name)
+    scratch.remove("steps")
     return joined.mapInArrow(remove, schema)
 
 

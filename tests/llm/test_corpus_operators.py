@@ -132,6 +132,20 @@ def test_lines_within_the_bound_are_found_and_others_kept(spark):
         assert removed[2] >= 0.9 * len(lines) if edits <= line_dedup.MAX_EDITS else removed[2] == 0
 
 
+def test_a_near_line_is_found_behind_earlier_lines_that_share_its_blocks(spark):
+    draw = random.Random(11)
+    # Made-up lines around a few patterns: many share half of their words, few are within the bound.
+    patterns = [words(3000 + i, 8 + 5 * i) for i in range(6)]
+    lines = [edited(patterns[i % 6], draw, draw.randint(0, 6)) for i in range(480)]
+    table = spark.createDataFrame([(i, line, None, None) for i, line in enumerate(lines)], SCHEMA)
+    codes = {w: i for i, w in enumerate(sorted({w for line in lines for w in line.lower().split()}))}
+    coded = [np.array([codes[w] for w in line.lower().split()]) for line in lines]
+    want = {i for i, a in enumerate(coded) if any(
+        np.array_equal(a, b) or min(len(a), len(b)) >= line_dedup.MIN_WORDS
+        and line_dedup.within_edits(a, b, line_dedup.MAX_EDITS) for b in coded[:i])}
+    assert {r.doc_id for r in line_dedup.dedup_lines(table).collect() if r.n_removed} == want
+
+
 def test_word_edit_distance():
     draw = random.Random(2)
 
