@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.llm.words import mix, span_hashes, text_chunks
+from cohortlab.llm.words import mix, small_batches, span_hashes, text_chunks
 
 WINDOW = 32
 REACH = 24
@@ -134,7 +134,7 @@ def compare_fingerprints(rows: DataFrame, others: Sequence[str], surprise: np.nd
     shared = rows.sparkSession.sparkContext.broadcast(surprise)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             chains = [[fingerprint(t.as_py(), shared.value) for t in batch.column(c)] for c in ("text", *others)]
             near = [[likeness(a, b) for a, b in zip(chains[0], other)] for other in chains[1:]]
             yield pa.RecordBatch.from_arrays(

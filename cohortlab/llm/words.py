@@ -71,6 +71,13 @@ def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int
         row = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most rows, so that Python objects made of them stay few at a time."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, rows):
+            yield batch.slice(row, rows)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray,
                outside: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(starts, ends, bounds): the byte span of each word, and where each row's words begin.

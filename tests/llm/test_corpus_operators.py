@@ -6,10 +6,12 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlab.llm import (decontamination, fingerprints, html_text, language_model, line_dedup, ngram_join,
                            packing, token_files, toxicity, url_rules)
+from cohortlab.llm.words import small_batches
 
 SCHEMA = "doc_id bigint, text string, start string, n bigint"
 
@@ -146,6 +148,13 @@ def test_a_near_line_is_found_behind_earlier_lines_that_share_its_blocks(spark):
     assert {r.doc_id for r in line_dedup.dedup_lines(table).collect() if r.n_removed} == want
 
 
+def test_small_batches_hold_every_row_once_and_in_order():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(a, b))}) for a, b in ((0, 600), (600, 600), (600, 607))]
+    found = list(small_batches(iter(batches), 256))
+    assert [b.num_rows for b in found] == [256, 256, 88, 7]
+    assert [n for b in found for n in b.column("n").to_pylist()] == list(range(607))
+
+
 def test_word_edit_distance():
     draw = random.Random(2)
 
