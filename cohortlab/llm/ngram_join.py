@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.components import connected_components
 from cohortlab.llm.storage import Scratch
-from cohortlab.llm.words import mix, shingle_hashes, text_chunks, word_hashes
+from cohortlab.llm.words import mix, shingle_hashes, small_batches, text_chunks, word_hashes
 from cohortlab.sources.tables import read_table
 
 # Similarity in percent, so that the limit is exact.
@@ -69,7 +69,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The smallest hashes of each set, some more than could all be unshared."""
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = [s for s in shingle_sets(batch.column("text")) if len(s)]
         found = [s[:prefix_size(len(s)) + _spare(len(s))] for s in sets]
         classes = np.repeat(np.array([_digest(s) for s in sets], dtype=np.int64), [len(s) for s in found])
@@ -79,7 +79,7 @@ def _firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = list(shingle_sets(batch.column("text")))
         yield pa.RecordBatch.from_arrays(
             [pa.array([_digest(s) for s in sets], pa.int64()),

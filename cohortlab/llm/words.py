@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 1 << 20
+# Each byte takes some dozens of bytes of work arrays while its chunk is hashed.
+CHUNK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)

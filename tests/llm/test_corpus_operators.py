@@ -148,6 +148,13 @@ def test_a_near_line_is_found_behind_earlier_lines_that_share_its_blocks(spark):
     assert {r.doc_id for r in line_dedup.dedup_lines(table).collect() if r.n_removed} == want
 
 
+def test_shingle_sets_leave_the_worker_a_few_hundred_at_a_time():
+    texts = [f"made up text number {i} with a few more words" for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    sizes = [b.num_rows for b in ngram_join._full_sets(iter([batch]))]
+    assert sum(sizes) == 1000 and max(sizes) <= 256
+
+
 def test_small_batches_hold_every_row_once_and_in_order():
     batches = [pa.RecordBatch.from_pydict({"n": list(range(a, b))}) for a, b in ((0, 600), (600, 600), (600, 607))]
     found = list(small_batches(iter(batches), 256))
