@@ -106,13 +106,50 @@ def _local_running(group_cols: Sequence[str], value_cols: Sequence[str], out_col
     return run
 
 
+def _sorted(df: DataFrame, keys: Sequence[Column], partitions: int | None) -> DataFrame:
+    """The rows in order of the keys, over a given number of partitions or as many as Spark chooses."""
+    if partitions is None:
+        return df.orderBy(*keys)
+    return df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+
+
+def sums_of_equal(df: DataFrame, keys: Sequence[str], sums: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """One row per distinct keys, with the totals of the long columns ``sums``.
+
+    For keys that hardly repeat, where a grouping would hold a hash table of nearly all rows
+    in memory: here equal keys are neighbours in a sorted partition, and sorting can spill.
+    """
+    ordered = _sorted(df.select(*keys, *sums), [F.col(k) for k in keys], partitions)
+
+    def run(batches):
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The last row waits, as the next batch may go on with its keys.
+            table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+            starts = _group_starts([table[k].combine_chunks() for k in keys])
+            starts[0] = True
+            at = np.flatnonzero(starts)
+            added = [pa.array(np.add.reduceat(table[s].to_numpy(), at)) for s in sums]
+            found = pa.RecordBatch.from_arrays(
+                [*(table[k].combine_chunks().take(pa.array(at)) for k in keys), *added], schema=batch.schema)
+            last = found.slice(len(at) - 1)
+            yield found.slice(0, len(at) - 1)
+        if last is not None:
+            yield last
+
+    return ordered.mapInArrow(run, ordered.schema)
+
+
 def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[str | tuple[str, str]],
-                   values: dict[str, Column], prefix: str = "cum_") -> DataFrame:
+                   values: dict[str, Column], prefix: str = "cum_", partitions: int | None = None) -> DataFrame:
     """Inclusive running sums of ``values`` within each group, in ``order``.
 
     ``order`` lists column names, ascending, or (name, 'desc') pairs; it must
     make a total order within a group.  Returns the input rows
-    with one ``<prefix><name>`` double column per value.
+    with one ``<prefix><name>`` double column per value.  ``partitions`` bounds the rows
+    that one task sorts; without it Spark chooses.
     """
     # The Arrow map cannot take dotted names, so columns travel under
     # positional names and get their own names back at the end.
@@ -125,7 +162,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[str
     local_cols = [f"_l_{k}" for k in values]
     group_cols = [safe[g] for g in group_cols]
     sort_keys = [F.col(g) for g in group_cols] + [_rename_order(o, safe) for o in order]
-    ordered = src.orderBy(*sort_keys)
+    ordered = _sorted(src, sort_keys, partitions)
     out_schema = T.StructType(list(ordered.schema.fields)
                               + [T.StructField(PID, T.IntegerType(), False)]
                               + [T.StructField(c, T.DoubleType(), False) for c in local_cols])

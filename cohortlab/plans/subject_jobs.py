@@ -9,7 +9,7 @@ from cohortlab.functions.columns import col, double_columns, is_finite, long_for
 from cohortlab.functions.themes import theme_of
 from cohortlab.operators import cohort, metrics
 from cohortlab.operators.logistic import check_features
-from cohortlab.operators.ordering import running_totals
+from cohortlab.operators.ordering import running_totals, sums_of_equal
 from cohortlab.operators.prepare import all_finite
 from cohortlab.plans import inputs, saved_model_jobs
 from cohortlab.plans.factor_jobs import FACTOR_COLUMNS, given_factor_scores
@@ -19,6 +19,8 @@ from cohortlab.sources.tables import OBSERVATION_KEYS
 
 STAGES = ("stored", "distinct", "known", "labelled", "complete")
 MARKERS = ("er_status", "pr_status", "her2_status")
+# A sorted value takes about 100 bytes of a task's memory.
+VALUES_PER_TASK = 3_000_000
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,20 +135,25 @@ def cohort_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``ks`` is the largest distance between both cohorts' cumulative shares, exact, from one
     ordered sweep over the values of all features.
     """
-    internal = cohort.distinct_rows(inputs.observations(spark, data_dir))
-    external = cohort.distinct_rows(inputs.external_observations(spark, data_dir))
+    tables_read = inputs.observations(spark, data_dir), inputs.external_observations(spark, data_dir)
+    internal, external = map(cohort.distinct_rows, tables_read)
     shared = [f for f in double_columns(internal, exclude=OBSERVATION_KEYS) if f in double_columns(external)]
     values = long_form(internal.withColumn("outside", F.lit(0)), ["outside"], shared).unionByName(
         long_form(external.withColumn("outside", F.lit(1)), ["outside"], shared)).where(is_finite(F.col("value")))
     inside, outside = F.col("outside") == 0, F.col("outside") == 1
-    levels = materialize(values.groupBy("feature", "value").agg(
-        F.count_if(inside).alias("n_internal"), F.count_if(outside).alias("n_external")))
+    # Measured values hardly repeat, so there are nearly as many levels as values.
+    parts = max(spark.sparkContext.defaultParallelism,
+                sum(t.count() for t in tables_read) * len(shared) // VALUES_PER_TASK + 1)
+    levels = materialize(sums_of_equal(
+        values.select("feature", "value", inside.cast("long").alias("n_internal"), outside.cast("long").alias("n_external")),
+        ["feature", "value"], ["n_internal", "n_external"], parts))
     # Weighted by their counts, the distinct values give the same moments as the rows.
     centres = levels.groupBy("feature").agg(
         F.sum("n_internal").alias("n_in"), F.sum("n_external").alias("n_out"),
         (F.try_divide(F.sum(F.col("value") * F.col("n_internal")), F.sum("n_internal"))).alias("mean_in"),
         (F.try_divide(F.sum(F.col("value") * F.col("n_external")), F.sum("n_external"))).alias("mean_out"))
-    swept = running_totals(levels, ["feature"], ["value"], {"in": F.col("n_internal"), "out": F.col("n_external")})
+    swept = running_totals(levels, ["feature"], ["value"], {"in": F.col("n_internal"), "out": F.col("n_external")},
+                           partitions=parts)
     both = swept.join(F.broadcast(centres), "feature")
     distance = F.abs(F.try_divide("cum_in", "n_in") - F.try_divide("cum_out", "n_out"))
     measured = F.when(F.col("n_internal") > 0, F.col("value"))

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from cohortlab.operators.ordering import rank_within, running_totals
+from cohortlab.operators.ordering import rank_within, running_totals, sums_of_equal
 
 
 def _frame(spark, n=3000, seed=3):
@@ -65,3 +65,17 @@ def test_null_keys_and_two_group_columns_across_batches(spark):
     merged = got.merge(key[["id", "expected"]], on="id")
     assert len(merged) == n
     assert (merged["rank"] == merged["expected"]).all()
+
+
+def test_sums_of_equal_matches_grouping_without_a_hash_table(spark):
+    rng = np.random.default_rng(9)
+    pdf = pd.DataFrame({"g": rng.choice(["a", "b"], 5000), "v": rng.integers(0, 900, 5000) / 7, "n": rng.integers(0, 4, 5000)})
+    # Batches this short cut many groups of equal keys.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = sums_of_equal(spark.createDataFrame(pdf), ["g", "v"], ["n"], 3)
+        got = found.toPandas().sort_values(["g", "v"], ignore_index=True)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    pd.testing.assert_frame_equal(got, pdf.groupby(["g", "v"], as_index=False)["n"].sum())
+    assert "HashAggregate" not in found._jdf.queryExecution().toString()
