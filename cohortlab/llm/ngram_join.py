@@ -5,8 +5,9 @@ documents.  A link needs three quarters of a set's shingles to be shared, which
 out most classes by counting shared shingles among the smallest hashes of each set.
 The rest is dealt to blocks of bounded size; each class visits the blocks that hold one
 of its rarest shingles.  There a T-occurrence search finds the sets that it overlaps
-enough: the short inverted lists of its shingles are merged and counted, the long ones
-are probed by binary search for the few candidates left (DivideSkip).  A block returns
+enough: the short inverted lists of its shingles are merged and counted, and the few
+candidates left are compared with it whole, or looked up in the long lists when there are
+more candidates than such lists (DivideSkip).  A block returns
 one link per class at most, so large groups of near copies do not multiply.
 """
 
@@ -86,11 +87,18 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["class", "shingles"])
 
 
+def _common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values two sorted sets share."""
+    at = np.searchsorted(b, a)
+    at[at == len(b)] = 0
+    return np.count_nonzero(b[at] == a)
+
+
 class _Block:
-    """Inverted lists of the sets of one block, and the links found in it."""
+    """Inverted lists of the sets of one block, each sorted, and the links found in it."""
 
     def __init__(self, classes: list[int], sets: list[np.ndarray]):
-        self.classes = classes
+        self.classes, self.sets = classes, sets
         self.sizes = np.array([len(s) for s in sets])
         shingles = np.concatenate(sets)
         owner = np.repeat(np.arange(len(sets)), self.sizes)
@@ -124,6 +132,9 @@ class _Block:
         counts = np.bincount(merged, minlength=len(self.sizes))
         found = np.flatnonzero(counts >= threshold - probed)
         overlap = counts[found]
+        if len(found) <= len(long):
+            overlap = np.array([_common(query, self.sets[i]) for i in found.tolist()], dtype=np.int64)
+            long = long[:0]
         for done, k in enumerate(long):
             members = self.owners[self.starts[k]:self.ends[k]]
             place = np.searchsorted(members, found)

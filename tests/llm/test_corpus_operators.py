@@ -336,3 +336,19 @@ def test_many_rules_match_brute_force(spark, empty):
         want = max(fitting, key=lambda f: (f[0], f[1], f[2] == "block")) if fitting else (0, 0, "allow", None)
         assert found[i] == (want[3], want[2])
     assert url_rules.judge_urls(pages.limit(0), url_rules.rule_table(spark, rules)).count() == 0
+
+
+def test_set_search_is_exact_and_looks_up_few_candidates_once(monkeypatch):
+    rng = np.random.default_rng(4)
+    base = rng.integers(1, 1 << 40, 300).astype(np.uint64)
+    # Crowded: more linked sets than shingles, so the long lists are looked up instead.
+    for copies, most in ((4, 20), (700, None)):
+        sets = [np.unique(np.append(base[rng.random(300) < 0.95], rng.integers(1, 1 << 40, 15).astype(np.uint64)))
+                for _ in range(copies)]
+        block, calls, search = ngram_join._Block(list(range(copies)), sets), [], np.searchsorted
+        monkeypatch.setattr(np, "searchsorted", lambda *a, **k: calls.append(1) or search(*a, **k))
+        found = block.overlapping(sets[0]).tolist()
+        monkeypatch.undo()
+        assert most is None or len(calls) <= most
+        both = [len(np.intersect1d(sets[0], s)) for s in sets]
+        assert found == [i for i, s in enumerate(sets) if 100 * both[i] >= 75 * (len(sets[0]) + len(s) - both[i])]
