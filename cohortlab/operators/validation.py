@@ -4,6 +4,9 @@ Folds are numbered in a Spark table and taken in blocks of FOLD_BLOCK.  A block'
 are fitted together by :func:`fit_l1_batch` (one scan per Newton step for all of them);
 held-out rows are then scored by their own fold's model through a broadcast table of that
 block's models.  Any number of folds works, and the driver holds one block at a time.
+
+When only predictions are wanted of many folds, those that are small beside the table are
+solved by :mod:`cohortlab.operators.left_out` instead, without a scan per block.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.columns import col
+from cohortlab.operators.left_out import predict_small_folds
 from cohortlab.operators.logistic import (LogisticModel, ModelSpec, fit_l1_batch, models_table,
                                           score_by_model)
 from cohortlab.operators.ordering import rank_within
@@ -24,6 +28,8 @@ from cohortlab.session import materialize, run_path
 
 FOLD_CODE = "_fold_code"
 FOLD_BLOCK = 4096
+# From this number on, most folds are small beside the table.
+MANY_FOLDS = 512
 
 
 @dataclass(frozen=True)
@@ -87,10 +93,20 @@ def cross_validate(rows: DataFrame, features: Sequence[str], fold: str = "fold",
     out_cols = [row_key, *(["copy"] if copy_col else []), *keep, fold, label, "probability", "prediction"]
     # Each model differs from the pooled fit by little: starting there saves whole passes.
     pooled = fit_l1_batch(data, features, [ModelSpec(None, max_copy)], label=label,
-                          fold_col=FOLD_CODE, copy_col=copy_col, c=c, scale=scale)[0]
+                          copy_col=copy_col, c=c, scale=scale)[0]
     path = run_path(spark, "fold_predictions")
     models = {}
     n_folds = codes.count()
+    if n_folds >= MANY_FOLDS and not keep_models and augment is None:
+        solved = predict_small_folds(data, features, [row_key, *keep, fold], FOLD_CODE, label, pooled, c, scale)
+        solved.select(*out_cols).write.parquet(f"{path}/block=-1")
+        done = spark.read.parquet(f"{path}/block=-1").select(fold).distinct()
+        # The other folds are numbered anew; all rows stay in the table to be trained on.
+        codes = materialize(rank_within(codes.join(done, fold, "left_anti").select(fold), [], [fold], name="_rank")
+                            .select(fold, (F.col("_rank") - 1).cast("int").alias(FOLD_CODE)))
+        data = test = materialize(data.drop(FOLD_CODE).join(codes, fold, "left")
+                                  .withColumn(FOLD_CODE, F.coalesce(FOLD_CODE, F.lit(-1))))
+        n_folds = codes.count()
     # One block at least, so that a table without folds gives an empty result.
     for start in range(0, max(n_folds, 1), FOLD_BLOCK):
         block = range(start, min(start + FOLD_BLOCK, n_folds))

@@ -1,8 +1,11 @@
 """Cross-validation over many folds, screens that keep no feature, and repeated merges."""
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from cohortlab.operators import validation
+from cohortlab.operators.logistic import ModelSpec
 from cohortlab.operators.validation import cross_validate
 from cohortlab.plans import cohort_jobs, validation_jobs
 from cohortlab.session import run_path
@@ -49,3 +52,26 @@ def test_a_second_merge_keeps_the_subject_table(spark, small_dir, mid_dir):
     more = {r["subject_id"] for r in spark.read.parquet(f"{mid_dir}/subjects.parquet").collect()}
     merged = cohort_jobs.upsert_subjects(spark, mid_dir, table)
     assert {r["subject_id"] for r in merged.collect()} == first | more and merged.count() == len(first | more)
+
+
+def test_many_small_folds_are_predicted_as_by_scans(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    # Made-up subjects of 1 to 9 rows, and one with a tenth of the table; "flat" never varies.
+    subject = np.append(np.repeat(np.arange(1200), rng.integers(1, 10, 1200)), np.full(600, 1200))
+    x = rng.normal(size=(len(subject), 3)) * [1, 40, 0] + [0, 700, 0.1] + rng.normal(size=(1201, 1))[subject] * [1, 0, 0]
+    label = (rng.random(len(x)) < 1 / (1 + np.exp(-x[:, 0]))).astype(int)
+    table = pd.DataFrame(x, columns=["a.b", "c", "flat"]).assign(
+        row_id=np.arange(len(x)), subject_id=[f"s{i}" for i in subject], label=label)
+    frame = spark.createDataFrame(table).repartition(5)
+
+    def run():
+        found = cross_validate(frame, ["a.b", "c", "flat"], "subject_id", keep=(), skip_one_class=True, keep_models=False)
+        return {r["row_id"]: r["probability"] for r in found.predictions.collect()}
+
+    scanned = []
+    monkeypatch.setattr(validation, "ModelSpec", lambda k, copies: scanned.append(k) or ModelSpec(k, copies))
+    found, by_expansion = run(), len(scanned)
+    monkeypatch.setattr(validation, "MANY_FOLDS", 10_000)
+    assert found == pytest.approx(run(), abs=1e-6) and len(found) == len(x)
+    # The pooled model and few folds, the large one among them, take scans.
+    assert 2 <= by_expansion < 100
