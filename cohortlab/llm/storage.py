@@ -3,27 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.session import run_path
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Delete the shuffle files of each query inside the block as soon as it ends."""
-    before = spark.conf.get(_CLEAN_UP, None)
-    spark.conf.set(_CLEAN_UP, "true")
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_CLEAN_UP)
-        else:
-            spark.conf.set(_CLEAN_UP, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Delete the shuffle files of each query inside the block as soon as it ends."""
+    return _settings(spark, {_CLEAN_UP: "true"})
+
+
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python workers about 4 MB at a time: each holds its batch and what it makes of it in memory."""
+    return _settings(spark, {_BATCH_BYTES: "4m"})
 
 
 class Scratch:
@@ -40,7 +52,7 @@ class Scratch:
     def store(self, frame: DataFrame, name: str) -> DataFrame:
         """Write a table and return it as read from its files."""
         path = f"{self.folder}/{name}"
-        with short_lived_shuffles(self._spark):
+        with short_lived_shuffles(self._spark), small_arrow_batches(self._spark):
             frame.write.parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 

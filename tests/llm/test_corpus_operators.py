@@ -11,6 +11,7 @@ import pytest
 
 from cohortlab.llm import (decontamination, fingerprints, html_text, language_model, line_dedup, ngram_join,
                            packing, token_files, toxicity, url_rules)
+from cohortlab.llm.storage import Scratch
 from cohortlab.llm.words import small_batches
 
 SCHEMA = "doc_id bigint, text string, start string, n bigint"
@@ -162,6 +163,18 @@ def test_small_batches_hold_every_row_once_and_in_order():
     assert [n for b in found for n in b.column("n").to_pylist()] == list(range(607))
 
 
+def test_stored_steps_hand_long_texts_to_python_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat(cast(id % 10 as string), 8000) AS text")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    found = Scratch(spark, "batches").store(texts.mapInArrow(sizes, "rows bigint, size bigint"), "sizes").collect()
+    assert sum(r.rows for r in found) == 3000 and max(r["size"] for r in found) < 6_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_word_edit_distance():
     draw = random.Random(2)
 
